@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import parsing
+from tessera.operators import keyvalue, parsing
 from tessera.operators.ranking import count_by_key, ranked, top_k
 from tessera.plans import ranking as ranking_plans
 
@@ -157,3 +157,32 @@ def compare_file_and_table_rankings(spark: SparkSession, folder: str) -> DataFra
     same = F.coalesce(F.col("n_from_files") == F.col("n_from_tables"), F.lit(False))
     occupation = F.when(F.col("n_from_files").isNotNull(), F.col("f_occ")).otherwise(F.col("t_occ"))
     return both.select(occupation.alias("occupation"), "n_from_files", "n_from_tables", same.alias("same"))
+
+
+# --- client deliveries -------------------------------------------------------
+
+
+def parse_client_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid client lines of every delivery as typed records."""
+    return parsing.parse_client_records(table(spark, folder, CLIENT_LINES), on_malformed="drop")
+
+
+def malformed_client_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Client lines a strict load rejects: ``load_no, source_file, line_no, value``."""
+    return parsing.malformed_client_lines(table(spark, folder, CLIENT_LINES))
+
+
+def encode_client_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """One key-value cell per valid client line, with the record as JSON."""
+    cells = keyvalue.encode_client_cells(parse_client_records(spark, folder))
+    return cells.select("source_file", "line_no", "row_key_hex", "family", "qualifier", "value_json")
+
+
+def load_client_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The key-value table after every delivery is applied in order: one row per client key."""
+    return keyvalue.latest_records(parse_client_records(spark, folder))
+
+
+def client_cells_changed_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery, the cells whose visible record it inserted or changed."""
+    return keyvalue.changes_by_load(parse_client_records(spark, folder))
