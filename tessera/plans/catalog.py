@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tessera.operators import keyvalue, parsing
 from tessera.operators.ranking import count_by_key, ranked, top_k
 from tessera.plans import ranking as ranking_plans
+from tessera.plans import requests
+from tessera.sources import headed
 
 RATING_ROWS = "rating_rows"
 RATING_LINES = "rating_lines"
@@ -186,3 +188,17 @@ def load_client_cells(spark: SparkSession, folder: str) -> DataFrame:
 def client_cells_changed_by_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery, the cells whose visible record it inserted or changed."""
     return keyvalue.changes_by_load(parse_client_records(spark, folder))
+
+
+# --- headed requests -----------------------------------------------------------
+
+
+def split_headed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request lines as records named by the single header line."""
+    lines = table(spark, folder, REQUEST_LINES)
+    return headed.headed_records(lines, headed.find_header(lines))
+
+
+def process_requests_from_config(spark: SparkSession, folder: str) -> DataFrame:
+    """``value``: the lending band line (id, tab, band) of every request record."""
+    return requests.processed_lines(table(spark, folder, REQUEST_LINES), requests.BAND_RULES)
