@@ -17,12 +17,12 @@ the same load again gives the same table.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.snapshots import SnapshotFolder
 from tessera.functions.encoding import (
     CELL_FAMILY,
     CELL_QUALIFIER,
@@ -118,65 +118,50 @@ def decode_client_cells(cells: DataFrame) -> DataFrame:
 
 # --- the keyed table ---------------------------------------------------------
 
-_SNAPSHOT = re.compile(r"^v=(\d+)$")
-
 
 @dataclass(frozen=True)
 class KeyValueTable:
-    """A table of cells keyed by ``(row_key, family, qualifier)``, stored as Parquet snapshots.
+    """A table of cells keyed by ``(row_key, family, qualifier)``, kept as Parquet versions.
 
-    ``path`` is the table folder. Snapshot ``n`` lives in ``path/v=<n>``; it
-    is complete once Spark's job commit has written its ``_SUCCESS`` marker.
+    ``path`` is the table folder; see ``tessera.operators.snapshots`` for how
+    versions are written and read.
     """
 
     spark: SparkSession
     path: str
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def snapshots(self) -> tuple[list[int], list[int]]:
-        """``(all, complete)`` snapshot numbers found in the table folder, ascending."""
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
-            return [], []
-        found, complete = [], []
-        for status in fs.listStatus(root):
-            m = _SNAPSHOT.match(status.getPath().getName())
-            if m and status.isDirectory():
-                n = int(m.group(1))
-                found.append(n)
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    complete.append(n)
-        return sorted(found), sorted(complete)
-
-    def _snapshot_path(self, n: int) -> str:
-        return f"{self.path.rstrip('/')}/v={n:06d}"
+    @property
+    def versions(self) -> SnapshotFolder:
+        return SnapshotFolder(self.spark, self.path)
 
     def version(self) -> int | None:
-        """The newest complete snapshot, or None for a table never loaded."""
-        complete = self.snapshots()[1]
-        return complete[-1] if complete else None
+        """The newest committed version, or None for a table never loaded."""
+        return self.versions.latest()
 
-    def read(self) -> DataFrame:
-        """The visible cells: the newest complete snapshot, or no cells."""
-        v = self.version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The visible cells of ``version`` (the newest by default), or no cells."""
+        v = self.version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], CELL_SCHEMA)
-        return self.spark.read.schema(CELL_SCHEMA).parquet(self._snapshot_path(v))
+        return self.versions.read(v, CELL_SCHEMA)
+
+    def merged(self, cells: DataFrame, base: int | None) -> DataFrame:
+        """Cells of version ``base`` not in ``cells``, plus ``cells``."""
+        current = self.read(base) if base is not None else self.spark.createDataFrame([], CELL_SCHEMA)
+        kept = current.join(cells.select(*CELL_KEY), list(CELL_KEY), "left_anti")
+        return kept.unionByName(cells.select(*CELL_KEY, "value"))
 
-    def upsert(self, cells: DataFrame) -> int:
-        """Write a new snapshot: cells not in ``cells`` kept, cells in it replaced or added.
+    def upsert(self, cells: DataFrame, version: int | None = None) -> int:
+        """Write a new version: cells not in ``cells`` kept, cells in it replaced or added.
 
-        ``cells`` must hold at most one row per cell key. Returns the new
-        snapshot number. The first upsert creates the table.
+        ``cells`` must hold at most one row per cell key. Without ``version``
+        the next free number is used; with it (a stream's batch id) the
+        version builds on the newest committed one below it, and a version
+        already committed is left as it is. Returns the version number.
         """
-        found = self.snapshots()[0]
-        current = self.read()
-        kept = current.join(cells.select(*CELL_KEY), list(CELL_KEY), "left_anti")
-        merged = kept.unionByName(cells.select(*CELL_KEY, "value"))
-        n = (found[-1] + 1) if found else 1
-        merged.write.mode("errorifexists").parquet(self._snapshot_path(n))
-        return n
+        folder = self.versions
+        if version is None:
+            known = folder.known_versions()
+            version = (known[-1] + 1) if known else 1
+        folder.write(self.merged(cells, folder.latest(before=version)), version)
+        return version

@@ -1,0 +1,101 @@
+"""Numbered Parquet versions of a table in one folder, written once and never deleted.
+
+Version ``n`` is written to ``<path>/v=<n>``. A version counts once Spark's job
+commit has written its ``_SUCCESS`` marker, so readers never see a half-written
+version. Writing a version that already committed does nothing, which makes a
+replayed write (a stream batch run again after a stop) harmless; a version
+whose earlier write never committed is written to a fresh folder
+``v=<n>_<attempt>`` so that nothing already on storage is removed.
+"""
+
+from __future__ import annotations
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+_FOLDER = re.compile(r"^v=(\d+)(?:_(\d+))?$")
+
+
+@dataclass(frozen=True)
+class SnapshotFolder:
+    """Versions of one table under ``path``, stored as Parquet (or as text lines with ``fmt="text"``)."""
+
+    spark: SparkSession
+    path: str
+    fmt: str = "parquet"
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _scan(self) -> dict[int, list[tuple[int, str, bool]]]:
+        jvm, root, fs = self._fs()
+        found: dict[int, list[tuple[int, str, bool]]] = {}
+        if not fs.exists(root):
+            return found
+        for status in fs.listStatus(root):
+            m = _FOLDER.match(status.getPath().getName())
+            if not (m and status.isDirectory()):
+                continue
+            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+            found.setdefault(int(m.group(1)), []).append(
+                (int(m.group(2) or 0), status.getPath().toString(), done)
+            )
+        return found
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        return sorted(v for v, attempts in self._scan().items() if any(done for *_, done in attempts))
+
+    def known_versions(self) -> list[int]:
+        """Every version number with a folder, committed or not, ascending."""
+        return sorted(self._scan())
+
+    def latest(self, before: int | None = None) -> int | None:
+        """The newest committed version, or the newest below ``before``; None if there is none."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        return vs[-1] if vs else None
+
+    def folder(self, version: int) -> str:
+        """The folder holding committed ``version``."""
+        attempts = sorted(self._scan().get(version, []))
+        for _, path, done in attempts:
+            if done:
+                return path
+        raise KeyError(f"version {version} of {self.path} has not been committed")
+
+    def _load(self, folders: list[str], schema: str | None) -> DataFrame:
+        if self.fmt == "text":
+            return self.spark.read.option("lineSep", "\n").text(folders)
+        reader = self.spark.read
+        if schema:
+            reader = reader.schema(schema)
+        return reader.parquet(*folders)
+
+    def read(self, version: int, schema: str | None = None) -> DataFrame:
+        return self._load([self.folder(version)], schema)
+
+    def read_all(self, schema: str) -> DataFrame:
+        """Every committed version unioned (one folder per version)."""
+        folders = [self.folder(v) for v in self.versions()]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self._load(folders, schema)
+
+    def write(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as ``version`` unless that version already committed; returns its folder."""
+        attempts = sorted(self._scan().get(version, []))
+        for _, path, done in attempts:
+            if done:
+                return path
+        suffix = "" if not attempts else f"_{attempts[-1][0] + 1}"
+        target = f"{self.path.rstrip('/')}/v={version:06d}{suffix}"
+        writer = df.write.mode("errorifexists")
+        if self.fmt == "text":
+            writer.option("lineSep", "\n").text(target)
+        else:
+            writer.parquet(target)
+        return target

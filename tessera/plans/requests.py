@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_cr
-
 from tessera.operators.processing import RuleProcessor, apply_python_processor, load_processor_class
 from tessera.sources.headed import find_header, headed_records, without_header
 from tessera.sources.lines import read_lines

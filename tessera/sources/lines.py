@@ -5,8 +5,9 @@ Every job in this library reads delimited text through one of two readers:
 ``read_lines``
     One row per line with its file and 1-based line number:
     ``source_file STRING, line_no BIGINT, value STRING``. Each file is read
-    whole and split on ``\\n`` inside its task, so numbering is exact and
-    needs no shuffle; parallelism is one task per file. Use it when line
+    whole (the ``binaryFile`` source) and split on ``\\n`` inside its task, so
+    numbering is exact and needs no shuffle or join; parallelism is one task
+    per file, and a file must fit in one task's memory. Use it when line
     order matters (a header line, "the latest line wins").
 
 ``read_line_values``
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "source_file STRING, line_no BIGINT, value STRING"
+# The fixed schema of Spark's binaryFile source (a stream must be given it).
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def _qualified_root(spark: SparkSession, path: str) -> str:
@@ -47,28 +50,30 @@ def _relative(spark: SparkSession, path: str, file_path_col):
     return rel
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path`` with its file and line number."""
-    files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            _relative(spark, path, F.col("_metadata.file_path")).alias("source_file"),
-            F.split(F.col("value"), "\n", -1).alias("lines"),
-        )
-    )
+def lines_of_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Split a DataFrame of whole files (``path, content`` as given by the ``binaryFile``
+    source) into numbered lines; works on batch and streaming DataFrames alike."""
+    text = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
     # A final "\n" ends the last line rather than starting an empty one.
-    lines = files.select(
-        "source_file",
-        F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(0))))
-        .otherwise(F.col("lines"))
-        .alias("lines"),
+    lines = F.when(F.element_at(text, -1) == "", F.slice(text, 1, F.greatest(F.size(text) - 1, F.lit(0)))).otherwise(text)
+    per_file = files.select(_relative(spark, root, F.col("path")).alias("source_file"), lines.alias("lines"))
+    return per_file.select("source_file", F.posexplode("lines").alias("pos", "value")).select(
+        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
     )
-    return lines.select(
-        "source_file",
-        F.posexplode("lines").alias("pos", "value"),
-    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under ``path`` with its file and line number."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return lines_of_files(spark, path, files.select("path", "content"))
+
+
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``read_lines`` as a stream: the lines of files as they arrive under ``path``."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return lines_of_files(spark, path, reader.load(path).select("path", "content"))
 
 
 def read_line_values(spark: SparkSession, path: str) -> DataFrame:
@@ -80,3 +85,10 @@ def read_line_values(spark: SparkSession, path: str) -> DataFrame:
         .select("value")
     )
 
+
+def read_line_values_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``read_line_values`` as a stream over files arriving under ``path``."""
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select("value")
