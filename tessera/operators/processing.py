@@ -23,7 +23,8 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,14 +44,24 @@ class RuleProcessor:
     fields: tuple[tuple[str, str], ...]
     output_delimiter: str = "\t"
 
-    def validate(self) -> None:
-        """Parse every expression now, so a bad rule fails before any job starts."""
+    def validate(self, spark: SparkSession | None = None) -> None:
+        """Check the rules now, so a bad rule fails before any job starts.
+
+        With a session, every expression is parsed by Spark's SQL parser (no
+        job runs); names of columns are checked later, against the header.
+        """
         if not self.fields:
             raise ValueError("a rule processor needs at least one output field")
         for name, expr in self.fields:
-            if not name:
-                raise ValueError("every output field needs a name")
-            F.expr(expr)
+            if not name or not expr:
+                raise ValueError("every output field needs a name and an expression")
+            if spark is not None:
+                try:
+                    spark.sql(f"SELECT {expr}")
+                except ParseException as ex:
+                    raise ValueError(f"field {name!r}: {ex}") from ex
+                except AnalysisException:
+                    pass
 
     def output(self) -> Column:
         parts = [F.coalesce(F.expr(expr).cast("string"), F.lit("")) for _, expr in self.fields]

@@ -202,3 +202,9 @@ def split_headed_requests(spark: SparkSession, folder: str) -> DataFrame:
 def process_requests_from_config(spark: SparkSession, folder: str) -> DataFrame:
     """``value``: the lending band line (id, tab, band) of every request record."""
     return requests.processed_lines(table(spark, folder, REQUEST_LINES), requests.BAND_RULES)
+
+
+def process_requests_custom_processor(spark: SparkSession, folder: str) -> DataFrame:
+    """``value``: id, score and decision of every request record, from the packaged scorecard model."""
+    spec = requests.PythonProcessorSpec(requests.SCORECARD_CLASS, requests.packaged_model("request_scorecard.json"))
+    return requests.processed_lines(table(spark, folder, REQUEST_LINES), python=spec)

@@ -21,7 +21,6 @@ are dropped, and the results are written as text with no header.
 
 from __future__ import annotations
 
-import os
 import xml.etree.ElementTree as ET
 from dataclasses import dataclass
 from functools import partial
@@ -51,18 +50,50 @@ BAND_RULES = RuleProcessor(
 )
 
 
+# The scorecard processor shipped with the library, and its example model.
+SCORECARD_CLASS = "tessera.operators.scorecard:ScorecardProcessor"
+
+
+def packaged_model(name: str) -> str:
+    """Path of a model file shipped in ``tessera/plans/models``."""
+    from importlib import resources
+
+    return str(resources.files("tessera.plans").joinpath("models", name))
+
+
 class ConfigError(ValueError):
     """The job configuration is unreadable or incomplete."""
 
 
 @dataclass(frozen=True)
 class PythonProcessorSpec:
+    """A Python processor class and, optionally, the path of its own model file.
+
+    A class with a model is built as ``cls(model_text)``; without, as ``cls()``.
+    """
+
     class_name: str
     model: str | None = None
 
-    def factory(self):
+    def factory(self, spark: SparkSession | None = None):
+        """A picklable builder of the processor, run once per task.
+
+        The model file is read once, by Spark (so it may live on any file
+        system the cluster reads), and broadcast to the executors.
+        """
         cls = load_processor_class(self.class_name)
-        return partial(cls, self.model) if self.model else cls
+        if not self.model:
+            return cls
+        if spark is None:
+            with open(self.model, encoding="utf-8") as f:
+                return partial(cls, f.read())
+        text = spark.read.text(self.model, wholetext=True).first()["value"]
+        shared = spark.sparkContext.broadcast(text)
+        return partial(_with_broadcast_model, cls, shared)
+
+
+def _with_broadcast_model(cls, shared):
+    return cls(shared.value)
 
 
 @dataclass(frozen=True)
@@ -82,11 +113,9 @@ class ProcessorConfig:
             raise ConfigError("the configuration must give exactly one of <rules> or <python>")
         try:
             if self.rules is not None:
-                self.rules.validate()
+                self.rules.validate(spark)
             else:
                 load_processor_class(self.python.class_name)
-                if self.python.model and not os.path.exists(self.python.model):
-                    raise ConfigError(f"model file {self.python.model!r} not found")
         except ConfigError:
             raise
         except Exception as ex:
@@ -100,14 +129,22 @@ class ProcessorConfig:
                 raise ConfigError(f"input folder {self.input_path!r} does not exist")
             if out.getFileSystem(conf).exists(out):
                 raise ConfigError(f"output folder {self.output_path!r} already exists")
+            if self.python is not None and self.python.model:
+                model = jvm.org.apache.hadoop.fs.Path(self.python.model)
+                if not model.getFileSystem(conf).exists(model):
+                    raise ConfigError(f"model file {self.python.model!r} not found")
 
 
 def _unescape(text: str) -> str:
     return text.replace("\\t", "\t").replace("\\n", "\n")
 
 
-def read_config(path: str) -> ProcessorConfig:
-    """Parse and check an XML job configuration; raises ``ConfigError``."""
+def read_config(path: str, spark: SparkSession | None = None) -> ProcessorConfig:
+    """Parse and check an XML job configuration; raises ``ConfigError``.
+
+    With a session the rule expressions are parsed too, and the input folder
+    must exist while the output folder must not.
+    """
     try:
         root = ET.parse(path).getroot()
     except (OSError, ET.ParseError) as ex:
@@ -125,7 +162,7 @@ def read_config(path: str) -> ProcessorConfig:
     if py_el is not None:
         python = PythonProcessorSpec(py_el.get("class", ""), py_el.get("model"))
     config = ProcessorConfig(inp, out, delimiter, rules, python)
-    config.validate()
+    config.validate(spark)
     return config
 
 
@@ -138,7 +175,7 @@ def processed_lines(lines: DataFrame, config_rules: RuleProcessor | None = None,
     header = find_header(lines, delimiter)
     if python is not None:
         data = without_header(lines, header).withColumn("value", strip_cr("value")).where(F.col("value") != "")
-        return apply_python_processor(data, python.factory(), header.names, delimiter)
+        return apply_python_processor(data, python.factory(lines.sparkSession), header.names, delimiter)
     rules = config_rules or BAND_RULES
     return rules.apply(headed_records(lines, header, delimiter))
 
@@ -149,8 +186,7 @@ def process_requests(spark: SparkSession, config_path: str) -> str:
     The configuration is checked first, then the header is read (an empty
     input fails here, before any output), then results are written.
     """
-    config = read_config(config_path)
-    config.validate(spark)
+    config = read_config(config_path, spark)
     out = processed_lines(read_lines(spark, config.input_path), config.rules, config.delimiter, config.python)
     out.write.mode("errorifexists").text(config.output_path)
     return config.output_path

@@ -42,7 +42,7 @@ def start_request_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start processing request files arriving under ``input_path`` into ``output_path``."""
-    rules.validate()
+    rules.validate(spark)
     root = output_path.rstrip("/")
     header_store = SnapshotFolder(spark, f"{root}/_header")
     results = SnapshotFolder(spark, f"{root}/lines", fmt="text")
