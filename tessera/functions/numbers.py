@@ -31,8 +31,8 @@ def parse_int32(text: Column | str) -> Column:
 
     ``+7`` and ``007`` give 7; `` 7``, ``7.0`` and ``2147483648`` give NULL.
     """
-    value = parse_bigint(text)
-    return F.when(value.between(INT32_MIN, INT32_MAX), value.cast("int"))
+    t = _col(text)
+    return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("int"))
 
 
 def trim_ascii_spaces(text: Column | str) -> Column:

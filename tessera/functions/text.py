@@ -26,7 +26,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """Remove one trailing carriage return (``\\r\\n`` endings)."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    c = _col(line)
+    return F.when(c.endswith("\r"), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def before_first(line: Column | str, delimiter: str) -> Column:
@@ -46,7 +47,10 @@ def split_strict(line: Column | str, delimiter: str) -> Column:
     too, so both count as one (empty) field.
     """
     escaped = re.escape(delimiter)
-    trimmed = F.regexp_replace(_col(line), f"(?:{escaped})+\\z", "")
+    if len(delimiter) == 1:
+        trimmed = F.rtrim(_col(line), F.lit(delimiter))
+    else:
+        trimmed = F.regexp_replace(_col(line), f"(?:{escaped})+\\z", "")
     return F.split(trimmed, escaped, -1)
 
 
