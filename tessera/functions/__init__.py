@@ -11,7 +11,7 @@ from tessera.functions.encoding import (
     tuple_line,
 )
 from tessera.functions.numbers import parse_bigint, parse_int32, trim_ascii_spaces
-from tessera.functions.text import before_first, field, n_fields, split_all, split_strict, strip_cr
+from tessera.functions.text import before_first, field, split_all, split_strict, strip_cr
 
 __all__ = [
     "CELL_FAMILY",
@@ -20,7 +20,6 @@ __all__ = [
     "field",
     "int32_key_bytes",
     "int32_key_hex",
-    "n_fields",
     "parse_bigint",
     "parse_int32",
     "record_bytes",

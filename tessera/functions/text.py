@@ -58,7 +58,3 @@ def field(fields: Column, index: int) -> Column:
     """Field ``index`` (0-based) of a split array, or NULL when it is missing."""
     return F.get(fields, index)
 
-
-def n_fields(fields: Column) -> Column:
-    """Number of fields of a ``split_strict`` array; a blank line counts 0."""
-    return F.when((F.size(fields) == 1) & (F.get(fields, 0) == ""), F.lit(0)).otherwise(F.size(fields))

@@ -17,12 +17,13 @@ the same load again gives the same table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.snapshots import SnapshotFolder
 from tessera.functions.encoding import (
     CELL_FAMILY,
     CELL_QUALIFIER,
@@ -31,6 +32,7 @@ from tessera.functions.encoding import (
     record_bytes,
     record_json,
 )
+from tessera.operators.snapshots import SnapshotFolder
 
 RECORD_COLUMNS = ("client_id", "residence", "operation_code")
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -165,3 +167,40 @@ class KeyValueTable:
             version = (known[-1] + 1) if known else 1
         folder.write(self.merged(cells, folder.latest(before=version)), version)
         return version
+
+
+# --- external stores ---------------------------------------------------------
+
+
+class CellWriter(Protocol):
+    """A client of an external key-value store, opened once per task."""
+
+    def put(self, cells: list[tuple[bytes, str, str, bytes]]) -> None: ...
+
+    def close(self) -> None: ...
+
+
+def bulk_put(cells: DataFrame, open_writer: Callable[[], CellWriter], batch_size: int = 1000) -> None:
+    """Send every cell to an external store in batches of ``batch_size`` puts.
+
+    ``cells`` must already hold one row per cell key (``to_cells`` of
+    ``latest_records`` gives that), so a retried task puts the same values
+    again and the store ends the same. ``open_writer`` runs inside each task
+    and must be picklable.
+    """
+
+    def send(rows) -> None:
+        writer = open_writer()
+        try:
+            batch: list[tuple[bytes, str, str, bytes]] = []
+            for r in rows:
+                batch.append((bytes(r.row_key), r.family, r.qualifier, bytes(r.value)))
+                if len(batch) >= batch_size:
+                    writer.put(batch)
+                    batch = []
+            if batch:
+                writer.put(batch)
+        finally:
+            writer.close()
+
+    cells.select(*CELL_KEY, "value").foreachPartition(send)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import parse_int32
-from tessera.functions.text import before_first, field, n_fields, split_strict, strip_cr
+from tessera.functions.text import before_first, field, split_strict, strip_cr
 
 RATINGS_DELIMITER = "\t"
 USERS_DELIMITER = "|"
@@ -66,7 +66,8 @@ def _user_fields(lines: DataFrame) -> DataFrame:
 
 
 def _user_ok(fields: Column) -> Column:
-    return n_fields(fields) >= USER_MIN_FIELDS
+    # A blank line splits into one empty field, so it never reaches the minimum.
+    return F.size(fields) >= USER_MIN_FIELDS
 
 
 def parse_user_lines(lines: DataFrame) -> DataFrame:
@@ -102,17 +103,17 @@ def user_keys(lines: DataFrame) -> DataFrame:
 # --- client deliveries -----------------------------------------------------
 
 
-def _client_fields(lines: DataFrame) -> DataFrame:
+def _client_fields(lines: DataFrame, header_prefix: str) -> DataFrame:
     return (
         lines.withColumn("value", strip_cr("value"))
-        .where(~F.col("value").startswith(CLIENT_HEADER_PREFIX))
+        .where(~F.col("value").startswith(header_prefix))
         .withColumn("_fields", split_strict("value", CLIENTS_DELIMITER))
         .withColumn("_client_id", parse_int32(field(F.col("_fields"), 0)))
     )
 
 
 def _client_ok() -> Column:
-    return (n_fields(F.col("_fields")) >= CLIENT_MIN_FIELDS) & F.col("_client_id").isNotNull()
+    return (F.size("_fields") >= CLIENT_MIN_FIELDS) & F.col("_client_id").isNotNull()
 
 
 def _client_columns(lines: DataFrame) -> list[str]:
@@ -120,11 +121,14 @@ def _client_columns(lines: DataFrame) -> list[str]:
     return [c for c in ("load_no",) if c in lines.columns] + ["source_file", "line_no"]
 
 
-def parse_client_records(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
+def parse_client_records(
+    lines: DataFrame, on_malformed: str = "drop", header_prefix: str = CLIENT_HEADER_PREFIX
+) -> DataFrame:
     """Typed client records from delivery lines: ``[load_no,] source_file, line_no,
     client_id, residence, operation_code``.
 
-    Header lines (starting with ``CodigoCliente``) give no row. The rest are
+    Header lines (starting with ``header_prefix``, case-sensitive, anywhere in
+    a file) give no row. The rest are
     split on tab with trailing empty fields dropped; a valid line has at least
     three fields and a field 0 that is an optional sign and ASCII digits within
     the signed 32-bit range (``+7`` and ``007`` are 7). Extra fields are ignored.
@@ -133,7 +137,7 @@ def parse_client_records(lines: DataFrame, on_malformed: str = "drop") -> DataFr
     job that evaluates the result, so a write built on it commits nothing.
     """
     check_mode(on_malformed)
-    f = _client_fields(lines)
+    f = _client_fields(lines, header_prefix)
     if on_malformed == "drop":
         f = f.where(_client_ok())
     else:
@@ -156,10 +160,10 @@ def parse_client_records(lines: DataFrame, on_malformed: str = "drop") -> DataFr
     )
 
 
-def malformed_client_lines(lines: DataFrame) -> DataFrame:
+def malformed_client_lines(lines: DataFrame, header_prefix: str = CLIENT_HEADER_PREFIX) -> DataFrame:
     """``[load_no,] source_file, line_no, value`` of every non-header client line that
     ``parse_client_records`` rejects; ``value`` is without its trailing carriage return."""
-    f = _client_fields(lines)
+    f = _client_fields(lines, header_prefix)
     return f.where(~_client_ok()).select(*_client_columns(lines), "value")
 
 

@@ -30,8 +30,13 @@ class Header:
 
 
 def find_header(lines: DataFrame, delimiter: str = "\t") -> Header:
-    """The first line of the first file of ``lines`` (``source_file, line_no, value``)."""
-    first = lines.agg(F.min(F.struct("source_file", "line_no", strip_cr("value").alias("value"))).alias("h")).first()
+    """The first line of the first file of ``lines`` (``source_file, line_no, value``).
+
+    Only first lines are compared (a filter on ``line_no`` that a Parquet scan
+    can answer from row-group statistics), then the least path wins.
+    """
+    firsts = lines.where(F.col("line_no") == 1)
+    first = firsts.agg(F.min(F.struct("source_file", "line_no", strip_cr("value").alias("value"))).alias("h")).first()
     h = first["h"] if first else None
     if h is None:
         raise EmptyInputError("the input has no lines, so it has no header")
