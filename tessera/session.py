@@ -68,10 +68,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the checkpoint folder for intermediate tables of one run."""
-    import uuid
-
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
