@@ -26,6 +26,21 @@ def count_by_key(keys: DataFrame, key: str = "user_id", name: str = "n_ratings")
     return keys.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
+def user_groups(users: DataFrame, key: str = "user_id", group: str = "occupation") -> DataFrame:
+    """``key, group, _m``: how many users rows carry each (key, group); NULL keys dropped."""
+    return users.where(F.col(key).isNotNull()).groupBy(key, group).agg(F.count(F.lit(1)).alias("_m"))
+
+
+def counts_by_group(
+    rating_keys: DataFrame, groups: DataFrame, key: str = "user_id", group: str = "occupation"
+) -> DataFrame:
+    """``group, n_ratings`` from rating keys and the ``user_groups`` of the users table."""
+    per_key = rating_keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # The many-rows-per-key side streams; the one-row-per-key side is the one buffered.
+    pairs = groups.join(per_key, key, "inner")
+    return pairs.groupBy(group).agg(F.sum(F.col("_n") * F.col("_m")).cast("bigint").alias("n_ratings"))
+
+
 def occupation_counts(
     rating_keys: DataFrame,
     users: DataFrame,
@@ -38,13 +53,7 @@ def occupation_counts(
     ``group``. Keys compare as exact text; a NULL key never matches. NULL groups
     form one group. Groups with no pair are absent.
     """
-    per_key = rating_keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    per_user_group = (
-        users.where(F.col(key).isNotNull()).groupBy(key, group).agg(F.count(F.lit(1)).alias("_m"))
-    )
-    # The many-rows-per-key side streams; the one-row-per-key side is the one buffered.
-    pairs = per_user_group.join(per_key, key, "inner")
-    return pairs.groupBy(group).agg(F.sum(F.col("_n") * F.col("_m")).cast("bigint").alias("n_ratings"))
+    return counts_by_group(rating_keys, user_groups(users, key, group), key, group)
 
 
 def rank_order(group: str = "occupation", count: str = "n_ratings") -> list[Column]:

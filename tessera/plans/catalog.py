@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators import keyvalue, parsing
 from tessera.operators.ranking import count_by_key, ranked, top_k
 from tessera.plans import ranking as ranking_plans
-from tessera.plans import requests
+from tessera.plans import requests as request_plans
 from tessera.sources import headed
 
 RATING_ROWS = "rating_rows"
@@ -201,10 +201,10 @@ def split_headed_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def process_requests_from_config(spark: SparkSession, folder: str) -> DataFrame:
     """``value``: the lending band line (id, tab, band) of every request record."""
-    return requests.processed_lines(table(spark, folder, REQUEST_LINES), requests.BAND_RULES)
+    return request_plans.processed_lines(table(spark, folder, REQUEST_LINES), request_plans.BAND_RULES)
 
 
 def process_requests_custom_processor(spark: SparkSession, folder: str) -> DataFrame:
     """``value``: id, score and decision of every request record, from the packaged scorecard model."""
-    spec = requests.PythonProcessorSpec(requests.SCORECARD_CLASS, requests.packaged_model("request_scorecard.json"))
-    return requests.processed_lines(table(spark, folder, REQUEST_LINES), python=spec)
+    spec = request_plans.PythonProcessorSpec(request_plans.SCORECARD_CLASS, request_plans.packaged_model("request_scorecard.json"))
+    return request_plans.processed_lines(table(spark, folder, REQUEST_LINES), python=spec)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import parsing
-from tessera.operators.ranking import occupation_counts, ranked, top_k
+from tessera.operators.ranking import counts_by_group, ranked, top_k, user_groups
 from tessera.operators.snapshots import SnapshotFolder
 from tessera.sources.lines import read_line_values_stream, read_lines
 
@@ -51,12 +51,13 @@ def start_ranking_stream(
     """
     spark = rating_keys.sparkSession
     table = SnapshotFolder(spark, table_path)
-    users = users.select("user_id", "occupation")
+    # The fixed users side is reduced and kept once for the life of the stream.
+    groups = user_groups(users.select("user_id", "occupation")).persist()
 
     def batch(df: DataFrame, batch_id: int) -> None:
         if batch_id in table.versions():
             return
-        counts = occupation_counts(df, users)
+        counts = counts_by_group(df, groups)
         base = table.latest(before=batch_id)
         previous = table.read(base, RANKING_SCHEMA) if base is not None else spark.createDataFrame([], RANKING_SCHEMA)
         total = (

@@ -57,3 +57,42 @@ def test_ratings_are_counted_before_the_join(spark):
     # Both inputs of the join are aggregates: one row per key, or per (key, occupation).
     below = plan[join_at:]
     assert below.count("Aggregate") >= 2
+
+
+def test_hot_key_join_is_split_by_adaptive_execution(spark, scratch):
+    """One user holds a third of all ratings; the row-level join splits that partition."""
+    import os
+    import random
+
+    rnd = random.Random(1)
+    ratings = [("1" if i % 3 == 0 else str(rnd.randrange(2, 3000)), i, 1 + i % 5, None, None) for i in range(60_000)]
+    users = [(str(u), 30, "X", f"occ{u % 13}", "00000") for u in range(1, 3000)]
+    folder = os.path.join(scratch, "tables")
+    spark.createDataFrame(
+        ratings, "user_id STRING, item_id BIGINT, rating INT, rated_at TIMESTAMP, loaded_at TIMESTAMP"
+    ).repartition(6).write.parquet(os.path.join(folder, "rating_rows.parquet"))
+    spark.createDataFrame(
+        users, "user_id STRING, age INT, gender STRING, occupation STRING, zip_code STRING"
+    ).write.parquet(os.path.join(folder, "user_rows.parquet"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = catalog.ratings_with_occupation(spark, folder)
+        assert len(df.collect()) == 60_000
+        final = df._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in final
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
