@@ -40,6 +40,15 @@ def check_mode(on_malformed: str) -> str:
     return on_malformed
 
 
+def _position_columns(lines: DataFrame, extra: tuple[str, ...] = ()) -> list[str]:
+    """The columns locating a line that ``lines`` carries (``[load_no,] source_file, line_no``).
+
+    Lines read without positions (``read_line_values``) carry none, and the
+    parsers then return the parsed fields only.
+    """
+    return [c for c in (*extra, "source_file", "line_no") if c in lines.columns]
+
+
 # --- ratings ---------------------------------------------------------------
 
 
@@ -54,7 +63,7 @@ def rating_key(value: Column | str = "value") -> Column:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """``source_file, line_no, user_id`` for every ratings line, blank lines included."""
-    return lines.select("source_file", "line_no", rating_key("value").alias("user_id"))
+    return lines.select(*_position_columns(lines), rating_key("value").alias("user_id"))
 
 
 # --- users -----------------------------------------------------------------
@@ -79,8 +88,7 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
     """
     f = _user_fields(lines)
     return f.where(_user_ok(F.col("_fields"))).select(
-        "source_file",
-        "line_no",
+        *_position_columns(lines),
         field(F.col("_fields"), USER_ID_FIELD).alias("user_id"),
         field(F.col("_fields"), OCCUPATION_FIELD).alias("occupation"),
     )
@@ -92,7 +100,7 @@ def malformed_user_lines(lines: DataFrame) -> DataFrame:
     ``value`` is the line without its trailing carriage return.
     """
     f = _user_fields(lines)
-    return f.where(~_user_ok(F.col("_fields"))).select("source_file", "line_no", "value")
+    return f.where(~_user_ok(F.col("_fields"))).select(*_position_columns(lines), "value")
 
 
 def user_keys(lines: DataFrame) -> DataFrame:
@@ -116,11 +124,6 @@ def _client_ok() -> Column:
     return (F.size("_fields") >= CLIENT_MIN_FIELDS) & F.col("_client_id").isNotNull()
 
 
-def _client_columns(lines: DataFrame) -> list[str]:
-    """Leading columns carried through from the lines table (``load_no`` when present)."""
-    return [c for c in ("load_no",) if c in lines.columns] + ["source_file", "line_no"]
-
-
 def parse_client_records(
     lines: DataFrame, on_malformed: str = "drop", header_prefix: str = CLIENT_HEADER_PREFIX
 ) -> DataFrame:
@@ -153,7 +156,7 @@ def parse_client_records(
         )
         f = f.where(F.when(_client_ok(), F.lit(True)).otherwise(error))
     return f.select(
-        *_client_columns(lines),
+        *_position_columns(lines, ("load_no",)),
         F.col("_client_id").alias("client_id"),
         field(F.col("_fields"), 1).alias("residence"),
         field(F.col("_fields"), 2).alias("operation_code"),
@@ -164,7 +167,7 @@ def malformed_client_lines(lines: DataFrame, header_prefix: str = CLIENT_HEADER_
     """``[load_no,] source_file, line_no, value`` of every non-header client line that
     ``parse_client_records`` rejects; ``value`` is without its trailing carriage return."""
     f = _client_fields(lines, header_prefix)
-    return f.where(~_client_ok()).select(*_client_columns(lines), "value")
+    return f.where(~_client_ok()).select(*_position_columns(lines, ("load_no",)), "value")
 
 
 # --- strict-mode check -----------------------------------------------------

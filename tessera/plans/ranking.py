@@ -30,7 +30,8 @@ from tessera.functions.encoding import row_line, tuple_line
 from tessera.operators import parsing
 from tessera.operators.ranking import occupation_counts, rank_order, top_k, with_position
 from tessera.operators.sinks import epoch_millis, report_dir, write_ordered_parts, write_single_file
-from tessera.sources.lines import read_line_values, read_lines
+from tessera.sources.jdbc import JdbcConnection, read_jdbc_table
+from tessera.sources.lines import read_line_values
 
 FILES_JOB = "JoinAndOrder"
 TABLES_JOB = "DataFrames"
@@ -131,7 +132,7 @@ def rank_from_files(
     printed or written. Prints the top 10, then writes the whole ranking as
     ``(occupation,n)`` lines into one file under ``<out>/<epoch millis>_JoinAndOrder``.
     """
-    users = _checked_users(read_lines(spark, users_path), on_malformed)
+    users = _checked_users(read_line_values(spark, users_path), on_malformed)
     ranking = ranking_from_lines(read_line_values(spark, ratings_path), users).persist()
     try:
         top = _preview(ranking, show)
@@ -184,7 +185,7 @@ def rank_federated(
     Strict by default on users lines; prints the top 10 and writes
     ``(occupation,n)`` lines into one file under ``<out>/<epoch millis>_DataFrames2``.
     """
-    users = _checked_users(read_lines(spark, users_path), on_malformed)
+    users = _checked_users(read_line_values(spark, users_path), on_malformed)
     ranking = ranking_federated(ratings, users).persist()
     try:
         top = _preview(ranking, show)
@@ -193,3 +194,50 @@ def rank_federated(
     finally:
         ranking.unpersist()
     return RankingReport(path, top)
+
+
+# --- jobs reading the database -------------------------------------------------
+
+
+def rank_from_database(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    out: str,
+    *,
+    ratings_table: str = "data",
+    users_table: str = "userinfo",
+    partition_column: str | None = None,
+    num_partitions: int | None = None,
+    partitioned: bool = False,
+    clock: Callable[[], int] = epoch_millis,
+) -> RankingReport:
+    """``rank_from_tables`` over the ratings and users tables of a database.
+
+    The ratings table is read in ``num_partitions`` parallel ranges of
+    ``partition_column`` when both are given.
+    """
+    ratings = read_jdbc_table(
+        spark, conn, ratings_table, partition_column=partition_column, num_partitions=num_partitions
+    )
+    users = read_jdbc_table(spark, conn, users_table)
+    return rank_from_tables(spark, ratings, users, out, partitioned=partitioned, clock=clock)
+
+
+def rank_federated_from_database(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    users_path: str,
+    out: str,
+    *,
+    ratings_table: str = "data",
+    partition_column: str | None = None,
+    num_partitions: int | None = None,
+    on_malformed: str = "fail",
+    clock: Callable[[], int] = epoch_millis,
+    show: Callable[[str], None] | None = print,
+) -> RankingReport:
+    """``rank_federated`` with the ratings table read from a database."""
+    ratings = read_jdbc_table(
+        spark, conn, ratings_table, partition_column=partition_column, num_partitions=num_partitions
+    )
+    return rank_federated(spark, ratings, users_path, out, on_malformed=on_malformed, clock=clock, show=show)

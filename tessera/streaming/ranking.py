@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators import parsing
 from tessera.operators.ranking import counts_by_group, ranked, top_k, user_groups
 from tessera.operators.snapshots import SnapshotFolder
-from tessera.sources.lines import read_line_values_stream, read_lines
+from tessera.sources.lines import read_line_values, read_line_values_stream
 
 RANKING_SCHEMA = "occupation STRING, n_ratings BIGINT"
 
@@ -84,7 +84,7 @@ def rank_files_stream(
 
     Malformed users lines are ignored (drop mode).
     """
-    users = parsing.user_keys(read_lines(spark, users_path))
+    users = parsing.user_keys(read_line_values(spark, users_path))
     keys = read_line_values_stream(spark, ratings_path, max_files_per_trigger).select(
         parsing.rating_key("value").alias("user_id")
     )
