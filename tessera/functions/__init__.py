@@ -10,7 +10,7 @@ from tessera.functions.encoding import (
     row_line,
     tuple_line,
 )
-from tessera.functions.numbers import parse_bigint, parse_int32, trim_ascii_spaces
+from tessera.functions.numbers import parse_bigint, parse_int32
 from tessera.functions.text import before_first, field, split_all, split_strict, strip_cr
 
 __all__ = [
@@ -28,6 +28,5 @@ __all__ = [
     "split_all",
     "split_strict",
     "strip_cr",
-    "trim_ascii_spaces",
     "tuple_line",
 ]

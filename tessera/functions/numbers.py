@@ -34,7 +34,3 @@ def parse_int32(text: Column | str) -> Column:
     t = _col(text)
     return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("int"))
 
-
-def trim_ascii_spaces(text: Column | str) -> Column:
-    """Remove leading and trailing ASCII spaces (only U+0020)."""
-    return F.regexp_replace(_col(text), r"\A +| +\z", "")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import parse_int32
+from tessera.functions.numbers import SIGNED_DIGITS, parse_int32
 from tessera.functions.text import before_first, field, split_strict, strip_cr
 
 RATINGS_DELIMITER = "\t"
@@ -163,6 +163,29 @@ def parse_client_records(
     )
 
 
+def client_line_problem() -> Column:
+    """Why a parsed client line is malformed, or NULL when it is valid.
+
+    ``blank``, ``too_few_fields`` (under three once trailing empty fields are
+    dropped), ``bad_id`` (field 0 is not an optional sign and ASCII digits) or
+    ``id_out_of_range`` (outside the signed 32-bit range), checked in that order.
+    """
+    f0 = field(F.col("_fields"), 0)
+    return (
+        F.when(F.col("value") == "", F.lit("blank"))
+        .when(F.size("_fields") < CLIENT_MIN_FIELDS, F.lit("too_few_fields"))
+        .when(~f0.rlike(SIGNED_DIGITS), F.lit("bad_id"))
+        .when(F.col("_client_id").isNull(), F.lit("id_out_of_range"))
+    )
+
+
+def malformed_client_lines_by_reason(lines: DataFrame, header_prefix: str = CLIENT_HEADER_PREFIX) -> DataFrame:
+    """``[load_no,] reason, n_lines``: malformed client lines counted per delivery and reason."""
+    f = _client_fields(lines, header_prefix).where(~_client_ok())
+    keys = [c for c in ("load_no",) if c in lines.columns]
+    return f.groupBy(*keys, client_line_problem().alias("reason")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def malformed_client_lines(lines: DataFrame, header_prefix: str = CLIENT_HEADER_PREFIX) -> DataFrame:
     """``[load_no,] source_file, line_no, value`` of every non-header client line that
     ``parse_client_records`` rejects; ``value`` is without its trailing carriage return."""

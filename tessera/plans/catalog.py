@@ -174,6 +174,12 @@ def malformed_client_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parsing.malformed_client_lines(table(spark, folder, CLIENT_LINES))
 
 
+def malformed_client_lines_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """``load_no, reason, n_lines``: rejected client lines per delivery and reason, to repair a
+    delivery before a strict load."""
+    return parsing.malformed_client_lines_by_reason(table(spark, folder, CLIENT_LINES))
+
+
 def encode_client_cells(spark: SparkSession, folder: str) -> DataFrame:
     """One key-value cell per valid client line, with the record as JSON."""
     cells = keyvalue.encode_client_cells(parse_client_records(spark, folder))

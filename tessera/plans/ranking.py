@@ -33,6 +33,8 @@ from tessera.operators.sinks import epoch_millis, report_dir, write_ordered_part
 from tessera.sources.jdbc import JdbcConnection, read_jdbc_table
 from tessera.sources.lines import read_line_values
 
+# Report folder suffixes, one per job form: text files, database tables, and
+# a database table joined to a text file.
 FILES_JOB = "JoinAndOrder"
 TABLES_JOB = "DataFrames"
 FEDERATED_JOB = "DataFrames2"
