@@ -119,3 +119,33 @@ def test_with_position_numbers_rows_in_order(spark):
     got = [(r.position, r.occupation, r.n_ratings) for r in with_position(df, rank_order()).collect()]
     want_rows = sorted(set(rows), key=lambda t: (-t[1], t[0]))
     assert sorted(got) == [(i + 1, k, n) for i, (k, n) in enumerate(want_rows)]
+
+
+@pytest.mark.parametrize("partitions", ["1", "3", "16"])
+def test_all_forms_agree_at_any_partition_count(spark, scratch, partitions):
+    """The same ratings and users as text and as tables give the same ranking lines."""
+    rnd = random.Random(int(partitions))
+    # Made-up keys, with a hot user and occupations that differ only in case or spacing.
+    occupations = ["engineer", "Engineer", "engineer ", "writer", "ação", "acao", ""]
+    users = [(str(u), rnd.choice(occupations)) for u in range(1, 80)] + [("5", "doctor"), ("5", "doctor")]
+    ratings = ["1" if rnd.random() < 0.3 else str(rnd.randrange(0, 100)) for _ in range(2500)] + ["01", "01"]
+    ratings_dir = write_files(os.path.join(scratch, "ratings"), {
+        "a/f0.tsv": [f"{u}\t{i}\t3\t100" for i, u in enumerate(ratings[:1200])],
+        "a/f1.tsv": [f"{u}\t{i}\t4" for i, u in enumerate(ratings[1200:])],
+    })
+    users_dir = write_files(os.path.join(scratch, "users"), {"u.txt": [f"{u}|30|F|{o}|z" for u, o in users]})
+    data = spark.createDataFrame([(u, 3) for u in ratings], "user_id STRING, rating INT")
+    userinfo = spark.createDataFrame(users, "user_id STRING, occupation STRING")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        files = rank_from_files(spark, users_dir, ratings_dir, os.path.join(scratch, "o1"), clock=lambda: 1, show=None)
+        tables = rank_from_tables(spark, data, userinfo, os.path.join(scratch, "o2"), clock=lambda: 1)
+        parts = rank_from_tables(spark, data, userinfo, os.path.join(scratch, "o3"), partitioned=True, clock=lambda: 1)
+        fed = rank_federated(spark, data, users_dir, os.path.join(scratch, "o4"), clock=lambda: 1, show=None)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    as_rows = [line.replace("(", "[", 1)[:-1] + "]" for line in read_part_lines(files.path)[0]]
+    assert read_part_lines(tables.path)[0] == as_rows
+    assert [line for p in read_part_lines(parts.path) for line in p] == as_rows
+    assert read_part_lines(fed.path) == read_part_lines(files.path)
