@@ -32,11 +32,12 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 
 
 def _qualified_root(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path`` as Spark reports file paths, with a trailing slash."""
+    """The fully qualified ``path`` written as Spark reports file paths (not percent-encoded),
+    with a trailing slash."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root = fs.makeQualified(hpath).toUri().toString()
+    root = fs.makeQualified(hpath).toString()
     return root if root.endswith("/") else root + "/"
 
 

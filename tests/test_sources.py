@@ -23,6 +23,12 @@ def test_read_lines_numbers_every_line_of_every_file(spark, scratch):
     assert got == want
 
 
+def test_source_file_is_relative_even_with_spaces_in_paths(spark, scratch):
+    root = write_files(os.path.join(scratch, "in folder"), {"p 0/f 1.tsv": ["a", "b"]})
+    got = sorted(tuple(r) for r in read_lines(spark, root).collect())
+    assert got == [("p 0/f 1.tsv", 1, "a"), ("p 0/f 1.tsv", 2, "b")]
+
+
 def test_file_without_final_newline_and_empty_file(spark, scratch):
     root = os.path.join(scratch, "in")
     write_files(root, {"a.txt": ["one", "two"]}, final_newline=False)
