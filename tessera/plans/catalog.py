@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import keyvalue, parsing
+from tessera.operators import keyvalue, parsing, quality
 from tessera.operators.ranking import count_by_key, ranked, top_k
 from tessera.plans import ranking as ranking_plans
 from tessera.plans import requests as request_plans
@@ -161,6 +161,20 @@ def compare_file_and_table_rankings(spark: SparkSession, folder: str) -> DataFra
     return both.select(occupation.alias("occupation"), "n_from_files", "n_from_tables", same.alias("same"))
 
 
+# --- quality of the rating inputs ----------------------------------------------
+
+
+def late_ratings_by_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """``delay_days, n_ratings``: how long rating rows took to reach the table, in whole days."""
+    return quality.late_ratings_by_delay(table(spark, folder, RATING_ROWS))
+
+
+def occupation_ranking_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupations of the table ranking that differ only in case, surrounding spaces or
+    Unicode form, with their counts and the total of their spelling group."""
+    return quality.occupation_variants(_tables_ranking(spark, folder))
+
+
 # --- client deliveries -------------------------------------------------------
 
 

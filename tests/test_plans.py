@@ -18,6 +18,7 @@ BATCH_QUERIES = [
     "top_occupations_federated", "compare_file_and_table_rankings", "parse_client_records",
     "malformed_client_lines", "encode_client_cells", "load_client_cells", "client_cells_changed_by_load",
     "split_headed_requests", "process_requests_from_config", "process_requests_custom_processor",
+    "malformed_client_lines_by_reason", "late_ratings_by_delay", "occupation_ranking_variants",
 ]
 
 
@@ -32,6 +33,10 @@ def test_no_pairwise_products_and_no_python_rows(spark, name):
     python_ops = re.findall(r"BatchEvalPython|ArrowEvalPython|MapInPandas|PythonUDF", plan)
     if name == "process_requests_custom_processor":
         assert python_ops == ["MapInPandas"]
+    elif name == "occupation_ranking_variants":
+        # One Arrow-batched key per distinct spelling, after the ranking is aggregated.
+        assert python_ops == ["ArrowEvalPython"]
+        assert plan.index("ArrowEvalPython") < plan.index("HashAggregate")
     else:
         assert python_ops == []
 
