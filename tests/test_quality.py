@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from tessera.operators.quality import late_ratings_by_delay, occupation_variants
 
@@ -22,7 +23,9 @@ def test_delay_is_floored_to_whole_days(spark):
 
 
 def test_spellings_group_by_case_space_and_unicode_form(spark):
-    composed, decomposed = "técnico", "técnico"
+    composed = unicodedata.normalize("NFC", "te\u0301cnico")
+    decomposed = unicodedata.normalize("NFD", composed)
+    assert composed != decomposed
     rows = [("engineer", 10), ("Engineer", 3), ("engineer ", 2), (composed, 5), (decomposed, 4),
             ("writer", 7), (None, 1), ("a\tb", 1), ("a b", 1)]
     df = spark.createDataFrame(rows, "occupation STRING, n_ratings BIGINT")
