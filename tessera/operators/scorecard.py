@@ -23,8 +23,10 @@ Model layout::
                   {"decision": "decline"}]
     }
 
-Numbers are read after trimming spaces; text that is not a number scores the
-characteristic's ``missing_points``. Categories compare after trimming spaces
+Numbers are read after trimming spaces and must be written in ASCII: an
+optional sign, digits with an optional decimal part, and an optional
+exponent (``+500``, ``559.50``, ``1e3``). Anything else, including digits of
+other scripts, scores the characteristic's ``missing_points``. Categories compare after trimming spaces
 and double quotes and lower-casing.
 """
 
@@ -33,6 +35,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+# An ASCII decimal number, optionally signed, with an optional exponent.
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 import numpy as np
 import pandas as pd
 
@@ -58,7 +63,9 @@ class ScorecardProcessor:
     def _points(self, parts: pd.Series, spec: dict) -> np.ndarray:
         raw = self._field(parts, spec["field"])
         if spec["type"] == "number":
-            values = pd.to_numeric(raw.str.strip(" "), errors="coerce").to_numpy(dtype="float64")
+            text = raw.str.strip(" ")
+            numeric = text.where(text.str.fullmatch(NUMBER).fillna(False).astype(bool))
+            values = pd.to_numeric(numeric, errors="coerce").to_numpy(dtype="float64")
             points = np.full(len(values), float(spec.get("missing_points", 0)))
             unset = ~np.isnan(values)
             for b in spec["bins"]:

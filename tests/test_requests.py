@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pytest
 
 from tessera.plans.requests import SCORECARD_CLASS, ConfigError, packaged_model, process_requests, read_config
+from tessera.operators.scorecard import NUMBER
 from tessera.sources import EmptyInputError
 
 from helpers import read_part_lines, write_files
@@ -79,11 +81,9 @@ def score_by_hand(line, header, model):
     for c in model["characteristics"]:
         raw = field[c["field"]]
         if c["type"] == "number":
-            try:
-                v = float(raw.strip(" "))
-            except (AttributeError, ValueError):
-                v = None
-            if v is None or v != v:
+            text = None if raw is None else raw.strip(" ")
+            v = float(text) if text is not None and re.fullmatch(NUMBER, text) else None
+            if v is None:
                 score += c["missing_points"]
             else:
                 score += next(b["points"] for b in c["bins"] if "below" not in b or v < b["below"])
@@ -100,7 +100,7 @@ def test_scorecard_processor_matches_hand_scoring(spark, scratch):
         model = json.load(f)
     # Made-up requests, including odd amounts, terms and segments.
     header = ["id", "amount", "term_months", "segment", "channel"]
-    rows = ["1\t100\t12\tretail\tweb", "2\t\t60\tSMB\tbranch", '3\t 900 \t36\t"private"\tapp',
+    rows = ["1\t100\t12\tretail\tweb", "2\t\t60\tSMB\tbranch", "8\t５００\t12\tretail\tweb", "9\t1_000\t12\tx\ty", '3\t 900 \t36\t"private"\tapp',
             "4\t-5\t120\tcorporate\tphone", "5\tn/a\t\tother\tpartner", "6\t7000", "7\t1e3\t24\tretail\tweb"]
     inp = write_files(os.path.join(scratch, "in"), {"a.tsv": ["\t".join(header)] + rows})
     out = os.path.join(scratch, "out")
@@ -116,3 +116,23 @@ def test_missing_model_file_is_a_config_error(spark, scratch):
       <python class="{SCORECARD_CLASS}" model="{os.path.join(scratch, "none.json")}"/></processor>"""
     with pytest.raises(ConfigError):
         process_requests(spark, config(scratch, text))
+
+
+def test_custom_processor_query_matches_hand_scoring_on_the_request_table(spark):
+    import pyarrow.parquet as pq
+
+    from conftest import data_dir
+    from tessera.plans.catalog import process_requests_custom_processor
+
+    folder = data_dir("sf0.001")
+    rows = sorted(
+        (r["source_file"], r["line_no"], r["value"])
+        for r in pq.read_table(os.path.join(folder, "request_lines.parquet")).to_pylist()
+    )
+    header = rows[0][2].rstrip("\r").split("\t")
+    data = [v.rstrip("\r") if v.endswith("\r") else v for _, _, v in rows[1:]]
+    with open(packaged_model("request_scorecard.json"), encoding="utf-8") as f:
+        model = json.load(f)
+    want = sorted(score_by_hand(v, header, model) for v in data if v != "")
+    got = sorted(r.value for r in process_requests_custom_processor(spark, folder).collect())
+    assert got == want
