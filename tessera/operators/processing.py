@@ -1,6 +1,6 @@
 """Record processors: turn every record of a headed table into one output line.
 
-Two kinds of processor share one contract: they are given the header names and
+Two kinds of processor share one interface: they are given the header names and
 the field delimiter once, then produce one output string per record.
 
 ``RuleProcessor``

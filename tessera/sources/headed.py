@@ -54,8 +54,12 @@ def headed_records(lines: DataFrame, header: Header, delimiter: str = "\t") -> D
 
     The header line and blank lines give no row. Fields are split on every
     delimiter with no trimming; a missing field is NULL and extra fields are
-    ignored.
+    ignored. Header names must be distinct and not ``source_file`` or ``line_no``.
     """
+    names = header.names
+    clashes = sorted({n for n in names if names.count(n) > 1} | ({"source_file", "line_no"} & set(names)))
+    if clashes:
+        raise ValueError(f"header names {clashes} repeat or collide with source_file/line_no")
     data = without_header(lines, header).withColumn("value", strip_cr("value")).where(F.col("value") != "")
     fields = split_all("value", delimiter)
     return data.select(

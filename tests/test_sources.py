@@ -79,3 +79,10 @@ def test_empty_input_has_no_header(spark, scratch):
     root = write_files(os.path.join(scratch, "in"), {"a.tsv": []})
     with pytest.raises(EmptyInputError):
         find_header(read_lines(spark, root))
+
+
+def test_header_names_must_be_distinct(spark, scratch):
+    root = write_files(os.path.join(scratch, "in"), {"a.tsv": ["id\tid", "1\t2"]})
+    lines = read_lines(spark, root)
+    with pytest.raises(ValueError, match="repeat"):
+        headed_records(lines, find_header(lines))
