@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_cr
 from tessera.operators.processing import RuleProcessor, apply_python_processor, load_processor_class
-from tessera.sources.headed import find_header, headed_records, without_header
+from tessera.sources.headed import Header, find_header, find_header_in_folder, headed_records, without_header
 from tessera.sources.lines import read_lines
 
 # The lending decision rule: the request id, then 'high' when the amount, with
@@ -167,12 +167,13 @@ def read_config(path: str, spark: SparkSession | None = None) -> ProcessorConfig
 
 
 def processed_lines(lines: DataFrame, config_rules: RuleProcessor | None = None, delimiter: str = "\t",
-                    python: PythonProcessorSpec | None = None) -> DataFrame:
+                    python: PythonProcessorSpec | None = None, header: Header | None = None) -> DataFrame:
     """``value``: one result line per data line of a headed table of lines.
 
-    Raises ``EmptyInputError`` when there is no line at all.
+    The header is looked up in ``lines`` unless given. Raises
+    ``EmptyInputError`` when there is no line at all.
     """
-    header = find_header(lines, delimiter)
+    header = header or find_header(lines, delimiter)
     if python is not None:
         data = without_header(lines, header).withColumn("value", strip_cr("value")).where(F.col("value") != "")
         return apply_python_processor(data, python.factory(lines.sparkSession), header.names, delimiter)
@@ -187,6 +188,8 @@ def process_requests(spark: SparkSession, config_path: str) -> str:
     input fails here, before any output), then results are written.
     """
     config = read_config(config_path, spark)
-    out = processed_lines(read_lines(spark, config.input_path), config.rules, config.delimiter, config.python)
+    header = find_header_in_folder(spark, config.input_path, config.delimiter)
+    lines = read_lines(spark, config.input_path)
+    out = processed_lines(lines, config.rules, config.delimiter, config.python, header=header)
     out.write.mode("errorifexists").text(config.output_path)
     return config.output_path

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_all, strip_cr
+from tessera.sources.lines import lines_of_files
 
 
 class EmptyInputError(ValueError):
@@ -43,6 +44,25 @@ def find_header(lines: DataFrame, delimiter: str = "\t") -> Header:
     return Header(h["source_file"], h["line_no"], tuple(h["value"].split(delimiter)))
 
 
+def find_header_in_folder(spark: SparkSession, path: str, delimiter: str = "\t") -> Header:
+    """The header of a text folder: the first line of its first file by path.
+
+    Only the file listing (which Spark makes anyway to plan a read) and the
+    first non-empty file are read, whatever the size of the folder.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    jvm = spark.sparkContext._jvm
+    # Listed files are URIs; the source's path column is written as a plain path.
+    names = sorted(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in files.inputFiles())
+    for name in names:
+        one = lines_of_files(spark, path, files.where(F.col("path") == name).select("path", "content"))
+        first = one.where(F.col("line_no") == 1).first()
+        if first is not None:
+            value = first["value"][:-1] if first["value"].endswith("\r") else first["value"]
+            return Header(first["source_file"], 1, tuple(value.split(delimiter)))
+    raise EmptyInputError("the input has no lines, so it has no header")
+
+
 def without_header(lines: DataFrame, header: Header) -> DataFrame:
     """``lines`` without the header line itself."""
     is_header = (F.col("source_file") == F.lit(header.source_file)) & (F.col("line_no") == F.lit(header.line_no))

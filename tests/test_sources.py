@@ -6,7 +6,14 @@ import os
 
 import pytest
 
-from tessera.sources import EmptyInputError, find_header, headed_records, read_line_values, read_lines
+from tessera.sources import (
+    EmptyInputError,
+    find_header,
+    find_header_in_folder,
+    headed_records,
+    read_line_values,
+    read_lines,
+)
 
 from helpers import write_files
 
@@ -64,6 +71,7 @@ def test_header_is_first_line_of_first_file_only(spark, scratch):
     lines = read_lines(spark, root)
     header = find_header(lines)
     assert header.names == ("id", "amount", "segment")
+    assert find_header_in_folder(spark, root) == header
     rows = sorted(tuple(r) for r in headed_records(lines, header).collect())
     assert rows == [
         ("a.tsv", 2, "1", "100", "A"),
@@ -79,6 +87,14 @@ def test_empty_input_has_no_header(spark, scratch):
     root = write_files(os.path.join(scratch, "in"), {"a.tsv": []})
     with pytest.raises(EmptyInputError):
         find_header(read_lines(spark, root))
+    with pytest.raises(EmptyInputError):
+        find_header_in_folder(spark, root)
+
+
+def test_header_of_a_folder_skips_empty_first_files(spark, scratch):
+    root = write_files(os.path.join(scratch, "in dir"), {"a 0.tsv": [], "a 1.tsv": ["x\ty\r", "1\t2"], "b.tsv": ["q"]})
+    assert find_header_in_folder(spark, root) == find_header(read_lines(spark, root))
+    assert find_header_in_folder(spark, root).names == ("x", "y")
 
 
 def test_header_names_must_be_distinct(spark, scratch):
