@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 class RecordProcessor(Protocol):
@@ -44,24 +45,24 @@ class RuleProcessor:
     fields: tuple[tuple[str, str], ...]
     output_delimiter: str = "\t"
 
-    def validate(self, spark: SparkSession | None = None) -> None:
-        """Check the rules now, so a bad rule fails before any job starts.
+    def validate(self, spark: SparkSession | None = None, columns: Sequence[str] | None = None) -> None:
+        """Check the rules without running a job.
 
-        With a session, every expression is parsed by Spark's SQL parser (no
-        job runs); names of columns are checked later, against the header.
+        Every field needs a name and an expression. Given a session and the
+        header's column names, every expression is also parsed and resolved
+        against those columns, so a syntax error or an unknown name fails here.
         """
         if not self.fields:
             raise ValueError("a rule processor needs at least one output field")
         for name, expr in self.fields:
             if not name or not expr:
                 raise ValueError("every output field needs a name and an expression")
-            if spark is not None:
-                try:
-                    spark.sql(f"SELECT {expr}")
-                except ParseException as ex:
-                    raise ValueError(f"field {name!r}: {ex}") from ex
-                except AnalysisException:
-                    pass
+        if spark is not None and columns is not None:
+            schema = StructType([StructField(c, StringType()) for c in columns])
+            try:
+                spark.createDataFrame([], schema).select(self.output()).schema
+            except (ParseException, AnalysisException) as ex:
+                raise ValueError(f"invalid rule: {ex}") from ex
 
     def output(self) -> Column:
         parts = [F.coalesce(F.expr(expr).cast("string"), F.lit("")) for _, expr in self.fields]

@@ -113,7 +113,7 @@ class ProcessorConfig:
             raise ConfigError("the configuration must give exactly one of <rules> or <python>")
         try:
             if self.rules is not None:
-                self.rules.validate(spark)
+                self.rules.validate()
             else:
                 load_processor_class(self.python.class_name)
         except ConfigError:
@@ -142,8 +142,8 @@ def _unescape(text: str) -> str:
 def read_config(path: str, spark: SparkSession | None = None) -> ProcessorConfig:
     """Parse and check an XML job configuration; raises ``ConfigError``.
 
-    With a session the rule expressions are parsed too, and the input folder
-    must exist while the output folder must not.
+    With a session the input folder must also exist and the output folder
+    must not. Rule expressions are resolved later, against the header.
     """
     try:
         root = ET.parse(path).getroot()
@@ -184,11 +184,18 @@ def processed_lines(lines: DataFrame, config_rules: RuleProcessor | None = None,
 def process_requests(spark: SparkSession, config_path: str) -> str:
     """Run the job a configuration file describes; returns the output folder.
 
-    The configuration is checked first, then the header is read (an empty
-    input fails here, before any output), then results are written.
+    The configuration is checked first. Then the header is read from the first
+    file alone (an empty input fails here) and the rules are resolved against
+    its names, so a bad rule fails before the processing job starts. Only then
+    are results written.
     """
     config = read_config(config_path, spark)
     header = find_header_in_folder(spark, config.input_path, config.delimiter)
+    if config.rules is not None:
+        try:
+            config.rules.validate(spark, header.names)
+        except ValueError as ex:
+            raise ConfigError(str(ex)) from ex
     lines = read_lines(spark, config.input_path)
     out = processed_lines(lines, config.rules, config.delimiter, config.python, header=header)
     out.write.mode("errorifexists").text(config.output_path)

@@ -42,7 +42,7 @@ def start_request_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start processing request files arriving under ``input_path`` into ``output_path``."""
-    rules.validate(spark)
+    rules.validate()
     root = output_path.rstrip("/")
     header_store = SnapshotFolder(spark, f"{root}/_header")
     results = SnapshotFolder(spark, f"{root}/lines", fmt="text")
@@ -56,6 +56,7 @@ def start_request_stream(
             header = _stored_header(header_store, delimiter)
             if header is None:
                 header = find_header(df, delimiter)
+                rules.validate(spark, header.names)
                 row = [(header.source_file, header.line_no, delimiter.join(header.names))]
                 header_store.write(spark.createDataFrame(row, HEADER_SCHEMA), 0)
             results.write(rules.apply(headed_records(df, header, delimiter)), batch_id)

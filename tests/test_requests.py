@@ -57,9 +57,14 @@ def test_bad_configuration_fails_before_any_job(spark, scratch):
     with pytest.raises(ConfigError):
         read_config(config(scratch, "<processor><input>x</input><output>y</output></processor>"))
     inp = write_files(os.path.join(scratch, "in"), {"a.tsv": A})
-    bad_rule = BAND_CONFIG.format(inp=inp, out=os.path.join(scratch, "o")).replace("CASE WHEN", "CASE WHEN (((")
+    out = os.path.join(scratch, "o")
+    bad_rule = BAND_CONFIG.format(inp=inp, out=out).replace("CASE WHEN", "CASE WHEN (((")
     with pytest.raises(ConfigError):
-        read_config(config(scratch, bad_rule), spark)
+        process_requests(spark, config(scratch, bad_rule, "bad.xml"))
+    unknown = BAND_CONFIG.format(inp=inp, out=out).replace("<field name=\"id\">id</field>", "<field name=\"id\">ident</field>")
+    with pytest.raises(ConfigError, match="ident"):
+        process_requests(spark, config(scratch, unknown, "unknown.xml"))
+    assert not os.path.exists(out)
     missing_input = BAND_CONFIG.format(inp=os.path.join(scratch, "nope"), out=os.path.join(scratch, "o"))
     with pytest.raises(ConfigError):
         process_requests(spark, config(scratch, missing_input))
