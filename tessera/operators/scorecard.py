@@ -26,8 +26,8 @@ Model layout::
 Numbers are read after trimming spaces and must be written in ASCII: an
 optional sign, digits with an optional decimal part, and an optional
 exponent (``+500``, ``559.50``, ``1e3``). Anything else, including digits of
-other scripts, scores the characteristic's ``missing_points``. Categories compare after trimming spaces
-and double quotes and lower-casing.
+other scripts, scores the characteristic's ``missing_points``. Categories
+compare after trimming spaces and double quotes and lower-casing.
 """
 
 from __future__ import annotations
@@ -35,12 +35,12 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-# An ASCII decimal number, optionally signed, with an optional exponent.
-NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-
 import numpy as np
 import pandas as pd
 
+# An ASCII decimal number, optionally signed, with an optional exponent.
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 
 class ScorecardProcessor:
     def __init__(self, model_text: str):
