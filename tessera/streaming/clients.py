@@ -18,6 +18,7 @@ from tessera.operators import parsing
 from tessera.operators.keyvalue import KeyValueTable, decode_client_cells, latest_records, to_cells
 from tessera.operators.snapshots import SnapshotFolder
 from tessera.sources.lines import read_lines_stream
+from tessera.streaming.batches import start_batches
 
 
 def start_client_cells_stream(
@@ -50,10 +51,7 @@ def start_client_cells_stream(
         finally:
             df.unpersist()
 
-    writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_location)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_batches(lines, batch, checkpoint_location, trigger)
 
 
 def read_client_cells(spark: SparkSession, table_path: str) -> DataFrame:

@@ -20,19 +20,11 @@ from tessera.operators import parsing
 from tessera.operators.ranking import counts_by_group, ranked, top_k, user_groups
 from tessera.operators.snapshots import SnapshotFolder
 from tessera.sources.lines import read_line_values, read_line_values_stream
+from tessera.streaming.batches import start_batches
 
 RANKING_SCHEMA = "occupation STRING, n_ratings BIGINT"
 
 
-def _start(stream: DataFrame, batch_fn, checkpoint_location: str, trigger: dict | None, name: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint_location)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
-
-
 def start_ranking_stream(
     rating_keys: DataFrame,
     users: DataFrame,
@@ -67,7 +59,7 @@ def start_ranking_stream(
         )
         table.write(total, batch_id)
 
-    return _start(rating_keys, batch, checkpoint_location, trigger, name)
+    return start_batches(rating_keys, batch, checkpoint_location, trigger, name)
 
 
 def rank_files_stream(

@@ -18,6 +18,7 @@ from tessera.operators.snapshots import SnapshotFolder
 from tessera.plans.requests import BAND_RULES
 from tessera.sources.headed import Header, find_header, headed_records
 from tessera.sources.lines import read_lines_stream
+from tessera.streaming.batches import start_batches
 
 HEADER_SCHEMA = "source_file STRING, line_no BIGINT, value STRING"
 
@@ -63,10 +64,7 @@ def start_request_stream(
         finally:
             df.unpersist()
 
-    writer = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_location)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_batches(lines, batch, checkpoint_location, trigger)
 
 
 def read_request_results(spark: SparkSession, output_path: str) -> DataFrame:
