@@ -6,8 +6,10 @@ tables of lines (``source_file, line_no, value``; client deliveries add
 folder, so every function here runs the same plan a text job runs after its
 read. Database tables are stored with their own schema.
 
-Each function takes ``(spark, folder)`` and returns the result as a DataFrame;
-nothing is collected.
+Each function takes ``(spark, folder)`` and returns the result as a DataFrame.
+The result itself is never collected. A few functions run a small job first:
+the headed-request functions read the header line (one row to the driver),
+and the report-line functions checkpoint the sorted ranking to number it.
 """
 
 from __future__ import annotations

@@ -7,6 +7,10 @@ cells as the table version named by the batch id; a replayed batch finds its
 version committed and writes nothing. The stream source remembers the files
 it has taken, so a file delivered again under the same path changes nothing.
 Malformed lines are set aside in ``rejected_path``, not fatal.
+
+Each micro-batch writes a whole new version of the table, so size batches
+(``max_files_per_trigger`` or a processing-time trigger) to keep versions
+few rather than one per small file.
 """
 
 from __future__ import annotations
