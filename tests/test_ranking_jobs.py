@@ -149,3 +149,13 @@ def test_all_forms_agree_at_any_partition_count(spark, scratch, partitions):
     assert read_part_lines(tables.path)[0] == as_rows
     assert [line for p in read_part_lines(parts.path) for line in p] == as_rows
     assert read_part_lines(fed.path) == read_part_lines(files.path)
+
+
+def test_empty_ratings_give_one_empty_report_file(spark, scratch):
+    ratings = write_files(os.path.join(scratch, "ratings"), {"r/f0.tsv": []})
+    users = write_files(os.path.join(scratch, "users"), {"u.txt": USERS})
+    report = rank_from_files(spark, users, ratings, os.path.join(scratch, "out"), clock=lambda: 1, show=None)
+    assert read_part_lines(report.path) == [[]]
+    assert report.top == []
+    empty = spark.createDataFrame([], "occupation STRING, n_ratings BIGINT")
+    assert with_position(empty, rank_order()).collect() == []
