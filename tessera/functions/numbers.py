@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # An optional sign followed by ASCII digits only.
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 
-INT32_MIN = -(2**31)
-INT32_MAX = 2**31 - 1
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
