@@ -104,10 +104,10 @@ def test_require_none_reports_first_example(spark):
 
 def test_int32_parse_and_key(spark):
     texts = ["7", "+7", "007", "-2", "2147483647", "-2147483648", "2147483648", " 7", "7 ", "7.0", "", None,
-             "99999999999999999999999"]
+             "99999999999999999999999", "7\r", "7\n", "7\u0085"]
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r[0] for r in df.select(parse_int32("t")).collect()]
-    assert got == [7, 7, 7, -2, 2147483647, -2147483648, None, None, None, None, None, None, None]
+    assert got == [7, 7, 7, -2, 2147483647, -2147483648, None, None, None, None, None, None, None, None, None, None]
     keys = spark.createDataFrame([(7,), (-2,), (256,), (-2147483648,)], "v INT").select(int32_key_hex("v")).collect()
     assert [k[0] for k in keys] == ["00000007", "FFFFFFFE", "00000100", "80000000"]
 
