@@ -108,13 +108,18 @@ def to_cells(latest: DataFrame) -> DataFrame:
 
 
 def decode_client_cells(cells: DataFrame) -> DataFrame:
-    """Stored cells back to ``row_key_hex, family, qualifier, client_id, residence, operation_code``."""
+    """Stored cells back to ``row_key_hex, family, qualifier, client_id, residence, operation_code``.
+
+    Columns beyond the four cell columns (such as ``is_new``) are kept at the end.
+    """
     rec = F.from_json(F.decode("value", "UTF-8"), RECORD_SCHEMA)
+    extra = [c for c in cells.columns if c not in (*CELL_KEY, "value")]
     return cells.select(
         F.hex("row_key").alias("row_key_hex"),
         "family",
         "qualifier",
         *[rec[c].alias(c) for c in RECORD_COLUMNS],
+        *extra,
     )
 
 
@@ -153,6 +158,26 @@ class KeyValueTable:
         kept = current.join(cells.select(*CELL_KEY), list(CELL_KEY), "left_anti")
         return kept.unionByName(cells.select(*CELL_KEY, "value"))
 
+    def changes(self, version: int | None = None) -> DataFrame:
+        """Cells that ``version`` (the newest by default) inserted or changed.
+
+        ``row_key, family, qualifier, value, is_new``: every cell of the
+        version whose value differs byte for byte from the committed version
+        before it, or that had no value there. Cells rewritten with the same
+        value give no row.
+        """
+        v = self.version() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], CELL_SCHEMA + ", is_new BOOLEAN")
+        before = self.versions.latest(before=v)
+        current = self.read(v)
+        if before is None:
+            return current.withColumn("is_new", F.lit(True))
+        old = self.read(before).withColumnRenamed("value", "_old")
+        joined = current.join(old, list(CELL_KEY), "left")
+        changed = joined.where(F.col("_old").isNull() | (F.col("value") != F.col("_old")))
+        return changed.select(*CELL_KEY, "value", F.col("_old").isNull().alias("is_new"))
+
     def upsert(self, cells: DataFrame, version: int | None = None) -> int:
         """Write a new version: cells not in ``cells`` kept, cells in it replaced or added.
 
