@@ -5,8 +5,8 @@
                                       [--ratings-table data --users-table userinfo]
                                       [--partition-column C --partitions N] [--partitioned]
     python -m tessera rank-federated USERS OUT --url URL [...]
-    python -m tessera process-requests CONFIG.xml
-    python -m tessera load-clients INPUT TABLE [--drop-malformed --rejected PATH]
+    python -m tessera process-requests CONFIG.xml [--large-files]
+    python -m tessera load-clients INPUT TABLE [--drop-malformed --rejected PATH] [--large-files]
 
 The master and cluster settings come from the launcher. Each command prints
 where it wrote its result.
@@ -61,12 +61,14 @@ def parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("process-requests", help="run a configured record processor")
     p.add_argument("config")
+    p.add_argument("--large-files", action="store_true", help="read files too large for one task")
 
     p = sub.add_parser("load-clients", help="upsert one client delivery into the key-value table")
     p.add_argument("input")
     p.add_argument("table")
     p.add_argument("--drop-malformed", action="store_true", help="skip malformed lines")
     p.add_argument("--rejected", help="where to write skipped lines in drop mode")
+    p.add_argument("--large-files", action="store_true", help="read files too large for one task")
     return top
 
 
@@ -95,11 +97,14 @@ def main(argv: list[str] | None = None, spark=None) -> str:
     elif args.command == "process-requests":
         from tessera.plans.requests import process_requests
 
-        result = process_requests(spark, args.config)
+        result = process_requests(spark, args.config, whole_files=not args.large_files)
     else:
         from tessera.plans.clients import load_client_cells
 
-        loaded = load_client_cells(spark, args.input, args.table, on_malformed=mode, rejected_path=args.rejected)
+        loaded = load_client_cells(
+            spark, args.input, args.table, on_malformed=mode, rejected_path=args.rejected,
+            whole_files=not args.large_files,
+        )
         result = f"{args.table} version {loaded.version} ({loaded.cells} cells)"
     print(f"wrote {result}")
     return result

@@ -46,14 +46,16 @@ def load_client_cells(
     *,
     on_malformed: str = "fail",
     rejected_path: str | None = None,
+    whole_files: bool = True,
 ) -> LoadResult:
     """Upsert one client delivery folder into the key-value table at ``table``.
 
     The first load creates the table. In drop mode malformed lines are skipped
     and, when ``rejected_path`` is given, written there as text for repair.
-    Running the same load again leaves the same table.
+    Running the same load again leaves the same table. ``whole_files=False``
+    reads delivery files too large for one task (see ``read_lines``).
     """
-    lines = read_lines(spark, input_path)
+    lines = read_lines(spark, input_path, whole_files=whole_files)
     cells = delivery_cells(lines, on_malformed).persist()
     try:
         if on_malformed == "drop" and rejected_path:

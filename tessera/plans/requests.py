@@ -181,13 +181,14 @@ def processed_lines(lines: DataFrame, config_rules: RuleProcessor | None = None,
     return rules.apply(headed_records(lines, header, delimiter))
 
 
-def process_requests(spark: SparkSession, config_path: str) -> str:
+def process_requests(spark: SparkSession, config_path: str, *, whole_files: bool = True) -> str:
     """Run the job a configuration file describes; returns the output folder.
 
     The configuration is checked first. Then the header is read from the first
     file alone (an empty input fails here) and the rules are resolved against
     its names, so a bad rule fails before the processing job starts. Only then
-    are results written.
+    are results written. ``whole_files=False`` reads request files too large
+    for one task (see ``read_lines``).
     """
     config = read_config(config_path, spark)
     header = find_header_in_folder(spark, config.input_path, config.delimiter)
@@ -196,7 +197,7 @@ def process_requests(spark: SparkSession, config_path: str) -> str:
             config.rules.validate(spark, header.names)
         except ValueError as ex:
             raise ConfigError(str(ex)) from ex
-    lines = read_lines(spark, config.input_path)
+    lines = read_lines(spark, config.input_path, whole_files=whole_files)
     out = processed_lines(lines, config.rules, config.delimiter, config.python, header=header)
     out.write.mode("errorifexists").text(config.output_path)
     return config.output_path

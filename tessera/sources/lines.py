@@ -1,6 +1,6 @@
 """Text folders as tables of lines.
 
-Every job in this library reads delimited text through one of two readers:
+Every job in this library reads delimited text through these readers:
 
 ``read_lines``
     One row per line with its file and 1-based line number:
@@ -10,6 +10,10 @@ Every job in this library reads delimited text through one of two readers:
     per file, and a file must fit in one task's memory. Use it when line
     order matters (a header line, "the latest line wins").
 
+``read_lines(..., whole_files=False)``
+    The same rows for files too large for one task, numbered from splittable
+    reads at the cost of reading the text twice.
+
 ``read_line_values``
     One row per line, ``value STRING`` only, through Spark's splittable line
     reader. Use it when only the lines themselves matter (counting), so that a
@@ -23,7 +27,7 @@ order by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The fixed schema of Spark's binaryFile source (a stream must be given it).
@@ -62,12 +66,59 @@ def lines_of_files(spark: SparkSession, root: str, files: DataFrame) -> DataFram
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path`` with its file and line number."""
+def read_lines(spark: SparkSession, path: str, *, whole_files: bool = True) -> DataFrame:
+    """Every line of every file under ``path`` with its file and line number.
+
+    ``whole_files=False`` numbers lines without holding a file in one task;
+    see ``read_lines_of_large_files``.
+    """
+    if not whole_files:
+        return read_lines_of_large_files(spark, path)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     return lines_of_files(spark, path, files.select("path", "content"))
 
 
+# Above this many file splits, the split offsets are joined by a shuffle instead of broadcast.
+SPLIT_BROADCAST_LIMIT = 1_000_000
+
+
+def read_lines_of_large_files(spark: SparkSession, path: str, broadcast_limit: int = SPLIT_BROADCAST_LIMIT) -> DataFrame:
+    """``read_lines`` for files too large for one task: exact numbers from splittable reads.
+
+    Spark's line reader splits files into ranges read by separate tasks. Each
+    line takes a row id inside its task (consecutive within its range); its
+    number is its position in its range plus the lines of the earlier ranges of
+    the same file. The range table (one row per range) is counted first and
+    broadcast only when it has at most ``broadcast_limit`` rows; otherwise it
+    is joined by a shuffle. The text is read twice: once to count the lines of
+    each range, once to number them. The files must not change between the
+    two reads.
+    """
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_row"),
+            "value",
+        )
+    )
+    ranges = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    offsets = offsets.persist()
+    if offsets.count() <= broadcast_limit:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["_path", "_start"])
+    return numbered.select(
+        _relative(spark, path, F.col("_path")).alias("source_file"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "value",
+    )
+
+
 def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``read_lines`` as a stream: the lines of files as they arrive under ``path``."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")

@@ -15,6 +15,8 @@ from tessera.sources import (
     read_lines,
 )
 
+from tessera.sources.lines import read_lines_of_large_files
+
 from helpers import write_files
 
 
@@ -102,3 +104,27 @@ def test_header_names_must_be_distinct(spark, scratch):
     lines = read_lines(spark, root)
     with pytest.raises(ValueError, match="repeat"):
         headed_records(lines, find_header(lines))
+
+
+def test_large_file_reader_numbers_lines_across_splits(spark, scratch):
+    import random
+
+    rnd = random.Random(4)
+    files = {
+        f"d/f{i}.tsv": [f"{i}\t{rnd.randrange(10**6)}" + ("\r" if rnd.random() < 0.1 else "") if rnd.random() > 0.05 else ""
+                        for _ in range(rnd.randrange(1, 3000))]
+        for i in range(5)
+    }
+    root = write_files(os.path.join(scratch, "in"), files)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_lines(spark, root, whole_files=False)
+        got = sorted(tuple(r) for r in df.collect())
+        small_limit = sorted(tuple(r) for r in read_lines_of_large_files(spark, root, broadcast_limit=1).collect())
+        assert spark.read.option("recursiveFileLookup", "true").text(root).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = sorted((name, i + 1, v) for name, ls in files.items() for i, v in enumerate(ls))
+    assert got == want
+    assert small_limit == want
