@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import split_all, strip_cr
-from tessera.sources.lines import lines_of_files
+from tessera.sources.lines import relative_path
 
 
 class EmptyInputError(ValueError):
@@ -48,18 +48,25 @@ def find_header_in_folder(spark: SparkSession, path: str, delimiter: str = "\t")
     """The header of a text folder: the first line of its first file by path.
 
     Only the file listing (which Spark makes anyway to plan a read) and the
-    first non-empty file are read, whatever the size of the folder.
+    range at the start of the first non-empty file are read, whatever the
+    size of the folder or of its files.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     jvm = spark.sparkContext._jvm
-    # Listed files are URIs; the source's path column is written as a plain path.
-    names = sorted(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in files.inputFiles())
+    # Listed files are URIs; Spark reports file paths as plain paths.
+    names = sorted(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in listing.inputFiles())
+    root = path.rstrip("/")
     for name in names:
-        one = lines_of_files(spark, path, files.where(F.col("path") == name).select("path", "content"))
-        first = one.where(F.col("line_no") == 1).first()
+        first = (
+            spark.read.option("lineSep", "\n")
+            .text(name)
+            .where(F.col("_metadata.file_block_start") == 0)
+            .select(strip_cr("value").alias("value"))
+            .first()
+        )
         if first is not None:
-            value = first["value"][:-1] if first["value"].endswith("\r") else first["value"]
-            return Header(first["source_file"], 1, tuple(value.split(delimiter)))
+            source = relative_path(spark, root, name)
+            return Header(source, 1, tuple(first["value"].split(delimiter)))
     raise EmptyInputError("the input has no lines, so it has no header")
 
 

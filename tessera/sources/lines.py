@@ -54,6 +54,16 @@ def _relative(spark: SparkSession, path: str, file_path_col):
     return rel
 
 
+def relative_path(spark: SparkSession, root: str, file_path: str) -> str:
+    """``file_path`` (as Spark reports it) relative to the folder ``root``."""
+    qualified = _qualified_root(spark, root)
+    for v in sorted({qualified, qualified.replace("file:///", "file:/", 1), qualified.replace("file:/", "file:///", 1)},
+                    key=len, reverse=True):
+        if file_path.startswith(v):
+            return file_path[len(v):]
+    return file_path
+
+
 def lines_of_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """Split a DataFrame of whole files (``path, content`` as given by the ``binaryFile``
     source) into numbered lines; works on batch and streaming DataFrames alike."""
