@@ -63,3 +63,25 @@ def test_request_stream_keeps_header_across_restart(spark, scratch):
     start_request_stream(spark, inp, out, ckpt, trigger=NOW).awaitTermination()
     got = sorted(r.value for r in read_request_results(spark, out).collect())
     assert got == sorted(["1\thigh", "id\tlow", "2\tlow", "3\thigh"])
+
+
+def test_table_stream_counts_every_row_once(spark, scratch):
+    from tessera.streaming.ranking import rank_table_stream
+
+    # Made-up rating rows arriving as three Parquet files, one of them late and repeated.
+    rows = [("1", 1), ("2", 2), ("1", 3), (None, 4), ("3", 5), ("1", 6), ("2", 6)]
+    schema = "user_id STRING, seq INT"
+    folder = os.path.join(scratch, "rows")
+    for i, part in enumerate([rows[:3], rows[3:5], rows[5:] + rows[5:]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").option(
+        "recursiveFileLookup", "true").parquet(folder)
+    users = spark.createDataFrame([("1", "eng"), ("2", None), ("2", None), ("3", "art")], "user_id STRING, occupation STRING")
+    table = os.path.join(scratch, "rank")
+    rank_table_stream(stream, users, table, os.path.join(scratch, "ckpt"), trigger=NOW).awaitTermination()
+    got = {r.occupation: r.n_ratings for r in read_ranking(spark, table).collect()}
+    assert got == {"eng": 4, None: 6, "art": 1}
+    assert len([d for d in os.listdir(table) if d.startswith("v=")]) == 3
