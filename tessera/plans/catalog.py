@@ -155,8 +155,12 @@ def compare_file_and_table_rankings(spark: SparkSession, folder: str) -> DataFra
     One row per occupation in either ranking, matched by exact text; the NULL
     occupation of the table form matches only itself.
     """
-    files = _files_ranking(spark, folder).select(F.col("occupation").alias("f_occ"), F.col("n_ratings").alias("n_from_files"))
-    tables = _tables_ranking(spark, folder).select(F.col("occupation").alias("t_occ"), F.col("n_ratings").alias("n_from_tables"))
+    files = _files_ranking(spark, folder).select(
+        F.col("occupation").alias("f_occ"), F.col("n_ratings").alias("n_from_files")
+    )
+    tables = _tables_ranking(spark, folder).select(
+        F.col("occupation").alias("t_occ"), F.col("n_ratings").alias("n_from_tables")
+    )
     both = files.join(tables, F.col("f_occ").eqNullSafe(F.col("t_occ")), "full_outer")
     same = F.coalesce(F.col("n_from_files") == F.col("n_from_tables"), F.lit(False))
     occupation = F.when(F.col("n_from_files").isNotNull(), F.col("f_occ")).otherwise(F.col("t_occ"))
@@ -228,5 +232,6 @@ def process_requests_from_config(spark: SparkSession, folder: str) -> DataFrame:
 
 def process_requests_custom_processor(spark: SparkSession, folder: str) -> DataFrame:
     """``value``: id, score and decision of every request record, from the packaged scorecard model."""
-    spec = request_plans.PythonProcessorSpec(request_plans.SCORECARD_CLASS, request_plans.packaged_model("request_scorecard.json"))
+    model = request_plans.packaged_model("request_scorecard.json")
+    spec = request_plans.PythonProcessorSpec(request_plans.SCORECARD_CLASS, model)
     return request_plans.processed_lines(table(spark, folder, REQUEST_LINES), python=spec)

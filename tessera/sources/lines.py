@@ -69,7 +69,8 @@ def lines_of_files(spark: SparkSession, root: str, files: DataFrame) -> DataFram
     source) into numbered lines; works on batch and streaming DataFrames alike."""
     text = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
     # A final "\n" ends the last line rather than starting an empty one.
-    lines = F.when(F.element_at(text, -1) == "", F.slice(text, 1, F.greatest(F.size(text) - 1, F.lit(0)))).otherwise(text)
+    without_last = F.slice(text, 1, F.greatest(F.size(text) - 1, F.lit(0)))
+    lines = F.when(F.element_at(text, -1) == "", without_last).otherwise(text)
     per_file = files.select(_relative(spark, root, F.col("path")).alias("source_file"), lines.alias("lines"))
     return per_file.select("source_file", F.posexplode("lines").alias("pos", "value")).select(
         "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
@@ -92,7 +93,9 @@ def read_lines(spark: SparkSession, path: str, *, whole_files: bool = True) -> D
 SPLIT_BROADCAST_LIMIT = 1_000_000
 
 
-def read_lines_of_large_files(spark: SparkSession, path: str, broadcast_limit: int = SPLIT_BROADCAST_LIMIT) -> DataFrame:
+def read_lines_of_large_files(
+    spark: SparkSession, path: str, broadcast_limit: int = SPLIT_BROADCAST_LIMIT
+) -> DataFrame:
     """``read_lines`` for files too large for one task: exact numbers from splittable reads.
 
     Spark's line reader splits files into ranges read by separate tasks. Each
@@ -117,7 +120,8 @@ def read_lines_of_large_files(spark: SparkSession, path: str, broadcast_limit: i
     )
     ranges = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.select("_path", "_start", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    offsets = ranges.select("_path", "_start", "_first", before)
     offsets = offsets.persist()
     if offsets.count() <= broadcast_limit:
         offsets = F.broadcast(offsets)
