@@ -85,3 +85,24 @@ def test_table_stream_counts_every_row_once(spark, scratch):
     got = {r.occupation: r.n_ratings for r in read_ranking(spark, table).collect()}
     assert got == {"eng": 4, None: 6, "art": 1}
     assert len([d for d in os.listdir(table) if d.startswith("v=")]) == 3
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    """A stop after a batch wrote its version but before it was committed replays that batch."""
+    ratings = os.path.join(scratch, "ratings")
+    users = write_files(os.path.join(scratch, "users"), {"u.txt": ["1|1|M|eng|x", "2|1|F|art|x"]})
+    arrive(ratings, {"r/f0.tsv": ["1\t1", "2\t1"], "r/f1.tsv": ["1\t2"]})
+    table, ckpt = os.path.join(scratch, "rank"), os.path.join(scratch, "ckpt")
+    rank_files_stream(spark, ratings, users, table, ckpt, max_files_per_trigger=1, trigger=NOW).awaitTermination()
+    before = sorted(os.listdir(table))
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    # As a stop between the write and the commit leaves it: no commit record, nor its checksum.
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    rank_files_stream(spark, ratings, users, table, ckpt, max_files_per_trigger=1, trigger=NOW).awaitTermination()
+    assert sorted(os.listdir(table)) == before
+    assert [tuple(r) for r in read_ranking(spark, table).collect()] == [("eng", 2), ("art", 1)]
+    assert last in os.listdir(commits)
