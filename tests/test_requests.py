@@ -141,3 +141,13 @@ def test_custom_processor_query_matches_hand_scoring_on_the_request_table(spark)
     want = sorted(score_by_hand(v, header, model) for v in data if v != "")
     got = sorted(r.value for r in process_requests_custom_processor(spark, folder).collect())
     assert got == want
+
+
+def test_large_file_reading_gives_the_same_results(spark, scratch):
+    inp = write_files(os.path.join(scratch, "in"), {"a.tsv": A, "b.tsv": B})
+    outs = []
+    for whole in (True, False):
+        out = os.path.join(scratch, f"out-{whole}")
+        process_requests(spark, config(scratch, BAND_CONFIG.format(inp=inp, out=out), f"{whole}.xml"), whole_files=whole)
+        outs.append(all_lines(out))
+    assert outs[0] == outs[1] and len(outs[0]) == 11
