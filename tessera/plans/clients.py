@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import parsing
 from tessera.operators.keyvalue import KeyValueTable, latest_records, to_cells
-from tessera.sources.lines import read_lines
+from tessera.sources.lines import WHOLE_FILE_LIMIT, read_lines
 
 
 @dataclass(frozen=True)
@@ -46,16 +46,16 @@ def load_client_cells(
     *,
     on_malformed: str = "fail",
     rejected_path: str | None = None,
-    whole_files: bool = True,
+    whole_file_limit: int = WHOLE_FILE_LIMIT,
 ) -> LoadResult:
     """Upsert one client delivery folder into the key-value table at ``table``.
 
     The first load creates the table. In drop mode malformed lines are skipped
     and, when ``rejected_path`` is given, written there as text for repair.
-    Running the same load again leaves the same table. ``whole_files=False``
-    reads delivery files too large for one task (see ``read_lines``).
+    Running the same load again leaves the same table. Files larger than
+    ``whole_file_limit`` bytes are read in splits (see ``read_lines``).
     """
-    lines = read_lines(spark, input_path, whole_files=whole_files)
+    lines = read_lines(spark, input_path, whole_file_limit=whole_file_limit)
     cells = delivery_cells(lines, on_malformed).persist()
     try:
         if on_malformed == "drop" and rejected_path:

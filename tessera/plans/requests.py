@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import strip_cr
 from tessera.operators.processing import RuleProcessor, apply_python_processor, load_processor_class
 from tessera.sources.headed import Header, find_header, find_header_in_folder, headed_records, without_header
-from tessera.sources.lines import read_lines
+from tessera.sources.lines import WHOLE_FILE_LIMIT, read_lines
 
 # The lending decision rule: the request id, then 'high' when the amount, with
 # leading and trailing spaces removed, is a whole number of ASCII digits that
@@ -181,14 +181,14 @@ def processed_lines(lines: DataFrame, config_rules: RuleProcessor | None = None,
     return rules.apply(headed_records(lines, header, delimiter))
 
 
-def process_requests(spark: SparkSession, config_path: str, *, whole_files: bool = True) -> str:
+def process_requests(spark: SparkSession, config_path: str, *, whole_file_limit: int = WHOLE_FILE_LIMIT) -> str:
     """Run the job a configuration file describes; returns the output folder.
 
     The configuration is checked first. Then the header is read from the first
     file alone (an empty input fails here) and the rules are resolved against
     its names, so a bad rule fails before the processing job starts. Only then
-    are results written. ``whole_files=False`` reads request files too large
-    for one task (see ``read_lines``).
+    are results written. Files larger than ``whole_file_limit`` bytes are read
+    in splits (see ``read_lines``).
     """
     config = read_config(config_path, spark)
     header = find_header_in_folder(spark, config.input_path, config.delimiter)
@@ -197,7 +197,7 @@ def process_requests(spark: SparkSession, config_path: str, *, whole_files: bool
             config.rules.validate(spark, header.names)
         except ValueError as ex:
             raise ConfigError(str(ex)) from ex
-    lines = read_lines(spark, config.input_path, whole_files=whole_files)
+    lines = read_lines(spark, config.input_path, whole_file_limit=whole_file_limit)
     out = processed_lines(lines, config.rules, config.delimiter, config.python, header=header)
     out.write.mode("errorifexists").text(config.output_path)
     return config.output_path

@@ -10,9 +10,8 @@ Every job in this library reads delimited text through these readers:
     per file, and a file must fit in one task's memory. Use it when line
     order matters (a header line, "the latest line wins").
 
-``read_lines(..., whole_files=False)``
-    The same rows for files too large for one task, numbered from splittable
-    reads at the cost of reading the text twice.
+    Files larger than a limit (128 MB by default) are instead numbered from
+    splittable reads, at the cost of reading those files twice.
 
 ``read_line_values``
     One row per line, ``value STRING`` only, through Spark's splittable line
@@ -77,16 +76,25 @@ def lines_of_files(spark: SparkSession, root: str, files: DataFrame) -> DataFram
     )
 
 
-def read_lines(spark: SparkSession, path: str, *, whole_files: bool = True) -> DataFrame:
+# Files up to this many bytes are read whole by one task; larger ones in splits.
+WHOLE_FILE_LIMIT = 128 * 1024 * 1024
+
+
+def read_lines(spark: SparkSession, path: str, *, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """Every line of every file under ``path`` with its file and line number.
 
-    ``whole_files=False`` numbers lines without holding a file in one task;
-    see ``read_lines_of_large_files``.
+    Files of at most ``whole_file_limit`` bytes are read whole, one task per
+    file, in a single pass (the source skips the content of larger files).
+    Larger files, which one task could not hold, are numbered from splittable
+    reads by ``read_lines_of_large_files``. Their paths are gathered first: at
+    most the total size divided by the limit, so the list is bounded.
     """
-    if not whole_files:
-        return read_lines_of_large_files(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return lines_of_files(spark, path, files.select("path", "content"))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    whole = lines_of_files(spark, path, listing.where(F.col("length") <= whole_file_limit).select("path", "content"))
+    large = [r["path"] for r in listing.where(F.col("length") > whole_file_limit).select("path").collect()]
+    if not large:
+        return whole
+    return whole.unionByName(read_lines_of_large_files(spark, path, files=large))
 
 
 # Above this many file splits, the split offsets are joined by a shuffle instead of broadcast.
@@ -94,23 +102,38 @@ SPLIT_BROADCAST_LIMIT = 1_000_000
 
 
 def read_lines_of_large_files(
-    spark: SparkSession, path: str, broadcast_limit: int = SPLIT_BROADCAST_LIMIT
+    spark: SparkSession,
+    path: str,
+    files: list[str] | None = None,
+    broadcast_limit: int = SPLIT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """``read_lines`` for files too large for one task: exact numbers from splittable reads.
 
-    Spark's line reader splits files into ranges read by separate tasks. Each
-    line takes a row id inside its task (consecutive within its range); its
-    number is its position in its range plus the lines of the earlier ranges of
-    the same file. The range table (one row per range) is counted first and
-    broadcast only when it has at most ``broadcast_limit`` rows; otherwise it
-    is joined by a shuffle. The text is read twice: once to count the lines of
-    each range, once to number them. The files must not change between the
-    two reads.
+    ``files`` are the files to read (as Spark's ``binaryFile`` source names
+    them), by default every file under ``path``; ``source_file`` is relative
+    to ``path``. Spark's line reader splits files into ranges read by separate
+    tasks. Each line takes a row id inside its task (consecutive within its
+    range); its number is its position in its range plus the lines of the
+    earlier ranges of the same file. The range table (one row per range) is
+    counted first and broadcast only when it has at most ``broadcast_limit``
+    rows; otherwise it is joined by a shuffle. The text is read twice: once to
+    count the lines of each range, once to number them. The files must not
+    change between the two reads.
     """
+    if files is None:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        files = [r["path"] for r in listing.select("path").collect()]
+    if not files:
+        return spark.createDataFrame([], "source_file STRING, line_no BIGINT, value STRING")
+    jvm = spark.sparkContext._jvm
+    # The line reader reports paths URL-encoded; map them to names relative to ``path``.
+    names = spark.createDataFrame(
+        [(jvm.org.apache.hadoop.fs.Path(f).toUri().toString(), relative_path(spark, path, f)) for f in files],
+        "_path STRING, source_file STRING",
+    )
     raw = (
         spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(path)
+        .text(files)
         .select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_start"),
@@ -121,13 +144,12 @@ def read_lines_of_large_files(
     ranges = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    offsets = ranges.select("_path", "_start", "_first", before)
-    offsets = offsets.persist()
+    offsets = ranges.select("_path", "_start", "_first", before).join(names, "_path").persist()
     if offsets.count() <= broadcast_limit:
         offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_path", "_start"])
     return numbered.select(
-        _relative(spark, path, F.col("_path")).alias("source_file"),
+        "source_file",
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "value",
     )

@@ -146,8 +146,9 @@ def test_custom_processor_query_matches_hand_scoring_on_the_request_table(spark)
 def test_large_file_reading_gives_the_same_results(spark, scratch):
     inp = write_files(os.path.join(scratch, "in"), {"a.tsv": A, "b.tsv": B})
     outs = []
-    for whole in (True, False):
-        out = os.path.join(scratch, f"out-{whole}")
-        process_requests(spark, config(scratch, BAND_CONFIG.format(inp=inp, out=out), f"{whole}.xml"), whole_files=whole)
+    for limit in (1 << 30, 0):
+        out = os.path.join(scratch, f"out-{limit}")
+        cfg = config(scratch, BAND_CONFIG.format(inp=inp, out=out), f"{limit}.xml")
+        process_requests(spark, cfg, whole_file_limit=limit)
         outs.append(all_lines(out))
     assert outs[0] == outs[1] and len(outs[0]) == 11

@@ -119,8 +119,9 @@ def test_large_file_reader_numbers_lines_across_splits(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        df = read_lines(spark, root, whole_files=False)
+        df = read_lines(spark, root, whole_file_limit=0)
         got = sorted(tuple(r) for r in df.collect())
+        mixed = sorted(tuple(r) for r in read_lines(spark, root, whole_file_limit=20_000).collect())
         small_limit = sorted(tuple(r) for r in read_lines_of_large_files(spark, root, broadcast_limit=1).collect())
         assert spark.read.option("recursiveFileLookup", "true").text(root).rdd.getNumPartitions() > 5
     finally:
@@ -128,3 +129,10 @@ def test_large_file_reader_numbers_lines_across_splits(spark, scratch):
     want = sorted((name, i + 1, v) for name, ls in files.items() for i, v in enumerate(ls))
     assert got == want
     assert small_limit == want
+    assert mixed == want
+
+
+def test_large_files_with_spaces_in_their_paths(spark, scratch):
+    root = write_files(os.path.join(scratch, "in folder"), {"p 0/f 1.tsv": ["a", "", "b\r"], "p 0/g.tsv": ["c"]})
+    got = sorted(tuple(r) for r in read_lines(spark, root, whole_file_limit=3).collect())
+    assert got == [("p 0/f 1.tsv", 1, "a"), ("p 0/f 1.tsv", 2, ""), ("p 0/f 1.tsv", 3, "b\r"), ("p 0/g.tsv", 1, "c")]
