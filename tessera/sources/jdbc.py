@@ -34,6 +34,37 @@ def table_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column:
     return row["lo"], row["hi"]
 
 
+def jdbc_options(
+    conn: JdbcConnection,
+    table: str,
+    *,
+    partition_column: str | None = None,
+    num_partitions: int | None = None,
+    lower_bound: object | None = None,
+    upper_bound: object | None = None,
+    fetchsize: int = 10_000,
+) -> dict[str, str]:
+    """The reader options for ``table``: ranges of ``partition_column`` when there is
+    more than one partition and the bounds are known and differ, else one query."""
+    options = {**conn.options(), "dbtable": table, "fetchsize": str(fetchsize)}
+    ranged = (
+        partition_column
+        and num_partitions
+        and num_partitions > 1
+        and lower_bound is not None
+        and upper_bound is not None
+        and lower_bound != upper_bound
+    )
+    if ranged:
+        options.update(
+            partitionColumn=partition_column,
+            lowerBound=str(lower_bound),
+            upperBound=str(upper_bound),
+            numPartitions=str(num_partitions),
+        )
+    return options
+
+
 def read_jdbc_table(
     spark: SparkSession,
     conn: JdbcConnection,
@@ -48,20 +79,15 @@ def read_jdbc_table(
     """The whole ``table`` with its own schema.
 
     With ``partition_column`` and ``num_partitions`` the read is split into
-    that many parallel range queries; otherwise it is one query.
+    that many parallel range queries; bounds not given are asked of the
+    database. Otherwise it is one query.
     """
-    reader = spark.read.format("jdbc").options(**conn.options()).option("dbtable", table)
-    reader = reader.option("fetchsize", str(fetchsize))
-    if partition_column and num_partitions and num_partitions > 1:
-        if lower_bound is None or upper_bound is None:
-            lo, hi = table_bounds(spark, conn, table, partition_column)
-            lower_bound = lo if lower_bound is None else lower_bound
-            upper_bound = hi if upper_bound is None else upper_bound
-        if lower_bound is not None and upper_bound is not None and lower_bound != upper_bound:
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(lower_bound))
-                .option("upperBound", str(upper_bound))
-                .option("numPartitions", str(num_partitions))
-            )
-    return reader.load()
+    if partition_column and num_partitions and num_partitions > 1 and (lower_bound is None or upper_bound is None):
+        lo, hi = table_bounds(spark, conn, table, partition_column)
+        lower_bound = lo if lower_bound is None else lower_bound
+        upper_bound = hi if upper_bound is None else upper_bound
+    options = jdbc_options(
+        conn, table, partition_column=partition_column, num_partitions=num_partitions,
+        lower_bound=lower_bound, upper_bound=upper_bound, fetchsize=fetchsize,
+    )
+    return spark.read.format("jdbc").options(**options).load()
