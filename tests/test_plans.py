@@ -101,3 +101,15 @@ def test_hot_key_join_is_split_by_adaptive_execution(spark, scratch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["count_ratings_by_user", "rank_occupations_from_files", "load_client_cells",
+                                  "client_cells_changed_by_load", "late_ratings_by_delay"])
+def test_keyed_counts_aggregate_before_the_shuffle(spark, name):
+    """Every grouping on a key that may be hot is reduced in each task before rows are exchanged."""
+    plan = plan_of(getattr(catalog, name)(spark, data_dir("sf0.001")))
+    partial = [m.start() for m in re.finditer(r"partial_", plan)]
+    assert partial, plan
+    # In the plan text the map side comes after (below) the exchange it feeds.
+    for at in partial:
+        assert plan.rfind("Exchange", 0, at) != -1

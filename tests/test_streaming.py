@@ -106,3 +106,28 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(os.listdir(table)) == before
     assert [tuple(r) for r in read_ranking(spark, table).collect()] == [("eng", 2), ("art", 1)]
     assert last in os.listdir(commits)
+
+
+def test_replayed_client_batch_changes_nothing(spark, scratch):
+    header = "CodigoCliente\tResidencia\tCodigoOperacion"
+    inp = os.path.join(scratch, "in")
+    # Made-up client deliveries.
+    arrive(inp, {"clients/load001/a.tsv": [header, "1\tA\tOP1", "bad"], "clients/load002/a.tsv": [header, "1\tB\tOP2"]})
+    table, ckpt, rej = os.path.join(scratch, "cells"), os.path.join(scratch, "ckpt"), os.path.join(scratch, "rej")
+
+    def run():
+        start_client_cells_stream(spark, inp, table, ckpt, rejected_path=rej,
+                                  max_files_per_trigger=1, trigger=NOW).awaitTermination()
+
+    run()
+    before = (sorted(os.listdir(table)), sorted(os.listdir(rej)))
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    # As a stop between the write and the commit leaves it: no commit record, nor its checksum.
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    run()
+    assert (sorted(os.listdir(table)), sorted(os.listdir(rej))) == before
+    got = {r.row_key_hex: (r.client_id, r.residence, r.operation_code) for r in read_client_cells(spark, table).collect()}
+    assert got == {"00000001": (1, "B", "OP2")}
