@@ -42,24 +42,30 @@ def build_session(master: str | None = None, app_name: str = "tessera", shuffle_
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder of this session, setting one only where none is named.
+def choose_checkpoint_dir(current: str | None, named: str | None, master: str) -> str | None:
+    """Which checkpoint folder to use: ``None`` means keep the context's ``current`` one.
 
-    The folder comes from the SparkContext, else from ``spark.checkpoint.dir``.
-    Only a local-mode session without either gets a fresh temporary folder; a
-    cluster session without one is an error, since a machine-local folder
+    A folder the context already has wins, then the one ``spark.checkpoint.dir``
+    names. Only a local-mode session may get a fresh temporary folder; a
+    cluster session without either is an error, since a machine-local folder
     would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
     if current:
-        return current
+        return None
+    if named:
+        return named
+    if not master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running this job")
+    return tempfile.mkdtemp(prefix="tessera-checkpoints-")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of this session, setting one only where none is named."""
+    sc = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if not named:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder before running this job")
-        named = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-    sc.setCheckpointDir(named)
+    chosen = choose_checkpoint_dir(sc.getCheckpointDir(), named, sc.master)
+    if chosen is not None:
+        sc.setCheckpointDir(chosen)
     return sc.getCheckpointDir()
 
 
