@@ -52,13 +52,18 @@ def _position_columns(lines: DataFrame, extra: tuple[str, ...] = ()) -> list[str
 # --- ratings ---------------------------------------------------------------
 
 
+def clean_line(value: Column | str = "value") -> Column:
+    """The line without its trailing carriage return; a missing (NULL) line counts as blank."""
+    return F.coalesce(strip_cr(value), F.lit(""))
+
+
 def rating_key(value: Column | str = "value") -> Column:
     """The user key of a ratings line: the text before the first tab, as written.
 
     A line without a tab is its own key and a blank line gives ``''``; no
     ratings line is ever rejected.
     """
-    return before_first(strip_cr(value), RATINGS_DELIMITER)
+    return before_first(clean_line(value), RATINGS_DELIMITER)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -70,8 +75,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def _user_fields(lines: DataFrame) -> DataFrame:
-    clean = strip_cr("value")
-    return lines.withColumn("value", clean).withColumn("_fields", split_strict("value", USERS_DELIMITER))
+    return lines.withColumn("value", clean_line("value")).withColumn("_fields", split_strict("value", USERS_DELIMITER))
 
 
 def _user_ok(fields: Column) -> Column:
@@ -113,7 +117,7 @@ def user_keys(lines: DataFrame) -> DataFrame:
 
 def _client_fields(lines: DataFrame, header_prefix: str) -> DataFrame:
     return (
-        lines.withColumn("value", strip_cr("value"))
+        lines.withColumn("value", clean_line("value"))
         .where(~F.col("value").startswith(header_prefix))
         .withColumn("_fields", split_strict("value", CLIENTS_DELIMITER))
         .withColumn("_client_id", parse_int32(field(F.col("_fields"), 0)))

@@ -123,3 +123,12 @@ def test_report_line_formats(spark):
     got = df.select(tuple_line("k", "n"), row_line("k", "n")).collect()
     assert [tuple(r) for r in got] == [
         ("(engineer,4)", "[engineer,4]"), ("(null,1)", "[null,1]"), ("(a,(b),2)", "[a,(b),2]")]
+
+
+def test_a_missing_line_counts_as_blank(spark):
+    df = spark.createDataFrame([("f", 1, None), ("f", 2, "1|2|M|eng|z")], "source_file STRING, line_no BIGINT, value STRING")
+    assert [r.line_no for r in parsing.parse_user_lines(df).collect()] == [2]
+    assert [(r.line_no, r.value) for r in parsing.malformed_user_lines(df).collect()] == [(1, "")]
+    assert [r.user_id for r in parsing.parse_rating_lines(df).orderBy("line_no").collect()] == ["", "1|2|M|eng|z"]
+    clients = df.withColumn("load_no", F.lit(1))
+    assert [(r.line_no, r.value) for r in parsing.malformed_client_lines(clients).collect()] == [(1, ""), (2, "1|2|M|eng|z")]
