@@ -110,7 +110,14 @@ def _federated_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_occupations_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``occupation, n_ratings`` from the ratings and users text, in ranking order."""
+    """``occupation, n_ratings`` from the ratings and users text, in ranking order.
+
+    Every ratings line pairs with every well-formed users line whose user id
+    is byte-for-byte equal to its key (malformed users lines are ignored, as
+    in drop mode); ``n_ratings`` counts the pairs. Repeated lines and users
+    listed twice all count; ``''`` is a group. Order: count descending, then
+    occupation ascending by code point.
+    """
     return ranked(_files_ranking(spark, folder))
 
 
@@ -120,7 +127,12 @@ def top_occupations_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_occupations_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """``occupation, n_ratings`` from the ratings and users tables, in ranking order."""
+    """``occupation, n_ratings`` from the ratings and users tables, in ranking order.
+
+    An inner join on ``user_id`` as stored text (NULL never joins); every
+    pair counts, whatever the rating, NULL included. NULL occupations form one
+    group, ordered last among equal counts.
+    """
     return ranked(_tables_ranking(spark, folder))
 
 
@@ -130,7 +142,11 @@ def rank_occupations_from_tables_partitioned(spark: SparkSession, folder: str) -
 
 
 def rank_occupations_federated(spark: SparkSession, folder: str) -> DataFrame:
-    """``occupation, n_ratings`` from the ratings table and the users text, in ranking order."""
+    """``occupation, n_ratings`` from the ratings table and the users text, in ranking order.
+
+    Rating rows pair with well-formed users lines of byte-equal user id; a
+    NULL key never joins. Occupations come from the text, so none is NULL.
+    """
     return ranked(_federated_ranking(spark, folder))
 
 
@@ -207,12 +223,23 @@ def encode_client_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_client_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The key-value table after every delivery is applied in order: one row per client key."""
+    """The key-value table after every delivery is applied in order: one row per client key.
+
+    ``row_key_hex, family, qualifier, client_id, residence, operation_code``:
+    the record of the latest valid line for the key, by delivery number, then
+    file path, then line number. Malformed lines are ignored (drop mode).
+    """
     return keyvalue.latest_records(parse_client_records(spark, folder))
 
 
 def client_cells_changed_by_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivery, the cells whose visible record it inserted or changed."""
+    """Per delivery, the cells whose visible record it inserted or changed.
+
+    ``load_no, row_key_hex, client_id, residence, operation_code, is_new``:
+    one row per key whose record after the delivery differs byte for byte
+    from the record before it (``is_new`` when there was none). A key
+    rewritten with the same record gives no row.
+    """
     return keyvalue.changes_by_load(parse_client_records(spark, folder))
 
 
