@@ -156,12 +156,20 @@ def top_occupations_federated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def occupation_ranking_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``position, value``: the lines ``(occupation,n)`` of the text ranking report."""
+    """``position, value``: the lines ``(occupation,n)`` of the text ranking report.
+
+    One line per ranked group, numbered from 1 in ranking order, written with
+    no escaping; an empty occupation gives ``(,n)``.
+    """
     return ranking_plans.tuple_report_lines(_files_ranking(spark, folder))
 
 
 def occupation_ranking_rows_report(spark: SparkSession, folder: str) -> DataFrame:
-    """``position, value``: the lines ``[occupation,n]`` of the table ranking report."""
+    """``position, value``: the lines ``[occupation,n]`` of the table ranking report.
+
+    One line per ranked group, numbered from 1 in ranking order, with no
+    escaping; the NULL occupation is written ``null``.
+    """
     return ranking_plans.row_report_lines(_tables_ranking(spark, folder))
 
 
@@ -247,13 +255,26 @@ def client_cells_changed_by_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_headed_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The request lines as records named by the single header line."""
+    """The request lines as records named by the single header line.
+
+    The header is the first line of the first file by path; only that line is
+    removed, so later copies of it and first lines of other files are data.
+    Blank lines give no row. Each other line gives ``source_file, line_no`` and
+    one text column per header name: the field at that position after
+    splitting on every tab, as written, or NULL when the line is shorter.
+    """
     lines = table(spark, folder, REQUEST_LINES)
     return headed.headed_records(lines, headed.find_header(lines))
 
 
 def process_requests_from_config(spark: SparkSession, folder: str) -> DataFrame:
-    """``value``: the lending band line (id, tab, band) of every request record."""
+    """``value``: the lending band line (id, tab, band) of every request record.
+
+    The band is ``high`` when the amount, without surrounding spaces, is a
+    whole number of ASCII digits that fits BIGINT and is at least 500, and
+    ``low`` otherwise. Header handling and blank lines are as in
+    ``split_headed_requests``; repeated requests each give a line.
+    """
     return request_plans.processed_lines(table(spark, folder, REQUEST_LINES), request_plans.BAND_RULES)
 
 
