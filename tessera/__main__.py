@@ -38,7 +38,7 @@ def _add_jdbc(p: argparse.ArgumentParser) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
-    top = argparse.ArgumentParser(prog="tessera", description=__doc__.split("\n")[0])
+    top = argparse.ArgumentParser(prog="tessera", description="Run one tessera job: rank, process requests or load clients.")
     sub = top.add_subparsers(dest="command", required=True)
 
     p = sub.add_parser("rank-files", help="rank occupations from ratings and users text")
