@@ -159,3 +159,28 @@ def test_empty_ratings_give_one_empty_report_file(spark, scratch):
     assert report.top == []
     empty = spark.createDataFrame([], "occupation STRING, n_ratings BIGINT")
     assert with_position(empty, rank_order()).collect() == []
+
+
+def test_database_jobs_read_the_named_tables(spark, scratch, monkeypatch):
+    """The database entry points read the ratings and users tables they are given, then rank."""
+    from tessera.plans import ranking as ranking_plans
+    from tessera.sources.jdbc import JdbcConnection
+
+    data, userinfo = _tables(spark)
+    calls = []
+
+    def fake_read(spark_, conn, table, **kw):
+        calls.append((table, kw.get("partition_column"), kw.get("num_partitions")))
+        return {"data": data, "userinfo": userinfo}[table]
+
+    monkeypatch.setattr(ranking_plans, "read_jdbc_table", fake_read)
+    # A made-up connection; the read is replaced, so nothing connects.
+    conn = JdbcConnection("jdbc:postgresql://db.example/ratings")
+    report = ranking_plans.rank_from_database(spark, conn, os.path.join(scratch, "a"), partition_column="loaded_at",
+                                              num_partitions=4, clock=lambda: 3)
+    assert read_part_lines(report.path) == [["[engineer,2]", "[writer,1]", "[null,1]"]]
+    _, users = stage(scratch)
+    fed = ranking_plans.rank_federated_from_database(spark, conn, users, os.path.join(scratch, "b"),
+                                                     clock=lambda: 3, show=None)
+    assert read_part_lines(fed.path) == [["(engineer,2)", "(writer,1)"]]
+    assert calls == [("data", "loaded_at", 4), ("userinfo", None, None), ("data", None, None)]
