@@ -8,6 +8,14 @@ batch id. Because a version is written once and a replayed batch finds its
 version already committed, a restart neither loses nor double-counts a file.
 Every rating counts in full whatever its timestamp: there is no time window
 and no watermark.
+
+Why not a state-store aggregation: a streaming join of rating rows to the
+users table runs without adaptive execution and joins every rating row, so a
+user holding a third of the ratings would skew it whenever the users side is
+too large to broadcast. Inside ``foreachBatch`` each micro-batch is an
+ordinary batch plan: ratings are counted per user before the join, and
+adaptive execution sizes the join. The state kept between batches is the
+ranking itself, one row per occupation.
 """
 
 from __future__ import annotations
