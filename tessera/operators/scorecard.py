@@ -64,7 +64,7 @@ class ScorecardProcessor:
         raw = self._field(parts, spec["field"])
         if spec["type"] == "number":
             text = raw.str.strip(" ")
-            numeric = text.where(text.str.fullmatch(NUMBER).fillna(False).astype(bool))
+            numeric = text.where(text.str.fullmatch(NUMBER, na=False))
             values = pd.to_numeric(numeric, errors="coerce").to_numpy(dtype="float64")
             points = np.full(len(values), float(spec.get("missing_points", 0)))
             unset = ~np.isnan(values)
@@ -75,7 +75,8 @@ class ScorecardProcessor:
             return points
         keys = raw.fillna("").str.strip(' "').str.lower()
         table = {str(k).lower(): v for k, v in spec["points"].items()}
-        return keys.map(table).fillna(spec.get("default_points", 0)).to_numpy(dtype="float64")
+        points = pd.to_numeric(keys.map(table), errors="coerce")
+        return points.fillna(spec.get("default_points", 0)).to_numpy(dtype="float64")
 
     def process(self, lines: pd.Series) -> pd.Series:
         parts = lines.str.split(self.delimiter, regex=False)
