@@ -1,6 +1,6 @@
 """Command line: run one job per invocation, as ``spark-submit`` or ``python -m tessera`` would.
 
-    python -m tessera rank-files USERS RATINGS OUT [--drop-malformed]
+    python -m tessera rank-files USERS RATINGS OUT [--drop-malformed] [--partitioned]
     python -m tessera rank-tables OUT --url URL [--user U --password P --driver D]
                                       [--ratings-table data --users-table userinfo]
                                       [--partition-column C --partitions N] [--partitioned]
@@ -46,6 +46,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("ratings")
     p.add_argument("out")
     p.add_argument("--drop-malformed", action="store_true", help="skip malformed users lines")
+    p.add_argument("--partitioned", action="store_true", help="write ordered part files")
 
     p = sub.add_parser("rank-tables", help="rank occupations from the ratings and users tables")
     p.add_argument("out")
@@ -77,7 +78,9 @@ def main(argv: list[str] | None = None, spark=None) -> str:
     if args.command == "rank-files":
         from tessera.plans.ranking import rank_from_files
 
-        result = rank_from_files(spark, args.users, args.ratings, args.out, on_malformed=mode).path
+        result = rank_from_files(
+            spark, args.users, args.ratings, args.out, on_malformed=mode, partitioned=args.partitioned
+        ).path
     elif args.command == "rank-tables":
         from tessera.plans.ranking import rank_from_database
 

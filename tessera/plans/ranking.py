@@ -111,6 +111,14 @@ def _preview(ranking: DataFrame, show: Callable[[str], None] | None) -> list[tup
     return top
 
 
+def _write_report(lines: DataFrame, path: str, partitioned: bool) -> None:
+    """One ordered file (one writing task), or ordered part files for large rankings."""
+    if partitioned:
+        write_ordered_parts(lines, rank_order(), path)
+    else:
+        write_single_file(lines, rank_order(), path)
+
+
 def _checked_users(user_lines: DataFrame, on_malformed: str) -> DataFrame:
     parsing.check_mode(on_malformed)
     if on_malformed == "fail":
@@ -125,6 +133,7 @@ def rank_from_files(
     out: str,
     *,
     on_malformed: str = "fail",
+    partitioned: bool = False,
     clock: Callable[[], int] = epoch_millis,
     show: Callable[[str], None] | None = print,
 ) -> RankingReport:
@@ -132,14 +141,15 @@ def rank_from_files(
 
     Strict by default: a malformed users line fails the job before anything is
     printed or written. Prints the top 10, then writes the whole ranking as
-    ``(occupation,n)`` lines into one file under ``<out>/<epoch millis>_JoinAndOrder``.
+    ``(occupation,n)`` lines into one file under ``<out>/<epoch millis>_JoinAndOrder``
+    (or, with ``partitioned=True``, into ordered part files).
     """
     users = _checked_users(read_line_values(spark, users_path), on_malformed)
     ranking = ranking_from_lines(read_line_values(spark, ratings_path), users).persist()
     try:
         top = _preview(ranking, show)
         path = report_dir(out, FILES_JOB, clock)
-        write_single_file(ranking.withColumn("value", tuple_line("occupation", "n_ratings")), rank_order(), path)
+        _write_report(ranking.withColumn("value", tuple_line("occupation", "n_ratings")), path, partitioned)
     finally:
         ranking.unpersist()
     return RankingReport(path, top)
@@ -165,10 +175,7 @@ def rank_from_tables(
     ranking = ranking_from_tables(spark, ratings, users)
     lines = ranking.withColumn("value", row_line("occupation", "n_ratings"))
     path = report_dir(out, TABLES_JOB, clock)
-    if partitioned:
-        write_ordered_parts(lines, rank_order(), path)
-    else:
-        write_single_file(lines, rank_order(), path)
+    _write_report(lines, path, partitioned)
     return RankingReport(path, [])
 
 
@@ -179,20 +186,22 @@ def rank_federated(
     out: str,
     *,
     on_malformed: str = "fail",
+    partitioned: bool = False,
     clock: Callable[[], int] = epoch_millis,
     show: Callable[[str], None] | None = print,
 ) -> RankingReport:
     """Rank occupations joining a ratings table to a users text folder.
 
     Strict by default on users lines; prints the top 10 and writes
-    ``(occupation,n)`` lines into one file under ``<out>/<epoch millis>_DataFrames2``.
+    ``(occupation,n)`` lines into one file under ``<out>/<epoch millis>_DataFrames2``
+    (or, with ``partitioned=True``, into ordered part files).
     """
     users = _checked_users(read_line_values(spark, users_path), on_malformed)
     ranking = ranking_federated(ratings, users).persist()
     try:
         top = _preview(ranking, show)
         path = report_dir(out, FEDERATED_JOB, clock)
-        write_single_file(ranking.withColumn("value", tuple_line("occupation", "n_ratings")), rank_order(), path)
+        _write_report(ranking.withColumn("value", tuple_line("occupation", "n_ratings")), path, partitioned)
     finally:
         ranking.unpersist()
     return RankingReport(path, top)

@@ -184,3 +184,10 @@ def test_database_jobs_read_the_named_tables(spark, scratch, monkeypatch):
                                                      clock=lambda: 3, show=None)
     assert read_part_lines(fed.path) == [["(engineer,2)", "(writer,1)"]]
     assert calls == [("data", "loaded_at", 4), ("userinfo", None, None), ("data", None, None)]
+
+
+def test_text_ranking_as_ordered_parts(spark, scratch):
+    ratings, users = stage(scratch)
+    report = rank_from_files(spark, users, ratings, os.path.join(scratch, "out"), partitioned=True,
+                             clock=lambda: 7, show=None)
+    assert [line for part in read_part_lines(report.path) for line in part] == FILES_EXPECTED
