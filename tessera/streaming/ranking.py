@@ -20,6 +20,8 @@ ranking itself, one row per occupation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,13 +43,17 @@ def start_ranking_stream(
     *,
     trigger: dict | None = None,
     name: str | None = None,
+    on_top: Callable[[int, list[tuple[int, str | None, int]]], None] | None = None,
+    top: int = 10,
 ) -> StreamingQuery:
     """Keep the ranking at ``table_path`` current from a stream of rating keys.
 
     ``rating_keys`` is a streaming DataFrame with a text ``user_id`` column;
     ``users`` is a fixed DataFrame of ``user_id, occupation``. ``trigger`` is
     passed to ``DataStreamWriter.trigger`` (for example
-    ``{"availableNow": True}``).
+    ``{"availableNow": True}``). ``on_top``, when given, is called after each
+    batch with the batch id and the ``top`` best ``(rank, occupation,
+    n_ratings)`` rows of the new ranking: a continuously refreshed top list.
     """
     spark = rating_keys.sparkSession
     table = SnapshotFolder(spark, table_path)
@@ -66,6 +72,9 @@ def start_ranking_stream(
             .agg(F.sum("n_ratings").cast("bigint").alias("n_ratings"))
         )
         table.write(total, batch_id)
+        if on_top is not None:
+            best = top_k(table.read(batch_id, RANKING_SCHEMA), top).collect()
+            on_top(batch_id, [(r["rank"], r["occupation"], r["n_ratings"]) for r in best])
 
     return start_batches(rating_keys, batch, checkpoint_location, trigger, name)
 
@@ -79,16 +88,18 @@ def rank_files_stream(
     *,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    on_top: Callable[[int, list[tuple[int, str | None, int]]], None] | None = None,
 ) -> StreamingQuery:
     """Ranking from ratings text files arriving under ``ratings_path`` and a fixed users text folder.
 
-    Malformed users lines are ignored (drop mode).
+    Malformed users lines are ignored (drop mode). ``on_top`` is as in
+    ``start_ranking_stream``.
     """
     users = parsing.user_keys(read_line_values(spark, users_path))
     keys = read_line_values_stream(spark, ratings_path, max_files_per_trigger).select(
         parsing.rating_key("value").alias("user_id")
     )
-    return start_ranking_stream(keys, users, table_path, checkpoint_location, trigger=trigger)
+    return start_ranking_stream(keys, users, table_path, checkpoint_location, trigger=trigger, on_top=on_top)
 
 
 def rank_table_stream(

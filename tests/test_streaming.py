@@ -27,8 +27,11 @@ def test_ranking_stream_with_restart(spark, scratch):
     users = write_files(os.path.join(scratch, "users"), {"u.txt": ["1|1|M|eng|x", "2|1|F|art|x", "2|1|F|art|x", "3|1|M"]})
     arrive(ratings, {"r/f0.tsv": ["1\t1", "2\t1", ""], "r/f1.tsv": ["1\t2", "01\t3"]})
     table, ckpt = os.path.join(scratch, "rank"), os.path.join(scratch, "ckpt")
-    rank_files_stream(spark, ratings, users, table, ckpt, max_files_per_trigger=1, trigger=NOW).awaitTermination()
+    tops = []
+    rank_files_stream(spark, ratings, users, table, ckpt, max_files_per_trigger=1, trigger=NOW,
+                      on_top=lambda batch, rows: tops.append((batch, rows))).awaitTermination()
     assert [tuple(r) for r in read_ranking(spark, table).collect()] == [("art", 2), ("eng", 2)]
+    assert tops == [(0, [(1, "art", 2), (2, "eng", 1)]), (1, [(1, "art", 2), (2, "eng", 2)])]
     # More files arrive; the restarted stream takes only those.
     arrive(ratings, {"r/f2.tsv": ["2\t9", "1\t9\r"]}, start=int(time.time()) + 100)
     rank_files_stream(spark, ratings, users, table, ckpt, max_files_per_trigger=1, trigger=NOW).awaitTermination()
