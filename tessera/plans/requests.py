@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import strip_cr
 from tessera.operators.processing import RuleProcessor, apply_python_processor, load_processor_class
+from tessera.sources.files import read_small_file
 from tessera.sources.headed import Header, find_header, find_header_in_folder, headed_records, without_header
 from tessera.sources.lines import WHOLE_FILE_LIMIT, read_lines
 
@@ -78,8 +79,8 @@ class PythonProcessorSpec:
     def factory(self, spark: SparkSession | None = None):
         """A picklable builder of the processor, run once per task.
 
-        The model file is read once, by Spark (so it may live on any file
-        system the cluster reads), and broadcast to the executors.
+        The model file is read once on the driver (from any file system the
+        cluster reads) and broadcast to the executors.
         """
         cls = load_processor_class(self.class_name)
         if not self.model:
@@ -87,7 +88,7 @@ class PythonProcessorSpec:
         if spark is None:
             with open(self.model, encoding="utf-8") as f:
                 return partial(cls, f.read())
-        text = spark.read.text(self.model, wholetext=True).first()["value"]
+        text = read_small_file(spark, self.model)
         shared = spark.sparkContext.broadcast(text)
         return partial(_with_broadcast_model, cls, shared)
 
@@ -139,15 +140,24 @@ def _unescape(text: str) -> str:
     return text.replace("\\t", "\t").replace("\\n", "\n")
 
 
+def _config_text(path: str, spark: SparkSession | None) -> str:
+    if spark is None:
+        with open(path, encoding="utf-8") as f:
+            return f.read()
+    return read_small_file(spark, path)
+
+
 def read_config(path: str, spark: SparkSession | None = None) -> ProcessorConfig:
     """Parse and check an XML job configuration; raises ``ConfigError``.
 
-    With a session the input folder must also exist and the output folder
-    must not. Rule expressions are resolved later, against the header.
+    With a session the file may live on any file system the cluster reads
+    (no Spark job runs), the input folder must exist and the output folder
+    must not. Rule expressions are resolved
+    later, against the header.
     """
     try:
-        root = ET.parse(path).getroot()
-    except (OSError, ET.ParseError) as ex:
+        root = ET.fromstring(_config_text(path, spark))
+    except Exception as ex:
         raise ConfigError(f"cannot read configuration {path!r}: {ex}") from ex
     inp = (root.findtext("input") or "").strip()
     out = (root.findtext("output") or "").strip()

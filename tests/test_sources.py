@@ -136,3 +136,14 @@ def test_large_files_with_spaces_in_their_paths(spark, scratch):
     root = write_files(os.path.join(scratch, "in folder"), {"p 0/f 1.tsv": ["a", "", "b\r"], "p 0/g.tsv": ["c"]})
     got = sorted(tuple(r) for r in read_lines(spark, root, whole_file_limit=3).collect())
     assert got == [("p 0/f 1.tsv", 1, "a"), ("p 0/f 1.tsv", 2, ""), ("p 0/f 1.tsv", 3, "b\r"), ("p 0/g.tsv", 1, "c")]
+
+
+def test_small_files_are_read_whole_without_a_job(spark, scratch):
+    from tessera.sources.files import read_small_file
+
+    path = os.path.join(scratch, "model.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"a": "ção"}\n\nend')
+    assert read_small_file(spark, path) == '{"a": "ção"}\n\nend'
+    with pytest.raises(Exception):
+        read_small_file(spark, os.path.join(scratch, "missing.json"))
