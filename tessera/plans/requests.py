@@ -105,7 +105,7 @@ class ProcessorConfig:
     rules: RuleProcessor | None = None
     python: PythonProcessorSpec | None = None
 
-    def validate(self, spark: SparkSession | None = None) -> None:
+    def validate(self, spark: SparkSession | None = None, check_output: bool = True) -> None:
         if not self.input_path or not self.output_path:
             raise ConfigError("the configuration must name an input and an output folder")
         if not self.delimiter:
@@ -128,7 +128,7 @@ class ProcessorConfig:
             out = jvm.org.apache.hadoop.fs.Path(self.output_path)
             if not inp.getFileSystem(conf).exists(inp):
                 raise ConfigError(f"input folder {self.input_path!r} does not exist")
-            if out.getFileSystem(conf).exists(out):
+            if check_output and out.getFileSystem(conf).exists(out):
                 raise ConfigError(f"output folder {self.output_path!r} already exists")
             if self.python is not None and self.python.model:
                 model = jvm.org.apache.hadoop.fs.Path(self.python.model)
@@ -147,7 +147,7 @@ def _config_text(path: str, spark: SparkSession | None) -> str:
     return read_small_file(spark, path)
 
 
-def read_config(path: str, spark: SparkSession | None = None) -> ProcessorConfig:
+def read_config(path: str, spark: SparkSession | None = None, check_output: bool = True) -> ProcessorConfig:
     """Parse and check an XML job configuration; raises ``ConfigError``.
 
     With a session the file may live on any file system the cluster reads
@@ -172,7 +172,7 @@ def read_config(path: str, spark: SparkSession | None = None) -> ProcessorConfig
     if py_el is not None:
         python = PythonProcessorSpec(py_el.get("class", ""), py_el.get("model"))
     config = ProcessorConfig(inp, out, delimiter, rules, python)
-    config.validate(spark)
+    config.validate(spark, check_output)
     return config
 
 

@@ -11,12 +11,14 @@ and writes nothing, so no line is written twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.processing import RuleProcessor
+from tessera.functions.text import strip_cr
+from tessera.operators.processing import RuleProcessor, apply_python_processor
 from tessera.operators.snapshots import SnapshotFolder
-from tessera.plans.requests import BAND_RULES
-from tessera.sources.headed import Header, find_header, headed_records
+from tessera.plans.requests import BAND_RULES, PythonProcessorSpec, read_config
+from tessera.sources.headed import Header, find_header, headed_records, without_header
 from tessera.sources.lines import read_lines_stream
 from tessera.streaming.batches import start_batches
 
@@ -37,13 +39,20 @@ def start_request_stream(
     output_path: str,
     checkpoint_location: str,
     *,
-    rules: RuleProcessor = BAND_RULES,
+    rules: RuleProcessor | None = BAND_RULES,
+    python: PythonProcessorSpec | None = None,
     delimiter: str = "\t",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start processing request files arriving under ``input_path`` into ``output_path``."""
-    rules.validate()
+    """Start processing request files arriving under ``input_path`` into ``output_path``.
+
+    The processor is ``python`` when given (built once, its model broadcast),
+    else the SQL ``rules``.
+    """
+    factory = python.factory(spark) if python is not None else None
+    if factory is None:
+        rules.validate()
     root = output_path.rstrip("/")
     header_store = SnapshotFolder(spark, f"{root}/_header")
     results = SnapshotFolder(spark, f"{root}/lines", fmt="text")
@@ -57,16 +66,43 @@ def start_request_stream(
             header = _stored_header(header_store, delimiter)
             if header is None:
                 header = find_header(df, delimiter)
-                rules.validate(spark, header.names)
+                if factory is None:
+                    rules.validate(spark, header.names)
                 row = [(header.source_file, header.line_no, delimiter.join(header.names))]
                 header_store.write(spark.createDataFrame(row, HEADER_SCHEMA), 0)
-            results.write(rules.apply(headed_records(df, header, delimiter)), batch_id)
+            if factory is None:
+                out = rules.apply(headed_records(df, header, delimiter))
+            else:
+                data = without_header(df, header).withColumn("value", strip_cr("value")).where(F.col("value") != "")
+                out = apply_python_processor(data, factory, header.names, delimiter)
+            results.write(out, batch_id)
         finally:
             df.unpersist()
 
     return start_batches(lines, batch, checkpoint_location, trigger)
 
 
+def start_configured_request_stream(
+    spark: SparkSession,
+    config_path: str,
+    checkpoint_location: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the stream a job configuration describes (see ``tessera.plans.requests``).
+
+    The output folder may already exist, as it does when a stopped stream is
+    started again.
+    """
+    config = read_config(config_path, spark, check_output=False)
+    return start_request_stream(
+        spark, config.input_path, config.output_path, checkpoint_location,
+        rules=config.rules, python=config.python, delimiter=config.delimiter,
+        max_files_per_trigger=max_files_per_trigger, trigger=trigger,
+    )
+
+
 def read_request_results(spark: SparkSession, output_path: str) -> DataFrame:
     """Every result line written so far: ``value``."""
     return SnapshotFolder(spark, f"{output_path.rstrip('/')}/lines", fmt="text").read_all("value STRING")

@@ -134,3 +134,22 @@ def test_replayed_client_batch_changes_nothing(spark, scratch):
     assert (sorted(os.listdir(table)), sorted(os.listdir(rej))) == before
     got = {r.row_key_hex: (r.client_id, r.residence, r.operation_code) for r in read_client_cells(spark, table).collect()}
     assert got == {"00000001": (1, "B", "OP2")}
+
+
+def test_configured_stream_with_a_python_processor(spark, scratch):
+    from tessera.plans.requests import SCORECARD_CLASS, packaged_model
+    from tessera.streaming.requests import start_configured_request_stream
+
+    # Made-up request files.
+    inp = os.path.join(scratch, "in")
+    header = "id\tamount\tterm_months\tsegment\tchannel"
+    arrive(inp, {"r/a.tsv": [header, "1\t100\t12\tretail\tweb", ""], "r/b.tsv": ["2\t\t60\tsmb\tbranch"]})
+    out = os.path.join(scratch, "out")
+    cfg = os.path.join(scratch, "job.xml")
+    with open(cfg, "w", encoding="utf-8") as f:
+        f.write(f'<processor><input>{inp}</input><output>{out}</output>'
+                f'<python class="{SCORECARD_CLASS}" model="{packaged_model("request_scorecard.json")}"/></processor>')
+    for _ in range(2):  # the second start finds its output folder and nothing new to do
+        start_configured_request_stream(spark, cfg, os.path.join(scratch, "ckpt"), trigger=NOW).awaitTermination()
+    got = sorted(r.value for r in read_request_results(spark, out).collect())
+    assert got == ["1\t85\tapprove", "2\t23\tdecline"]
