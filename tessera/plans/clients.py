@@ -51,7 +51,8 @@ def load_client_cells(
     """Upsert one client delivery folder into the key-value table at ``table``.
 
     The first load creates the table. In drop mode malformed lines are skipped
-    and, when ``rejected_path`` is given, written there as text for repair.
+    and, when ``rejected_path`` is given, written there as Parquet rows
+    (``source_file, line_no, value``) for repair.
     Running the same load again leaves the same table. Files larger than
     ``whole_file_limit`` bytes are read in splits (see ``read_lines``).
     """
