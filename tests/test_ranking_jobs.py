@@ -191,3 +191,13 @@ def test_text_ranking_as_ordered_parts(spark, scratch):
     report = rank_from_files(spark, users, ratings, os.path.join(scratch, "out"), partitioned=True,
                              clock=lambda: 7, show=None)
     assert [line for part in read_part_lines(report.path) for line in part] == FILES_EXPECTED
+
+
+def test_top_ten_cut_through_ties_is_decided_by_name(spark):
+    from tessera.operators.ranking import top_k
+
+    # Eight groups tied at 5 across the cut, plus NULL and empty names.
+    rows = [("a", 9), ("b", 7)] + [(f"t{i}", 5) for i in (7, 3, 5, 1, 0, 6, 2, 4)] + [(None, 5), ("", 5), ("z", 1)]
+    df = spark.createDataFrame(rows, "occupation STRING, n_ratings BIGINT").repartition(5)
+    got = [tuple(r) for r in top_k(df, 10).collect()]
+    assert got == [(1, "a", 9), (2, "b", 7), (3, "", 5)] + [(4 + i, f"t{i}", 5) for i in range(7)]
