@@ -201,3 +201,22 @@ def test_top_ten_cut_through_ties_is_decided_by_name(spark):
     df = spark.createDataFrame(rows, "occupation STRING, n_ratings BIGINT").repartition(5)
     got = [tuple(r) for r in top_k(df, 10).collect()]
     assert got == [(1, "a", 9), (2, "b", 7), (3, "", 5)] + [(4 + i, f"t{i}", 5) for i in range(7)]
+
+
+def test_file_and_table_rankings_side_by_side(spark, scratch):
+    from tessera.plans.catalog import compare_file_and_table_rankings
+
+    folder = os.path.join(scratch, "tables")
+    lines = "source_file STRING, line_no BIGINT, value STRING"
+    # Made-up inputs: 'eng' agrees, 'art' differs, 'doc' only in text, NULL and 'cook' only in tables.
+    spark.createDataFrame([("r", 1, "1\tx"), ("r", 2, "2\tx"), ("r", 3, "3\tx")], lines).write.parquet(
+        os.path.join(folder, "rating_lines.parquet"))
+    spark.createDataFrame([("u", 1, "1|1|M|eng|z"), ("u", 2, "2|1|F|art|z"), ("u", 3, "3|1|F|doc|z")], lines).write.parquet(
+        os.path.join(folder, "user_lines.parquet"))
+    spark.createDataFrame([("1",), ("2",), ("2",), ("4",), ("5",)], "user_id STRING").write.parquet(
+        os.path.join(folder, "rating_rows.parquet"))
+    spark.createDataFrame([("1", "eng"), ("2", "art"), ("4", None), ("5", "cook")], "user_id STRING, occupation STRING").write.parquet(
+        os.path.join(folder, "user_rows.parquet"))
+    got = sorted((tuple(r) for r in compare_file_and_table_rankings(spark, folder).collect()), key=str)
+    assert got == sorted([("eng", 1, 1, True), ("art", 1, 2, False), ("doc", 1, None, False),
+                          (None, None, 1, False), ("cook", None, 1, False)], key=str)
