@@ -72,3 +72,39 @@ def test_client_lines_match_plain_python(spark, lines):
 def test_rating_keys_match_plain_python(spark, lines):
     got = [r.user_id for r in parsing.parse_rating_lines(frame(spark, lines)).orderBy("line_no").collect()]
     assert got == [strip_cr(v).split("\t")[0] for v in lines]
+
+
+AMOUNTS = ["", "500", "499", "+500", "-900", " 700 ", "\t", "007", "5e2", "500.0", "٥٠٠", "１０００",
+           "9223372036854775807", "9223372036854775808", "99999999999999999999", "x", "  ", "+", "-"]
+REQUEST = st.tuples(st.sampled_from(["1", "2", "", "id", " 3"]), st.sampled_from(AMOUNTS),
+                    st.sampled_from(["", "\tretail", "\tretail\tweb", "\r"]))
+
+
+def band_by_hand(amount: str | None) -> str:
+    if amount is None:
+        return "low"
+    text = amount.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+", text, flags=re.ASCII):
+        return "low"
+    value = int(text)
+    return "high" if -(2**63) <= value < 2**63 and value >= 500 else "low"
+
+
+@SETTINGS
+@given(rows=st.lists(REQUEST.map(lambda t: f"{t[0]}\t{t[1]}{t[2]}"), min_size=1, max_size=40),
+       blanks=st.lists(st.integers(0, 39), max_size=3))
+def test_band_rule_matches_plain_python(spark, rows, blanks):
+    from tessera.plans.requests import BAND_RULES
+    from tessera.sources.headed import find_header, headed_records
+
+    lines = ["id\tamount\tsegment\tchannel"] + [("" if i in blanks else r) for i, r in enumerate(rows)]
+    df = frame(spark, lines)
+    got = sorted(r.value for r in BAND_RULES.apply(headed_records(df, find_header(df))).collect())
+    want = []
+    for line in lines[1:]:
+        line = strip_cr(line)
+        if line == "":
+            continue
+        fields = line.split("\t")
+        want.append(f"{fields[0]}\t{band_by_hand(fields[1] if len(fields) > 1 else None)}")
+    assert got == sorted(want)
