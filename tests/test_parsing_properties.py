@@ -108,3 +108,31 @@ def test_band_rule_matches_plain_python(spark, rows, blanks):
         fields = line.split("\t")
         want.append(f"{fields[0]}\t{band_by_hand(fields[1] if len(fields) > 1 else None)}")
     assert got == sorted(want)
+
+
+TEXT_LINES = st.lists(st.lists(st.sampled_from(["a", "é", "\t", "\r", " ", "|", "12", "日本"]), max_size=6).map("".join),
+                      max_size=30)
+
+
+@SETTINGS
+@given(files=st.lists(TEXT_LINES, min_size=1, max_size=4), final_newline=st.booleans())
+def test_read_lines_round_trip(spark, files, final_newline):
+    import os
+    import tempfile
+
+    from tessera.sources.lines import read_lines
+
+    root = tempfile.mkdtemp(prefix="tessera-roundtrip-")
+    want = []
+    for i, lines in enumerate(files):
+        name = f"d/f{i}.txt"
+        os.makedirs(os.path.join(root, "d"), exist_ok=True)
+        body = "\n".join(lines) + ("\n" if lines and final_newline else "")
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as f:
+            f.write(body)
+        # Without a final newline a trailing empty line cannot be told apart from none.
+        kept = lines if final_newline or not lines or lines[-1] != "" else lines[:-1]
+        want += [(name, n + 1, v) for n, v in enumerate(kept)]
+    for limit in (1 << 30, 0):
+        got = sorted(tuple(r) for r in read_lines(spark, root, whole_file_limit=limit).collect())
+        assert got == sorted(want)
