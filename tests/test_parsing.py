@@ -132,3 +132,12 @@ def test_a_missing_line_counts_as_blank(spark):
     assert [r.user_id for r in parsing.parse_rating_lines(df).orderBy("line_no").collect()] == ["", "1|2|M|eng|z"]
     clients = df.withColumn("load_no", F.lit(1))
     assert [(r.line_no, r.value) for r in parsing.malformed_client_lines(clients).collect()] == [(1, ""), (2, "1|2|M|eng|z")]
+
+
+def test_malformed_client_lines_are_counted_by_reason(spark):
+    # Made-up delivery lines, one per kind of problem, plus a header and a valid line.
+    values = ["CodigoCliente\tR\tO", "1\tA\tB", "", "\r", "7\tA", "7\tA\t\t", "x\tA\tB", " 7\tA\tB", "7.0\tA\tB",
+              "2147483648\tA\tB", "-2147483649\tA\tB", "99999999999999999999\tA\tB"]
+    df = lines_df(spark, values).withColumn("load_no", F.lit(3))
+    got = {(r.load_no, r.reason): r.n_lines for r in parsing.malformed_client_lines_by_reason(df).collect()}
+    assert got == {(3, "blank"): 2, (3, "too_few_fields"): 2, (3, "bad_id"): 3, (3, "id_out_of_range"): 3}
