@@ -4,16 +4,21 @@
 cluster normally pass their own session instead. ``checkpoint`` cuts a plan's
 lineage by writing it to the checkpoint folder the cluster names in
 ``spark.checkpoint.dir``; that folder must be on shared storage so a lost
-executor's work can be read back by another.
+executor's work can be read back by another. ``ship_package`` makes this package
+importable in the Python workers of a job.
 """
 
 from __future__ import annotations
 
 import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+#: Folder of the packed package by application; Spark serves the file from there until the process ends.
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "tessera", shuffle_partitions: int | None = None,
@@ -74,3 +79,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application.
+
+    Workers then run the library's Python functions from any working folder and
+    on machines where it isn't installed.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    root = Path(__file__).parent
+    folder = _shipped[sc.applicationId] = tempfile.TemporaryDirectory(prefix="tessera-package-")
+    path = Path(folder.name, f"{root.name}.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for file in sorted(root.rglob("*.py")):
+            z.write(file, file.relative_to(root.parent))
+    sc.addPyFile(str(path))
