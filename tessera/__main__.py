@@ -52,6 +52,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("out")
     _add_jdbc(p)
     p.add_argument("--users-table", default="userinfo")
+    p.add_argument("--users-partition-column", help="column to split the users read into ranges")
+    p.add_argument("--users-partitions", type=int, help="number of parallel range reads of the users table")
     p.add_argument("--partitioned", action="store_true", help="write ordered part files")
 
     p = sub.add_parser("rank-federated", help="rank occupations from the ratings table and users text")
@@ -87,6 +89,7 @@ def main(argv: list[str] | None = None, spark=None) -> str:
         result = rank_from_database(
             spark, _connection(args), args.out, ratings_table=args.ratings_table, users_table=args.users_table,
             partition_column=args.partition_column, num_partitions=args.partitions, partitioned=args.partitioned,
+            users_partition_column=args.users_partition_column, users_num_partitions=args.users_partitions,
         ).path
     elif args.command == "rank-federated":
         from tessera.plans.ranking import rank_federated_from_database

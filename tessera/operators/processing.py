@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tessera.session import ship_package
+
 
 class RecordProcessor(Protocol):
     def open(self, header: Sequence[str], delimiter: str) -> None: ...
@@ -93,6 +95,7 @@ def apply_python_processor(
     ``factory`` builds the processor inside each task (it is shipped with the
     task's closure, so it must be picklable).
     """
+    ship_package(lines.sparkSession)
     names = list(header)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

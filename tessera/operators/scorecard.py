@@ -58,7 +58,7 @@ class ScorecardProcessor:
         self.index = {name: names.index(name) for name in wanted}
 
     def _field(self, parts: pd.Series, name: str) -> pd.Series:
-        return parts.str[self.index[name]]
+        return parts.str[self.index[name]].astype(object)  # all missing would be numbers
 
     def _points(self, parts: pd.Series, spec: dict) -> np.ndarray:
         raw = self._field(parts, spec["field"])

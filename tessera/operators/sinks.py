@@ -31,14 +31,13 @@ def write_lines(lines: DataFrame, path: str, column: str = "value") -> str:
 def write_single_file(lines: DataFrame, order: list[Column], path: str, column: str = "value") -> str:
     """Write the lines in ``order`` into exactly one part file.
 
-    The sort runs distributed; its range partitions are then read in order by
-    the one task that writes the file. Use it for results that one task can
+    One task sorts and writes the lines. Use it for results that one task can
     write, such as a ranking of groups.
     """
     (
-        lines.orderBy(*order)
+        lines.repartition(1)
+        .sortWithinPartitions(*order)
         .select(column)
-        .coalesce(1)
         .write.mode("errorifexists")
         .text(path)
     )

@@ -141,6 +141,11 @@ def rank_occupations_from_tables_partitioned(spark: SparkSession, folder: str) -
     return ranked(_tables_ranking(spark, folder))
 
 
+def rank_occupations_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """``gender, rank, occupation, n_ratings``: the table ranking separately for each gender."""
+    return ranking_plans.ranking_by_gender(table(spark, folder, RATING_ROWS), table(spark, folder, USER_ROWS))
+
+
 def rank_occupations_federated(spark: SparkSession, folder: str) -> DataFrame:
     """``occupation, n_ratings`` from the ratings table and the users text, in ranking order.
 

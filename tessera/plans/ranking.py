@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.encoding import row_line, tuple_line
@@ -82,6 +82,21 @@ def ranking_from_tables(spark: SparkSession, ratings: DataFrame, users: DataFram
     return spark.sql(RANKING_FROM_VIEWS_SQL, data=data, userinfo=userinfo)
 
 
+def ranking_by_gender(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """``gender, rank, occupation, n_ratings``: the table ranking within each gender, null being one of its own.
+
+    Ratings are counted per user before the join, so a user with very many costs one row per task.
+    """
+    keys = ratings.select(F.col("user_id").cast("string").alias("user_id")).where("user_id is not null")
+    counts = keys.groupBy("user_id").agg(F.count("*").alias("ratings"))
+    groups = users.select(F.col("user_id").cast("string").alias("user_id"), "gender", "occupation").groupBy(
+        "user_id", "gender", "occupation").agg(F.count("*").alias("listed"))
+    ranking = counts.join(groups, "user_id").groupBy("gender", "occupation").agg(
+        F.sum(F.col("ratings") * F.col("listed")).alias("n_ratings"))
+    order = Window.partitionBy("gender").orderBy(*rank_order())
+    return ranking.select("gender", F.row_number().over(order).alias("rank"), "occupation", "n_ratings")
+
+
 def ranking_federated(ratings: DataFrame, user_lines: DataFrame) -> DataFrame:
     """``occupation, n_ratings`` joining a ratings table to users text lines on the text key."""
     keys = ratings.select(F.col("user_id").cast("string").alias("user_id"))
@@ -207,6 +222,16 @@ def rank_federated(
     return RankingReport(path, top)
 
 
+def rank_by_gender(ratings: DataFrame, users: DataFrame, out: str) -> str:
+    """Write the ranking within each gender as lines of ``gender, rank, occupation, n_ratings``, tab-separated and in order.
+
+    ``out`` must not exist yet. Nulls are written as empty fields.
+    """
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("gender", "rank", "occupation", "n_ratings")]
+    lines = ranking_by_gender(ratings, users).withColumn("value", F.concat_ws("\t", *fields))
+    return write_ordered_parts(lines, [F.col("gender").asc_nulls_last(), F.col("rank").asc()], out)
+
+
 # --- jobs reading the database -------------------------------------------------
 
 
@@ -219,18 +244,22 @@ def rank_from_database(
     users_table: str = "userinfo",
     partition_column: str | None = None,
     num_partitions: int | None = None,
+    users_partition_column: str | None = None,
+    users_num_partitions: int | None = None,
     partitioned: bool = False,
     clock: Callable[[], int] = epoch_millis,
 ) -> RankingReport:
     """``rank_from_tables`` over the ratings and users tables of a database.
 
     The ratings table is read in ``num_partitions`` parallel ranges of
-    ``partition_column`` when both are given.
+    ``partition_column`` when both are given, and the users table likewise.
     """
     ratings = read_jdbc_table(
         spark, conn, ratings_table, partition_column=partition_column, num_partitions=num_partitions
     )
-    users = read_jdbc_table(spark, conn, users_table)
+    users = read_jdbc_table(
+        spark, conn, users_table, partition_column=users_partition_column, num_partitions=users_num_partitions
+    )
     return rank_from_tables(spark, ratings, users, out, partitioned=partitioned, clock=clock)
 
 

@@ -4,14 +4,8 @@ Every job in this library reads delimited text through these readers:
 
 ``read_lines``
     One row per line with its file and 1-based line number:
-    ``source_file STRING, line_no BIGINT, value STRING``. Each file is read
-    whole (the ``binaryFile`` source) and split on ``\\n`` inside its task, so
-    numbering is exact and needs no shuffle or join; parallelism is one task
-    per file, and a file must fit in one task's memory. Use it when line
-    order matters (a header line, "the latest line wins").
-
-    Files larger than a limit (128 MB by default) are instead numbered from
-    splittable reads, at the cost of reading those files twice.
+    ``source_file STRING, line_no BIGINT, value STRING``. Use it when line order
+    matters (a header line, "the latest line wins").
 
 ``read_line_values``
     One row per line, ``value STRING`` only, through Spark's splittable line
@@ -29,6 +23,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint
+
+# Streams take files of any age: by default Spark skips those a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 # The fixed schema of Spark's binaryFile source (a stream must be given it).
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -76,80 +75,31 @@ def lines_of_files(spark: SparkSession, root: str, files: DataFrame) -> DataFram
     )
 
 
-# Files up to this many bytes are read whole by one task; larger ones in splits.
-WHOLE_FILE_LIMIT = 128 * 1024 * 1024
-
-
-def read_lines(spark: SparkSession, path: str, *, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path`` with its file and line number.
 
-    Files of at most ``whole_file_limit`` bytes are read whole, one task per
-    file, in a single pass (the source skips the content of larger files).
-    Larger files, which one task could not hold, are numbered from splittable
-    reads by ``read_lines_of_large_files``. Their paths are gathered first: at
-    most the total size divided by the limit, so the list is bounded.
+    Spark's line reader splits files of any size into ranges for separate tasks.
+    Each line is tagged once with its file, its range and a row id that grows
+    within the range, and this copy is written to the shared checkpoint folder. A
+    line's number is its position in its range plus the lines of the file's earlier
+    ranges, all taken from the copy, so later reads can't split the files otherwise.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    whole = lines_of_files(spark, path, listing.where(F.col("length") <= whole_file_limit).select("path", "content"))
-    large = [r["path"] for r in listing.where(F.col("length") > whole_file_limit).select("path").collect()]
-    if not large:
-        return whole
-    return whole.unionByName(read_lines_of_large_files(spark, path, files=large))
-
-
-# Above this many file splits, the split offsets are joined by a shuffle instead of broadcast.
-SPLIT_BROADCAST_LIMIT = 1_000_000
-
-
-def read_lines_of_large_files(
-    spark: SparkSession,
-    path: str,
-    files: list[str] | None = None,
-    broadcast_limit: int = SPLIT_BROADCAST_LIMIT,
-) -> DataFrame:
-    """``read_lines`` for files too large for one task: exact numbers from splittable reads.
-
-    ``files`` are the files to read (as Spark's ``binaryFile`` source names
-    them), by default every file under ``path``; ``source_file`` is relative
-    to ``path``. Spark's line reader splits files into ranges read by separate
-    tasks. Each line takes a row id inside its task (consecutive within its
-    range); its number is its position in its range plus the lines of the
-    earlier ranges of the same file. The range table (one row per range) is
-    counted first and broadcast only when it has at most ``broadcast_limit``
-    rows; otherwise it is joined by a shuffle. The text is read twice: once to
-    count the lines of each range, once to number them. The files must not
-    change between the two reads.
-    """
-    if files is None:
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        files = [r["path"] for r in listing.select("path").collect()]
-    if not files:
-        return spark.createDataFrame([], "source_file STRING, line_no BIGINT, value STRING")
-    jvm = spark.sparkContext._jvm
-    # The line reader reports paths URL-encoded; map them to names relative to ``path``.
-    names = spark.createDataFrame(
-        [(jvm.org.apache.hadoop.fs.Path(f).toUri().toString(), relative_path(spark, path, f)) for f in files],
-        "_path STRING, source_file STRING",
-    )
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(files)
-        .select(
+    tagged = checkpoint(
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_row"),
             "value",
         )
     )
-    ranges = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    ranges = tagged.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    offsets = ranges.select("_path", "_start", "_first", before).join(names, "_path").persist()
-    if offsets.count() <= broadcast_limit:
-        offsets = F.broadcast(offsets)
-    numbered = raw.join(offsets, ["_path", "_start"])
+    numbered = tagged.join(ranges.select("_path", "_start", "_first", before), ["_path", "_start"])
+    # The reader reports paths URL-encoded, with "+" standing for itself.
+    decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     return numbered.select(
-        "source_file",
+        _relative(spark, path, decoded).alias("source_file"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "value",
     )
@@ -157,7 +107,7 @@ def read_lines_of_large_files(
 
 def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``read_lines`` as a stream: the lines of files as they arrive under ``path``."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return lines_of_files(spark, path, reader.load(path).select("path", "content"))
@@ -175,7 +125,7 @@ def read_line_values(spark: SparkSession, path: str) -> DataFrame:
 
 def read_line_values_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``read_line_values`` as a stream over files arriving under ``path``."""
-    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(path).select("value")

@@ -65,6 +65,9 @@ def start_request_stream(
         try:
             header = _stored_header(header_store, delimiter)
             if header is None:
+                if df.isEmpty():  # only empty files so far
+                    results.write(df.select("value"), batch_id)
+                    return
                 header = find_header(df, delimiter)
                 if factory is None:
                     rules.validate(spark, header.names)

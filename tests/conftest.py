@@ -1,20 +1,10 @@
 from __future__ import annotations
 
-import datetime as dt
-import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["rating_rows", "rating_lines", "user_rows", "user_lines", "request_lines", "client_lines"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,40 +27,3 @@ def spark():
 def scratch():
     """A fresh folder for one test's files."""
     return tempfile.mkdtemp(prefix="tessera-test-")
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (bytes, bytearray)):
-        return bytes(v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    rows = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
-    return cols, rows
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False):
-    if ordered:
-        assert actual == expected
-    else:
-        ca, ce = Counter(actual), Counter(expected)
-        missing = ce - ca
-        extra = ca - ce
-        assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"

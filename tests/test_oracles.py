@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import catalog, expected_sql, expected_sql_names
 
-from conftest import assert_same_rows, data_dir, duckdb_rows, rows_of
+from helpers import assert_same_rows, data_dir, duckdb_rows, rows_of
 
 NAMES = expected_sql_names()
 

@@ -133,6 +133,4 @@ def test_read_lines_round_trip(spark, files, final_newline):
         # Without a final newline a trailing empty line cannot be told apart from none.
         kept = lines if final_newline or not lines or lines[-1] != "" else lines[:-1]
         want += [(name, n + 1, v) for n, v in enumerate(kept)]
-    for limit in (1 << 30, 0):
-        got = sorted(tuple(r) for r in read_lines(spark, root, whole_file_limit=limit).collect())
-        assert got == sorted(want)
+    assert sorted(tuple(r) for r in read_lines(spark, root).collect()) == sorted(want)

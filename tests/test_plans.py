@@ -8,7 +8,7 @@ import pytest
 
 from tessera.plans import catalog
 
-from conftest import data_dir
+from helpers import data_dir
 
 BATCH_QUERIES = [
     "parse_user_lines", "malformed_user_lines", "parse_rating_lines", "count_ratings_by_user",

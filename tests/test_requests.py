@@ -126,7 +126,7 @@ def test_missing_model_file_is_a_config_error(spark, scratch):
 def test_custom_processor_query_matches_hand_scoring_on_the_request_table(spark):
     import pyarrow.parquet as pq
 
-    from conftest import data_dir
+    from helpers import data_dir
     from tessera.plans.catalog import process_requests_custom_processor
 
     folder = data_dir("sf0.001")
@@ -146,9 +146,25 @@ def test_custom_processor_query_matches_hand_scoring_on_the_request_table(spark)
 def test_large_file_reading_gives_the_same_results(spark, scratch):
     inp = write_files(os.path.join(scratch, "in"), {"a.tsv": A, "b.tsv": B})
     outs = []
-    for limit in (1 << 30, 0):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for limit in (1 << 30, 16):
         out = os.path.join(scratch, f"out-{limit}")
         cfg = config(scratch, BAND_CONFIG.format(inp=inp, out=out), f"{limit}.xml")
-        process_requests(spark, cfg, whole_file_limit=limit)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(limit))
+        try:
+            process_requests(spark, cfg)
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
         outs.append(all_lines(out))
     assert outs[0] == outs[1] and len(outs[0]) == 11
+
+
+def test_scorecard_scores_a_file_of_short_lines_only(spark):
+    import pandas as pd
+
+    from tessera.operators.scorecard import ScorecardProcessor
+    from tessera.plans.requests import packaged_model
+
+    processor = ScorecardProcessor(packaged_model("request_scorecard.json"))
+    processor.open(["id", "amount", "term_months", "segment", "channel", "applied_at", "note"], "\t")
+    assert processor.process(pd.Series(["2\t500"])).iloc[0].startswith("2\t")

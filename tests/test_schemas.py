@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import catalog
 
-from conftest import data_dir
+from helpers import data_dir
 
 LINE = [("source_file", "string"), ("line_no", "bigint")]
 RANKING = [("occupation", "string"), ("n_ratings", "bigint")]
@@ -31,6 +31,7 @@ SCHEMAS = {
     "top_occupations_from_files": TOP,
     "rank_occupations_from_tables": RANKING,
     "rank_occupations_from_tables_partitioned": RANKING,
+    "rank_occupations_by_gender": [("gender", "string"), ("rank", "int"), ("occupation", "string"), ("n_ratings", "bigint")],
     "rank_occupations_federated": RANKING,
     "top_occupations_federated": TOP,
     "occupation_ranking_report_lines": REPORT,

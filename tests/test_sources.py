@@ -15,8 +15,6 @@ from tessera.sources import (
     read_lines,
 )
 
-from tessera.sources.lines import read_lines_of_large_files
-
 from helpers import write_files
 
 
@@ -50,7 +48,7 @@ def test_read_lines_matches_the_stored_line_table(spark, scratch):
     """Staging a stored line table to files and reading it back gives the same rows."""
     import pyarrow.parquet as pq
 
-    from conftest import data_dir
+    from helpers import data_dir
 
     t = pq.read_table(os.path.join(data_dir("sf0.001"), "user_lines.parquet")).to_pylist()
     files: dict[str, list[str]] = {}
@@ -119,22 +117,18 @@ def test_large_file_reader_numbers_lines_across_splits(spark, scratch):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        df = read_lines(spark, root, whole_file_limit=0)
-        got = sorted(tuple(r) for r in df.collect())
-        mixed = sorted(tuple(r) for r in read_lines(spark, root, whole_file_limit=20_000).collect())
-        small_limit = sorted(tuple(r) for r in read_lines_of_large_files(spark, root, broadcast_limit=1).collect())
+        df = read_lines(spark, root)
         assert spark.read.option("recursiveFileLookup", "true").text(root).rdd.getNumPartitions() > 5
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted(tuple(r) for r in df.collect())  # with another split size than when the query was built
     want = sorted((name, i + 1, v) for name, ls in files.items() for i, v in enumerate(ls))
     assert got == want
-    assert small_limit == want
-    assert mixed == want
 
 
 def test_large_files_with_spaces_in_their_paths(spark, scratch):
     root = write_files(os.path.join(scratch, "in folder"), {"p 0/f 1.tsv": ["a", "", "b\r"], "p 0/g.tsv": ["c"]})
-    got = sorted(tuple(r) for r in read_lines(spark, root, whole_file_limit=3).collect())
+    got = sorted(tuple(r) for r in read_lines(spark, root).collect())
     assert got == [("p 0/f 1.tsv", 1, "a"), ("p 0/f 1.tsv", 2, ""), ("p 0/f 1.tsv", 3, "b\r"), ("p 0/g.tsv", 1, "c")]
 
 
@@ -147,3 +141,13 @@ def test_small_files_are_read_whole_without_a_job(spark, scratch):
     assert read_small_file(spark, path) == '{"a": "ção"}\n\nend'
     with pytest.raises(Exception):
         read_small_file(spark, os.path.join(scratch, "missing.json"))
+
+
+def test_byte_order_mark_and_other_encodings_are_read(spark, scratch):
+    os.makedirs(os.path.join(scratch, "in"))
+    with open(os.path.join(scratch, "in", "a+b.tsv"), "wb") as f:
+        f.write(b"\xef\xbb\xbfhead\ncaf\xe9\nend\n")
+    lines = read_lines(spark, os.path.join(scratch, "in"))
+    got = sorted(tuple(r) for r in lines.select("source_file", "line_no").collect())
+    assert got == [("a+b.tsv", 1), ("a+b.tsv", 2), ("a+b.tsv", 3)]
+    assert lines.where("line_no = 1").first()["value"] == "head"
