@@ -165,6 +165,7 @@ def test_scorecard_scores_a_file_of_short_lines_only(spark):
     from tessera.operators.scorecard import ScorecardProcessor
     from tessera.plans.requests import packaged_model
 
-    processor = ScorecardProcessor(packaged_model("request_scorecard.json"))
+    with open(packaged_model("request_scorecard.json"), encoding="utf-8") as f:
+        processor = ScorecardProcessor(f.read())
     processor.open(["id", "amount", "term_months", "segment", "channel", "applied_at", "note"], "\t")
     assert processor.process(pd.Series(["2\t500"])).iloc[0].startswith("2\t")
