@@ -6,7 +6,7 @@
                                       [--partition-column C --partitions N] [--partitioned]
     python -m tessera rank-federated USERS OUT --url URL [...]
     python -m tessera process-requests CONFIG.xml
-    python -m tessera load-clients INPUT TABLE [--drop-malformed --rejected PATH]
+    python -m tessera load-clients INPUT TABLE [--load-no N --drop-malformed --rejected PATH]
 
 The master and cluster settings come from the launcher. Each command prints
 where it wrote its result.
@@ -68,6 +68,7 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("load-clients", help="upsert one client delivery into the key-value table")
     p.add_argument("input")
     p.add_argument("table")
+    p.add_argument("--load-no", type=int, help="the delivery's number, if its folder's name doesn't hold it")
     p.add_argument("--drop-malformed", action="store_true", help="skip malformed lines")
     p.add_argument("--rejected", help="where to write skipped lines in drop mode")
     return top
@@ -105,7 +106,7 @@ def main(argv: list[str] | None = None, spark=None) -> str:
     else:
         from tessera.plans.clients import load_client_cells
 
-        loaded = load_client_cells(spark, args.input, args.table, on_malformed=mode, rejected_path=args.rejected)
+        loaded = load_client_cells(spark, args.input, args.table, load_no=args.load_no, on_malformed=mode, rejected_path=args.rejected)
         result = f"{args.table} version {loaded.version} ({loaded.cells} cells)"
     print(f"wrote {result}")
     return result

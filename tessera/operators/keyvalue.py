@@ -8,11 +8,10 @@ number. Every reduction below is a ``max_by`` over that order, which Spark
 aggregates partially in each task before the shuffle, so a client present in
 every file costs one row per task, not one row per line.
 
-``KeyValueTable`` keeps the table as numbered Parquet snapshots in one folder.
-An upsert writes the next snapshot (existing cells not touched by the load,
-plus the load's cells) and readers take the newest snapshot whose write
-committed, so a stopped load leaves the visible table as it was and running
-the same load again gives the same table.
+``KeyValueTable`` keeps the table as one Parquet folder of cells per load. A load
+writes only its own cells, each with the place it came from, and readers take
+the value of the highest place per key. So a small load costs what it holds, and
+an old load run again changes nothing. Readers see a load once its write committed.
 """
 
 from __future__ import annotations
@@ -37,6 +36,10 @@ from tessera.operators.snapshots import SnapshotFolder
 RECORD_COLUMNS = ("client_id", "residence", "operation_code")
 CELL_KEY = ("row_key", "family", "qualifier")
 CELL_SCHEMA = "row_key BINARY, family STRING, qualifier STRING, value BINARY"
+#: Where a cell came from; the highest place is the visible one, ties going to the later table version.
+PLACE = ("load_no", "source_file", "line_no")
+STORED_ORDER = (*PLACE, "written")
+STORED_SCHEMA = CELL_SCHEMA + ", load_no BIGINT, source_file STRING, line_no BIGINT, written BIGINT"
 RECORD_SCHEMA = "client_id INT, residence STRING, operation_code STRING"
 
 
@@ -107,6 +110,20 @@ def to_cells(latest: DataFrame) -> DataFrame:
     )
 
 
+def placed_cells(records: DataFrame, load_no: int) -> DataFrame:
+    """Stored cells of one load, one per client: those of ``to_cells`` with ``load_no, source_file, line_no``.
+
+    The record of the last line wins, by file path and then line number.
+    """
+    last = F.max(F.struct("source_file", "line_no", "residence", "operation_code")).alias("last")
+    latest = records.groupBy("client_id").agg(last).select(
+        "client_id", "last.*", F.lit(CELL_FAMILY).alias("family"), F.lit(CELL_QUALIFIER).alias("qualifier"))
+    return latest.select(
+        int32_key_bytes("client_id").alias("row_key"), "family", "qualifier",
+        record_bytes(*RECORD_COLUMNS).alias("value"),
+        F.lit(load_no).cast("long").alias("load_no"), "source_file", F.col("line_no").cast("long").alias("line_no"))
+
+
 def decode_client_cells(cells: DataFrame) -> DataFrame:
     """Stored cells back to ``row_key_hex, family, qualifier, client_id, residence, operation_code``.
 
@@ -128,10 +145,12 @@ def decode_client_cells(cells: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyValueTable:
-    """A table of cells keyed by ``(row_key, family, qualifier)``, kept as Parquet versions.
+    """A table of cells keyed by ``(row_key, family, qualifier)``, kept as one folder of cells per load.
 
-    ``path`` is the table folder; see ``tessera.operators.snapshots`` for how
-    versions are written and read.
+    Every stored cell carries its place: the load number, file and line that it
+    came from. The visible value of a key is that of the highest place,
+    whatever order the loads ran in; where two loads give the same place, the
+    later table version wins.
     """
 
     spark: SparkSession
@@ -141,58 +160,77 @@ class KeyValueTable:
     def versions(self) -> SnapshotFolder:
         return SnapshotFolder(self.spark, self.path)
 
+    @property
+    def compacted(self) -> SnapshotFolder:
+        return SnapshotFolder(self.spark, f"{self.path.rstrip('/')}/_compacted")
+
     def version(self) -> int | None:
         """The newest committed version, or None for a table never loaded."""
         return self.versions.latest()
 
+    def _stored(self, version: int | None) -> DataFrame:
+        """All cells that ``version`` is made of: the last compacted state and the loads since."""
+        if version is None:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        base = self.compacted.latest(before=version + 1)
+        folders = list(self.versions.folders(above=-1 if base is None else base, upto=version).values())
+        if base is not None:
+            folders.append(self.compacted.folder(base))
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*folders)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The visible cells of ``version`` (the newest by default), or no cells."""
-        v = self.version() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], CELL_SCHEMA)
-        return self.versions.read(v, CELL_SCHEMA)
-
-    def merged(self, cells: DataFrame, base: int | None) -> DataFrame:
-        """Cells of version ``base`` not in ``cells``, plus ``cells``."""
-        current = self.read(base) if base is not None else self.spark.createDataFrame([], CELL_SCHEMA)
-        kept = current.join(cells.select(*CELL_KEY), list(CELL_KEY), "left_anti")
-        return kept.unionByName(cells.select(*CELL_KEY, "value"))
+        stored = self._stored(self.version() if version is None else version)
+        return stored.groupBy(*CELL_KEY).agg(F.max_by("value", _order_struct(STORED_ORDER)).alias("value"))
 
     def changes(self, version: int | None = None) -> DataFrame:
         """Cells that ``version`` (the newest by default) inserted or changed.
 
-        ``row_key, family, qualifier, value, is_new``: every cell of the
-        version whose value differs byte for byte from the committed version
-        before it, or that had no value there. Cells rewritten with the same
-        value give no row.
+        ``row_key, family, qualifier, value, is_new``: every key of that load
+        whose visible value differs byte for byte from the one before it, or
+        that had none. Cells loaded with the same value, or with an older one
+        than the table has, give no row.
         """
         v = self.version() if version is None else version
         if v is None:
             return self.spark.createDataFrame([], CELL_SCHEMA + ", is_new BOOLEAN")
-        before = self.versions.latest(before=v)
-        current = self.read(v)
-        if before is None:
-            return current.withColumn("is_new", F.lit(True))
-        old = self.read(before).withColumnRenamed("value", "_old")
-        joined = current.join(old, list(CELL_KEY), "left")
-        changed = joined.where(F.col("_old").isNull() | (F.col("value") != F.col("_old")))
-        return changed.select(*CELL_KEY, "value", F.col("_old").isNull().alias("is_new"))
+        load = self.versions.read(v, STORED_SCHEMA)
+        old = self._stored(self.versions.latest(before=v)).join(load.select(*CELL_KEY), list(CELL_KEY), "left_semi")
+        both = load.withColumn("_old", F.lit(False)).unionByName(old.withColumn("_old", F.lit(True)))
+        order = _order_struct(STORED_ORDER)
+        compared = both.groupBy(*CELL_KEY).agg(
+            F.max_by("value", order).alias("value"),
+            F.max_by(F.when(F.col("_old"), F.col("value")), F.when(F.col("_old"), order)).alias("_before"),
+        )
+        return compared.where(~F.col("value").eqNullSafe(F.col("_before"))).select(
+            *CELL_KEY, "value", F.col("_before").isNull().alias("is_new"))
 
     def upsert(self, cells: DataFrame, version: int | None = None) -> int:
-        """Write a new version: cells not in ``cells`` kept, cells in it replaced or added.
+        """Add one load's cells (``placed_cells``) as a new version; nothing stored is rewritten.
 
-        ``cells`` must hold at most one row per cell key. Without ``version``
-        the next free number is used; with it (a stream's batch id) the
-        version builds on the newest committed one below it, and a version
-        already committed is left as it is. Returns the version number.
+        Without ``version`` the load claims the next free number, so loads that
+        overlap all stay. With it (a stream's batch id) a version already
+        committed is left as it is. Returns the version number.
         """
-        folder = self.versions
         if version is None:
-            known = folder.known_versions()
-            version = (known[-1] + 1) if known else 1
-        folder.write(self.merged(cells, folder.latest(before=version)), version)
+            version = self.versions.claim()
+        self.versions.write(cells.select(*CELL_KEY, "value", *PLACE, F.lit(version).cast("long").alias("written")), version)
         return version
 
+    def compact(self, version: int) -> None:
+        """Write the visible cells of ``version`` once, so that later reads start from them.
+
+        Run it only when no load numbered up to ``version`` is still running:
+        later reads don't look at those loads again. The loads' own folders stay.
+        """
+        newest = F.max_by(F.struct("value", *STORED_ORDER), _order_struct(STORED_ORDER)).alias("cell")
+        cells = self._stored(version).groupBy(*CELL_KEY).agg(newest).select(*CELL_KEY, "cell.*")
+        self.compacted.write(cells, version)
+
+    def next_load_no(self) -> int:
+        """One more than the highest load number stored."""
+        return (self._stored(self.version()).agg(F.max("load_no")).first()[0] or 0) + 1
+
 
 # --- external stores ---------------------------------------------------------
 

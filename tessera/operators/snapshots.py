@@ -31,41 +31,56 @@ class SnapshotFolder:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _scan(self) -> dict[int, list[tuple[int, str, bool]]]:
-        jvm, root, fs = self._fs()
-        found: dict[int, list[tuple[int, str, bool]]] = {}
+    def _scan(self) -> dict[int, list[tuple[int, str]]]:
+        """``(attempt, folder)`` of every version, committed or not, from one listing."""
+        _, root, fs = self._fs()
+        found: dict[int, list[tuple[int, str]]] = {}
         if not fs.exists(root):
             return found
         for status in fs.listStatus(root):
             m = _FOLDER.match(status.getPath().getName())
-            if not (m and status.isDirectory()):
-                continue
-            done = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
-            found.setdefault(int(m.group(1)), []).append(
-                (int(m.group(2) or 0), status.getPath().toString(), done)
-            )
+            if m and status.isDirectory():
+                found.setdefault(int(m.group(1)), []).append((int(m.group(2) or 0), status.getPath().toString()))
         return found
 
+    def _committed(self, attempts: list[tuple[int, str]]) -> str | None:
+        jvm, _, fs = self._fs()
+        return next((p for _, p in sorted(attempts) if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))), None)
+
+    def folders(self, above: int = -1, upto: int | None = None) -> dict[int, str]:
+        """The folder of every committed version above ``above`` and up to ``upto``, ascending."""
+        found = {v: self._committed(attempts) for v, attempts in sorted(self._scan().items())
+                 if v > above and (upto is None or v <= upto)}
+        return {v: path for v, path in found.items() if path}
+
     def versions(self) -> list[int]:
         """Committed version numbers, ascending."""
-        return sorted(v for v, attempts in self._scan().items() if any(done for *_, done in attempts))
+        return list(self.folders())
 
-    def known_versions(self) -> list[int]:
-        """Every version number with a folder, committed or not, ascending."""
-        return sorted(self._scan())
+    def has(self, version: int) -> bool:
+        return self._committed(self._scan().get(version, [])) is not None
 
     def latest(self, before: int | None = None) -> int | None:
         """The newest committed version, or the newest below ``before``; None if there is none."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
+        newest_first = sorted(self._scan().items(), reverse=True)
+        return next((v for v, attempts in newest_first if (before is None or v < before) and self._committed(attempts)), None)
+
+    def claim(self) -> int:
+        """A version number above all known ones that no other writer gets."""
+        jvm, _, fs = self._fs()
+        claims = jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_claims")
+        taken = [int(f.getPath().getName()) for f in fs.listStatus(claims)] if fs.exists(claims) else []
+        version = max([0, *self._scan(), *taken]) + 1
+        while not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(claims, str(version))):
+            version += 1
+        return version
 
     def folder(self, version: int) -> str:
         """The folder holding committed ``version``."""
-        attempts = sorted(self._scan().get(version, []))
-        for _, path, done in attempts:
-            if done:
-                return path
-        raise KeyError(f"version {version} of {self.path} has not been committed")
+        path = self._committed(self._scan().get(version, []))
+        if path is None:
+            raise KeyError(f"version {version} of {self.path} has not been committed")
+        return path
 
     def _load(self, folders: list[str], schema: str | None) -> DataFrame:
         if self.fmt == "text":
@@ -80,7 +95,7 @@ class SnapshotFolder:
 
     def read_all(self, schema: str) -> DataFrame:
         """Every committed version unioned (one folder per version)."""
-        folders = [self.folder(v) for v in self.versions()]
+        folders = list(self.folders().values())
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self._load(folders, schema)
@@ -88,9 +103,9 @@ class SnapshotFolder:
     def write(self, df: DataFrame, version: int) -> str:
         """Write ``df`` as ``version`` unless that version already committed; returns its folder."""
         attempts = sorted(self._scan().get(version, []))
-        for _, path, done in attempts:
-            if done:
-                return path
+        written = self._committed(attempts)
+        if written:
+            return written
         suffix = "" if not attempts else f"_{attempts[-1][0] + 1}"
         target = f"{self.path.rstrip('/')}/v={version:06d}{suffix}"
         writer = df.write.mode("errorifexists")

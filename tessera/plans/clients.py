@@ -3,30 +3,38 @@
 Each delivery is a folder of tab-separated files whose lines are
 ``client_id, residence, operation_code`` under a ``CodigoCliente...`` header.
 ``load_client_cells`` applies one delivery to the table: the delivery's
-latest record per client replaces the stored one, and clients it does not
-mention keep theirs.
+latest record per client replaces the stored one unless that came from a later
+delivery, and clients it does not mention keep theirs.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import parsing
-from tessera.operators.keyvalue import KeyValueTable, latest_records, to_cells
+from tessera.operators.keyvalue import KeyValueTable, placed_cells
+from tessera.operators.snapshots import SnapshotFolder
 from tessera.sources.lines import read_lines
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The snapshot a load wrote and the number of cells it upserted."""
+    """The table version a load wrote and the number of cells in it."""
 
     version: int
     cells: int
 
 
-def delivery_cells(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
+def delivery_number(path: str) -> int | None:
+    """The digits in the folder's own name read as one number (``load007`` is 7), or None without any."""
+    digits = re.sub("[^0-9]", "", path.rstrip("/").rsplit("/", 1)[-1])
+    return int(digits) if digits else None
+
+
+def delivery_cells(lines: DataFrame, load_no: int, on_malformed: str = "fail") -> DataFrame:
     """Stored cells of one delivery's lines: one cell per client, the latest line winning.
 
     Strict by default: a malformed line raises ``MalformedInputError`` before
@@ -36,7 +44,7 @@ def delivery_cells(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
     if on_malformed == "fail":
         parsing.require_none(parsing.malformed_client_lines(lines), "client lines")
     records = parsing.parse_client_records(lines, on_malformed="drop")
-    return to_cells(latest_records(records, order=("source_file", "line_no")))
+    return placed_cells(records, load_no)
 
 
 def load_client_cells(
@@ -44,22 +52,32 @@ def load_client_cells(
     input_path: str,
     table: str,
     *,
+    load_no: int | None = None,
     on_malformed: str = "fail",
     rejected_path: str | None = None,
 ) -> LoadResult:
     """Upsert one client delivery folder into the key-value table at ``table``.
 
-    The first load creates the table. In drop mode malformed lines are skipped
-    and, when ``rejected_path`` is given, written there as Parquet rows
-    (``source_file, line_no, value``) for repair.
-    Running the same load again leaves the same table.
+    The first load creates the table. ``load_no`` orders the deliveries, so that
+    an old one loaded again doesn't replace newer values. By default it is the
+    number in the folder's name; a folder without one counts as the newest so far.
+    In drop mode malformed lines are skipped and, when ``rejected_path`` is
+    given, written there for repair as Parquet rows (``source_file, line_no,
+    value``), in a folder ``v=<version>`` per run.
+    Running the same load again, also after a stop, leaves the same table.
     """
+    store = KeyValueTable(spark, table)
+    if load_no is None:
+        load_no = delivery_number(input_path)
+    if load_no is None:
+        load_no = store.next_load_no()
     lines = read_lines(spark, input_path)
-    cells = delivery_cells(lines, on_malformed).persist()
+    cells = delivery_cells(lines, load_no, on_malformed).persist()
     try:
+        version = store.versions.claim()
         if on_malformed == "drop" and rejected_path:
-            parsing.malformed_client_lines(lines).write.mode("errorifexists").parquet(rejected_path)
-        version = KeyValueTable(spark, table).upsert(cells)
+            SnapshotFolder(spark, rejected_path).write(parsing.malformed_client_lines(lines), version)
+        store.upsert(cells, version)
         n = cells.count()
     finally:
         cells.unpersist()

@@ -1,16 +1,15 @@
 """Client deliveries upserted into the key-value table as their files arrive.
 
-Files must arrive in delivery order and, within a delivery, in path order, as
-deliveries are named so that their paths sort in that order. Each micro-batch
-keeps the latest line per client (by path, then line number), and upserts those
-cells as the table version named by the batch id; a replayed batch finds its
-version committed and writes nothing. The stream source remembers the files
-it has taken, so a file delivered again under the same path changes nothing.
+Deliveries are named so that their paths sort in delivery order. Each
+micro-batch keeps the latest line per client (by path, then line number), and
+adds those cells as the table version named by the batch id; a replayed batch
+finds its version committed and writes nothing. The table shows the cell of the
+latest path and line, so files may arrive in any order, and a file delivered
+again changes nothing.
 Malformed lines are set aside in ``rejected_path``, not fatal.
 
-Each micro-batch writes a whole new version of the table, so size batches
-(``max_files_per_trigger`` or a processing-time trigger) to keep versions
-few rather than one per small file.
+A micro-batch writes only its own cells. Every ``COMPACT_EVERY`` batches the
+table is written out whole, which keeps the folders that a read opens few.
 """
 
 from __future__ import annotations
@@ -19,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import parsing
-from tessera.operators.keyvalue import KeyValueTable, decode_client_cells, latest_records, to_cells
+from tessera.operators.keyvalue import KeyValueTable, decode_client_cells, placed_cells
 from tessera.operators.snapshots import SnapshotFolder
 from tessera.sources.lines import read_lines_stream
 from tessera.streaming.batches import start_batches
 
+COMPACT_EVERY = 50
+
 
 def start_client_cells_stream(
     spark: SparkSession,
@@ -44,14 +45,16 @@ def start_client_cells_stream(
     rejected = SnapshotFolder(spark, rejected_path) if rejected_path else None
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if batch_id in table.versions.versions():
+        if table.versions.has(batch_id):
             return
         df = df.persist()
         try:
             if rejected is not None:
                 rejected.write(parsing.malformed_client_lines(df), batch_id)
             records = parsing.parse_client_records(df, on_malformed="drop")
-            table.upsert(to_cells(latest_records(records, order=("source_file", "line_no"))), version=batch_id)
+            table.upsert(placed_cells(records, load_no=0), version=batch_id)
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                table.compact(batch_id)
         finally:
             df.unpersist()
 

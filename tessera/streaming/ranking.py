@@ -61,7 +61,7 @@ def start_ranking_stream(
     groups = user_groups(users.select("user_id", "occupation")).persist()
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if batch_id in table.versions():
+        if table.has(batch_id):
             return
         counts = counts_by_group(df, groups)
         base = table.latest(before=batch_id)

@@ -59,7 +59,7 @@ def start_request_stream(
     lines = read_lines_stream(spark, input_path, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if batch_id in results.versions():
+        if results.has(batch_id):
             return
         df = df.persist()
         try:
