@@ -59,6 +59,7 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("rank-federated", help="rank occupations from the ratings table and users text")
     p.add_argument("users")
     p.add_argument("out")
+    p.add_argument("--partitioned", action="store_true", help="write ordered part files instead of one file")
     _add_jdbc(p)
     p.add_argument("--drop-malformed", action="store_true", help="skip malformed users lines")
 
@@ -97,7 +98,7 @@ def main(argv: list[str] | None = None, spark=None) -> str:
 
         result = rank_federated_from_database(
             spark, _connection(args), args.users, args.out, ratings_table=args.ratings_table,
-            partition_column=args.partition_column, num_partitions=args.partitions, on_malformed=mode,
+            partition_column=args.partition_column, num_partitions=args.partitions, partitioned=args.partitioned, on_malformed=mode,
         ).path
     elif args.command == "process-requests":
         from tessera.plans.requests import process_requests

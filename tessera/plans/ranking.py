@@ -272,6 +272,7 @@ def rank_federated_from_database(
     ratings_table: str = "data",
     partition_column: str | None = None,
     num_partitions: int | None = None,
+    partitioned: bool = False,
     on_malformed: str = "fail",
     clock: Callable[[], int] = epoch_millis,
     show: Callable[[str], None] | None = print,
@@ -280,4 +281,4 @@ def rank_federated_from_database(
     ratings = read_jdbc_table(
         spark, conn, ratings_table, partition_column=partition_column, num_partitions=num_partitions
     )
-    return rank_federated(spark, ratings, users_path, out, on_malformed=on_malformed, clock=clock, show=show)
+    return rank_federated(spark, ratings, users_path, out, partitioned=partitioned, on_malformed=on_malformed, clock=clock, show=show)
