@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from tessera.session import ship_package
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_DROPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe svg canvas dialog".split())
-_BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
+_DROPPED = frozenset("script style noscript template head title nav footer aside button select textarea iframe svg canvas dialog".split())
+_BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6
     header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Words of class and id names: the first always mark what isn't the article, the second unless a word of the third stands by them.
 _NEVER = frozenset("""ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter promo replies reply respond
@@ -28,6 +28,14 @@ _RARELY = frozenset("""alert banner breadcrumb breadcrumbs footer header masthea
     related share sharing sidebar social subscribe toolbar widget""".split())
 _MAYBE = frozenset("article body content main".split())
 _SIBLING_SHARE = 0.2
+#: Open elements that the start of another ends, as their own end tags may be left out; none of ``_LISTS`` may stand between.
+_ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "caption"),
+             "thead": ("caption",), "tbody": ("thead", "tbody", "caption"), "tfoot": ("thead", "tbody", "caption")}
+_LISTS = frozenset("ul ol table dl".split())
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_ENDS_PARAGRAPH = _BLOCKS | {"aside", "dialog", "footer", "nav"}
+#: Characters of running text from which a form is part of the page and not a means to send something.
+_FORM_TEXT = 500
 
 
 class _Element:
@@ -43,31 +51,34 @@ class _Element:
 
 
 class _Tree(HTMLParser):
-    """Builds the elements that may hold main text, and leaves out the others with all they contain."""
+    """Builds the elements that may hold main text.
+
+    The others are built too, so that they end where HTML ends them, but are not
+    among the children of their parent: a line break stands there instead.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("html", None)
-        self.skipped: list[str] = []
+        self.forms: list[_Element] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            if tag == self.skipped[-1]:
-                self.skipped.append(tag)
+        if self.at.tag == "head" and tag not in _IN_HEAD:
+            self.at = self.at.parent
+        if tag in ("html", "body"):
             return
-        if tag in _BLOCKS and tag not in ("html", "body"):
-            self._close("p", _BLOCKS)  # a block ends an open paragraph
-        if tag in ("li", "td", "th", "tr", "dd", "dt"):
-            self._close(tag, {"ul", "ol", "table", "dl"})
+        if tag in _ENDS_PARAGRAPH:
+            self._close(("p",), _BLOCKS)
+        if tag in _ENDED_BY:
+            self._close(_ENDED_BY[tag], _LISTS)
+        element = _Element(tag, self.at)
         if tag in _VOID:
-            self.at.children.append(_Element(tag, self.at))
-        elif tag in _DROPPED or self._beside(tag, attrs):
-            self.skipped.append(tag)
-            self.at.children.append(_Element("hr", self.at))
-        elif tag not in ("html", "body"):
-            element = _Element(tag, self.at)
             self.at.children.append(element)
-            self.at = element
+            return
+        self.at.children.append(_Element("hr", self.at) if tag in _DROPPED or self._beside(tag, attrs) else element)
+        self.at = element
+        if tag == "form":
+            self.forms.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -75,20 +86,27 @@ class _Tree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            if tag == self.skipped[-1]:
-                self.skipped.pop()
-        elif tag not in _VOID:
-            self._close(tag, _BLOCKS - {"p"} if tag not in _BLOCKS else frozenset())
+        if tag not in _VOID:
+            self._close((tag,), frozenset(("template", "svg")) if tag in _BLOCKS or tag in _DROPPED else _BLOCKS - {"p"})
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.at.children.append(data)
-
-    def _close(self, tag: str, borders: frozenset[str] | set[str]) -> None:
-        """Leave the nearest open element of this name, unless one of ``borders`` is nearer."""
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
+        self.at.children.append(data)
+
+    def close(self) -> None:
+        """Finish the tree and empty the forms that hold little running text, by itself and against the page's."""
+        super().close()
+        if self.forms:
+            least = min(_FORM_TEXT, _running_text(self.root) / 2)
+            for form in self.forms:
+                if _running_text(form) < max(least, 1):
+                    form.children = []
+
+    def _close(self, tags: tuple[str, ...], borders: frozenset[str]) -> None:
+        """Leave the nearest open element of these names, unless one of ``borders`` is nearer."""
         element = self.at
-        while element.parent and element.tag != tag:
+        while element.parent and element.tag not in tags:
             if element.tag in borders:
                 return
             element = element.parent
@@ -136,6 +154,11 @@ def _blocks(element: _Element) -> Iterator[tuple[_Element, str, int]]:
         yield holder, joined, min(linked, len(joined))
 
 
+def _running_text(element: _Element) -> int:
+    """Characters in blocks that are longer than labels and not mostly links."""
+    return sum(len(text) for _, text, linked in _blocks(element) if len(text) >= 25 and 2 * linked < len(text))
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by line breaks; empty if there is none."""
     if not html:
