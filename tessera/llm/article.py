@@ -3,7 +3,7 @@
 Blocks of text give points for their length and commas to the elements around
 them; an element's points are discounted by the share of its text that is in links.
 The best element, or the article that it is part of, holds the main text, and
-siblings that score well enough belong to it.
+what stands beside it belongs to it, unless it is mostly links.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ _NEVER = frozenset("""ad ads advert advertisement adverts comment comments conse
 _RARELY = frozenset("""alert banner breadcrumb breadcrumbs footer header masthead menu modal nav navbar navigation notice pager pagination popup
     related share sharing sidebar social subscribe toolbar widget""".split())
 _MAYBE = frozenset("article body content main".split())
-_SIBLING_SHARE = 0.2
 #: Open elements that the start of another ends, as their own end tags may be left out; none of ``_LISTS`` may stand between.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "caption"),
              "thead": ("caption",), "tbody": ("thead", "tbody", "caption"), "tfoot": ("thead", "tbody", "caption")}
@@ -185,18 +184,16 @@ def main_text(html: str | None) -> str:
         if element.tag in ("article", "main"):
             best = element
             break
-    kept = [best]
-    if best.parent and best.tag not in ("article", "main"):
-        least = _SIBLING_SHARE * best.score()
-        kept = [e for e in best.parent.children if isinstance(e, _Element) and (e is best or _belongs(e, least))]
-    return "\n".join(text for element in kept for _, text, _ in _blocks(element))
-
-
-def _belongs(element: _Element, least: float) -> bool:
-    if element.tag in ("p", "pre", "blockquote", "h1", "h2", "h3"):
-        blocks = list(_blocks(element))
-        return 2 * sum(linked for *_, linked in blocks) < sum(len(text) for _, text, _ in blocks)
-    return element.score() >= max(least, 0.1)
+    if not best.parent or best.tag in ("article", "main"):
+        return "\n".join(text for _, text, _ in _blocks(best))
+    around = best.parent
+    around.children = [e for e in around.children if e is best or isinstance(e, str) or e.tag not in _BLOCKS or not _mostly_links(e)]
+    return "\n".join(text for holder, text, linked in _blocks(around) if holder is not around or 2 * linked < len(text))
+
+
+def _mostly_links(element: _Element) -> bool:
+    blocks = list(_blocks(element))
+    return 2 * sum(linked for *_, linked in blocks) >= sum(len(text) for _, text, _ in blocks) > 0
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
