@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.llm.article import extract_articles
 from tessera.llm.language import identify_languages, learn_dictionaries
 from tessera.llm.line_dedup import remove_repeated_passages
+from tessera.llm.merge_pieces import encode_pieces
 from tessera.llm.mixing import mix_sources
 from tessera.llm.near_dups import near_duplicates
 from tessera.llm.packing import pack_documents
@@ -89,3 +90,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that stand elsewhere in the corpus already."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return remove_repeated_passages(docs)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every text's SentencePiece ids, and the digest of the text that they stand for."""
+    found = encode_pieces(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("piece_bpe_32k.model"))
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
