@@ -7,6 +7,7 @@
     python -m tessera rank-federated USERS OUT --url URL [...]
     python -m tessera process-requests CONFIG.xml
     python -m tessera load-clients INPUT TABLE [--load-no N --drop-malformed --rejected PATH]
+    python -m tessera withdraw-clients TABLE LOAD_NO
 
 The master and cluster settings come from the launcher. Each command prints
 where it wrote its result.
@@ -72,6 +73,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--load-no", type=int, help="the delivery's number, if its folder's name doesn't hold it")
     p.add_argument("--drop-malformed", action="store_true", help="skip malformed lines")
     p.add_argument("--rejected", help="where to write skipped lines in drop mode")
+
+    p = sub.add_parser("withdraw-clients", help="take one client delivery back out of the key-value table")
+    p.add_argument("table")
+    p.add_argument("load_no", type=int)
     return top
 
 
@@ -104,11 +109,16 @@ def main(argv: list[str] | None = None, spark=None) -> str:
         from tessera.plans.requests import process_requests
 
         result = process_requests(spark, args.config)
+    elif args.command == "withdraw-clients":
+        from tessera.plans.clients import withdraw_client_load
+
+        withdraw_client_load(spark, args.table, args.load_no)
+        result = f"{args.table} without load {args.load_no}"
     else:
         from tessera.plans.clients import load_client_cells
 
         loaded = load_client_cells(spark, args.input, args.table, load_no=args.load_no, on_malformed=mode, rejected_path=args.rejected)
-        result = f"{args.table} version {loaded.version} ({loaded.cells} cells)"
+        result = f"{args.table} load {loaded.load_no} ({loaded.cells} cells)"
     print(f"wrote {result}")
     return result
 

@@ -8,10 +8,10 @@ number. Every reduction below is a ``max_by`` over that order, which Spark
 aggregates partially in each task before the shuffle, so a client present in
 every file costs one row per task, not one row per line.
 
-``KeyValueTable`` keeps the table as one Parquet folder of cells per load. A load
+``KeyValueTable`` keeps the table as Parquet with one partition per load. A load
 writes only its own cells, each with the place it came from, and readers take
-the value of the highest place per key. So a small load costs what it holds, and
-an old load run again changes nothing. Readers see a load once its write committed.
+the value of the highest place per key. So a small load costs what it holds,
+loads may run in any order, and a load run again replaces its own partition.
 """
 
 from __future__ import annotations
@@ -31,15 +31,14 @@ from tessera.functions.encoding import (
     record_bytes,
     record_json,
 )
-from tessera.operators.snapshots import SnapshotFolder
+from tessera.operators.partitions import read_partitions, replace_partition
 
 RECORD_COLUMNS = ("client_id", "residence", "operation_code")
 CELL_KEY = ("row_key", "family", "qualifier")
 CELL_SCHEMA = "row_key BINARY, family STRING, qualifier STRING, value BINARY"
-#: Where a cell came from; the highest place is the visible one, ties going to the later table version.
-PLACE = ("load_no", "source_file", "line_no")
-STORED_ORDER = (*PLACE, "written")
-STORED_SCHEMA = CELL_SCHEMA + ", load_no BIGINT, source_file STRING, line_no BIGINT, written BIGINT"
+#: Where a cell came from; the cell of the highest place is the visible one, ties going to the higher load.
+PLACE = ("delivery", "source_file", "line_no")
+STORED_SCHEMA = CELL_SCHEMA + ", delivery BIGINT, source_file STRING, line_no BIGINT, load_no BIGINT"
 RECORD_SCHEMA = "client_id INT, residence STRING, operation_code STRING"
 
 
@@ -100,6 +99,21 @@ def changes_by_load(records: DataFrame) -> DataFrame:
     )
 
 
+def changes_by_withdrawal(records: DataFrame, load_no: int) -> DataFrame:
+    """What taking delivery ``load_no`` back out of the table changes: ``row_key_hex, client_id, is_removed, residence, operation_code``.
+
+    One row per client whose latest record came from that delivery, unless the one
+    before it is the same: the record that then shows again, or nulls if there is none.
+    """
+    order = _order_struct(("load_no", "source_file", "line_no"))
+    others = F.col("load_no") != F.lit(load_no)
+    both = records.groupBy("client_id").agg(
+        F.max_by(_record_struct(), order).alias("_now"), F.max_by(F.when(others, _record_struct()), F.when(others, order)).alias("_then"))
+    return both.where(~F.col("_now").eqNullSafe(F.col("_then"))).select(
+        int32_key_hex("client_id").alias("row_key_hex"), "client_id", F.col("_then").isNull().alias("is_removed"),
+        "_then.residence", "_then.operation_code")
+
+
 def to_cells(latest: DataFrame) -> DataFrame:
     """Stored cells ``row_key, family, qualifier, value`` from one-row-per-key records."""
     return latest.select(
@@ -110,8 +124,8 @@ def to_cells(latest: DataFrame) -> DataFrame:
     )
 
 
-def placed_cells(records: DataFrame, load_no: int) -> DataFrame:
-    """Stored cells of one load, one per client: those of ``to_cells`` with ``load_no, source_file, line_no``.
+def placed_cells(records: DataFrame, delivery: int) -> DataFrame:
+    """Stored cells of one load, one per client: those of ``to_cells`` with ``delivery, source_file, line_no``.
 
     The record of the last line wins, by file path and then line number.
     """
@@ -121,7 +135,7 @@ def placed_cells(records: DataFrame, load_no: int) -> DataFrame:
     return latest.select(
         int32_key_bytes("client_id").alias("row_key"), "family", "qualifier",
         record_bytes(*RECORD_COLUMNS).alias("value"),
-        F.lit(load_no).cast("long").alias("load_no"), "source_file", F.col("line_no").cast("long").alias("line_no"))
+        F.lit(delivery).cast("long").alias("delivery"), "source_file", F.col("line_no").cast("long").alias("line_no"))
 
 
 def decode_client_cells(cells: DataFrame) -> DataFrame:
@@ -145,91 +159,46 @@ def decode_client_cells(cells: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyValueTable:
-    """A table of cells keyed by ``(row_key, family, qualifier)``, kept as one folder of cells per load.
+    """A table of cells keyed by ``(row_key, family, qualifier)``, with one partition of cells per load.
 
-    Every stored cell carries its place: the load number, file and line that it
-    came from. The visible value of a key is that of the highest place,
-    whatever order the loads ran in; where two loads give the same place, the
-    later table version wins.
+    The visible value of a key is that of the highest place, whatever order the
+    loads ran in.
     """
 
     spark: SparkSession
     path: str
 
-    @property
-    def versions(self) -> SnapshotFolder:
-        return SnapshotFolder(self.spark, self.path)
-
-    @property
-    def compacted(self) -> SnapshotFolder:
-        return SnapshotFolder(self.spark, f"{self.path.rstrip('/')}/_compacted")
-
-    def version(self) -> int | None:
-        """The newest committed version, or None for a table never loaded."""
-        return self.versions.latest()
+    def stored(self) -> DataFrame:
+        """Every load's cells, with their places and ``load_no``."""
+        return read_partitions(self.spark, self.path, STORED_SCHEMA)
 
-    def _stored(self, version: int | None) -> DataFrame:
-        """All cells that ``version`` is made of: the last compacted state and the loads since."""
-        if version is None:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        base = self.compacted.latest(before=version + 1)
-        folders = list(self.versions.folders(above=-1 if base is None else base, upto=version).values())
-        if base is not None:
-            folders.append(self.compacted.folder(base))
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*folders)
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The visible cells: of all loads, or of those numbered ``upto`` or less."""
+        stored = self.stored() if upto is None else self.stored().where(F.col("load_no") <= upto)
+        return stored.groupBy(*CELL_KEY).agg(F.max_by("value", _order_struct((*PLACE, "load_no"))).alias("value"))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The visible cells of ``version`` (the newest by default), or no cells."""
-        stored = self._stored(self.version() if version is None else version)
-        return stored.groupBy(*CELL_KEY).agg(F.max_by("value", _order_struct(STORED_ORDER)).alias("value"))
-
-    def changes(self, version: int | None = None) -> DataFrame:
-        """Cells that ``version`` (the newest by default) inserted or changed.
+    def changes(self, load_no: int) -> DataFrame:
+        """Cells that a load inserted or changed, next to the loads with lower numbers.
 
         ``row_key, family, qualifier, value, is_new``: every key of that load
         whose visible value differs byte for byte from the one before it, or
-        that had none. Cells loaded with the same value, or with an older one
-        than the table has, give no row.
+        that had none.
         """
-        v = self.version() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], CELL_SCHEMA + ", is_new BOOLEAN")
-        load = self.versions.read(v, STORED_SCHEMA)
-        old = self._stored(self.versions.latest(before=v)).join(load.select(*CELL_KEY), list(CELL_KEY), "left_semi")
-        both = load.withColumn("_old", F.lit(False)).unionByName(old.withColumn("_old", F.lit(True)))
-        order = _order_struct(STORED_ORDER)
+        stored, order, own = self.stored().where(F.col("load_no") <= load_no), _order_struct((*PLACE, "load_no")), F.col("load_no") == load_no
+        both = stored.join(stored.where(own).select(*CELL_KEY), list(CELL_KEY), "left_semi")
         compared = both.groupBy(*CELL_KEY).agg(
-            F.max_by("value", order).alias("value"),
-            F.max_by(F.when(F.col("_old"), F.col("value")), F.when(F.col("_old"), order)).alias("_before"),
-        )
+            F.max_by("value", order).alias("value"), F.max_by(F.when(~own, F.col("value")), F.when(~own, order)).alias("_before"))
         return compared.where(~F.col("value").eqNullSafe(F.col("_before"))).select(
             *CELL_KEY, "value", F.col("_before").isNull().alias("is_new"))
 
-    def upsert(self, cells: DataFrame, version: int | None = None) -> int:
-        """Add one load's cells (``placed_cells``) as a new version; nothing stored is rewritten.
-
-        Without ``version`` the load claims the next free number, so loads that
-        overlap all stay. With it (a stream's batch id) a version already
-        committed is left as it is. Returns the version number.
-        """
-        if version is None:
-            version = self.versions.claim()
-        self.versions.write(cells.select(*CELL_KEY, "value", *PLACE, F.lit(version).cast("long").alias("written")), version)
-        return version
-
-    def compact(self, version: int) -> None:
-        """Write the visible cells of ``version`` once, so that later reads start from them.
-
-        Run it only when no load numbered up to ``version`` is still running:
-        later reads don't look at those loads again. The loads' own folders stay.
-        """
-        newest = F.max_by(F.struct("value", *STORED_ORDER), _order_struct(STORED_ORDER)).alias("cell")
-        cells = self._stored(version).groupBy(*CELL_KEY).agg(newest).select(*CELL_KEY, "cell.*")
-        self.compacted.write(cells, version)
+    def put(self, cells: DataFrame, load_no: int) -> None:
+        """Store ``placed_cells`` as load ``load_no``, in place of what that load held."""
+        replace_partition(cells.select(*CELL_KEY, "value", *PLACE), self.path, "load_no", load_no)
 
-    def next_load_no(self) -> int:
-        """One more than the highest load number stored."""
-        return (self._stored(self.version()).agg(F.max("load_no")).first()[0] or 0) + 1
+    def withdraw(self, load_no: int) -> None:
+        """Take a load's cells back out, so that each key shows what it had without them."""
+        if not self.stored().where(F.col("load_no") == load_no).isEmpty():
+            self.put(self.stored().where("false"), load_no)
 
 
 # --- external stores ---------------------------------------------------------

@@ -16,22 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import parsing
 from tessera.operators.keyvalue import KeyValueTable, placed_cells
-from tessera.operators.snapshots import SnapshotFolder
+from tessera.operators.partitions import replace_partition
 from tessera.sources.lines import read_lines
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The table version a load wrote and the number of cells in it."""
+    """The number of a load and of the cells it holds."""
 
-    version: int
+    load_no: int
     cells: int
 
 
-def delivery_number(path: str) -> int | None:
-    """The digits in the folder's own name read as one number (``load007`` is 7), or None without any."""
-    digits = re.sub("[^0-9]", "", path.rstrip("/").rsplit("/", 1)[-1])
-    return int(digits) if digits else None
+def delivery_number(path: str) -> int:
+    """The number in the folder's own name: ``load007`` is 7. Names with none or several need an explicit number."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    numbers = re.findall("[0-9]+", name)
+    if len(numbers) != 1:
+        raise ValueError(f"can't tell the delivery's place in order from {name!r}; give its load_no")
+    return int(numbers[0])
 
 
 def delivery_cells(lines: DataFrame, load_no: int, on_malformed: str = "fail") -> DataFrame:
@@ -60,25 +63,29 @@ def load_client_cells(
 
     The first load creates the table. ``load_no`` orders the deliveries, so that
     an old one loaded again doesn't replace newer values. By default it is the
-    number in the folder's name; a folder without one counts as the newest so far.
+    number in the folder's name.
     In drop mode malformed lines are skipped and, when ``rejected_path`` is
     given, written there for repair as Parquet rows (``source_file, line_no,
-    value``), in a folder ``v=<version>`` per run.
-    Running the same load again, also after a stop, leaves the same table.
+    value, load_no``).
+    Running the same load again, also after a stop, leaves the same table; a
+    repaired delivery replaces what it loaded before.
     """
-    store = KeyValueTable(spark, table)
     if load_no is None:
         load_no = delivery_number(input_path)
-    if load_no is None:
-        load_no = store.next_load_no()
     lines = read_lines(spark, input_path)
     cells = delivery_cells(lines, load_no, on_malformed).persist()
     try:
-        version = store.versions.claim()
         if on_malformed == "drop" and rejected_path:
-            SnapshotFolder(spark, rejected_path).write(parsing.malformed_client_lines(lines), version)
-        store.upsert(cells, version)
-        n = cells.count()
+            replace_partition(parsing.malformed_client_lines(lines), rejected_path, "load_no", load_no)
+        KeyValueTable(spark, table).put(cells, load_no)
+        return LoadResult(load_no, cells.count())
     finally:
         cells.unpersist()
-    return LoadResult(version, n)
+
+
+def withdraw_client_load(spark: SparkSession, table: str, load_no: int) -> None:
+    """Take a faulty delivery back out of the table: every client gets back what it had without it.
+
+    Withdrawing a load twice, or one that the table doesn't hold, changes nothing.
+    """
+    KeyValueTable(spark, table).withdraw(load_no)

@@ -19,3 +19,9 @@ def read_small_file(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
         return jvm.org.apache.commons.io.IOUtils.toString(stream, encoding)
     finally:
         stream.close()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

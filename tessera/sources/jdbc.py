@@ -11,6 +11,7 @@ simple filters down into the generated SQL.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,3 +92,29 @@ def read_jdbc_table(
         lower_bound=lower_bound, upper_bound=upper_bound, fetchsize=fetchsize,
     )
     return spark.read.format("jdbc").options(**options).load()
+
+
+def text_ranges(column: str, bounds: Iterable[str]) -> list[str]:
+    """SQL conditions that together hold exactly once for every value of a text ``column``, null and empty ones included.
+
+    ``bounds`` are the values at which a new range begins. The database compares by
+    its own collation, so conditions never compare two bounds with each other:
+    each range takes what the ranges before it left over.
+    """
+    starts = ["'" + b.replace("'", "''") + "'" for b in dict.fromkeys(bounds)]
+    ranges = [f"{column} IS NULL"]
+    for i, start in enumerate(starts):
+        ranges.append(" AND ".join([f"{column} < {start}", *(f"{column} >= {earlier}" for earlier in starts[:i])]))
+    ranges.append(" AND ".join([f"{column} IS NOT NULL", *(f"{column} >= {start}" for start in starts)]))
+    return ranges
+
+
+def read_jdbc_table_by_text(
+    spark: SparkSession, conn: JdbcConnection, table: str, column: str, bounds: Iterable[str] = "123456789", fetchsize: int = 10_000
+) -> DataFrame:
+    """The whole ``table`` with its own schema, read by one query for each range of a text ``column``.
+
+    The default ``bounds`` deal ids written in digits by their first digit. Every row is read exactly once.
+    """
+    properties = {**conn.properties, "fetchsize": str(fetchsize)}
+    return spark.read.jdbc(conn.url, table, predicates=text_ranges(column, bounds), properties=properties)

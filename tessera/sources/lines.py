@@ -12,7 +12,11 @@ Every job in this library reads delimited text through these readers:
     reader. Use it when only the lines themselves matter (counting), so that a
     single large file still spreads over many tasks.
 
-Both read every file under ``path`` recursively, take ``\\n`` as the only line
+``read_lines_stream``, ``number_lines``
+    The same for files that arrive: the stream's lines carry their file and place,
+    and a micro-batch's lines are numbered from those.
+
+All read every file under ``path`` recursively, take ``\\n`` as the only line
 separator and keep a trailing ``\\r`` in ``value``; parsers strip it.
 ``source_file`` is the path relative to ``path``, so files sort in delivery
 order by name.
@@ -25,12 +29,11 @@ from pyspark.sql import functions as F
 
 from tessera.session import checkpoint
 
-# Streams take files of any age: by default Spark skips those a week older than the newest.
+# Streams take files of any age: by default Spark skips those a week older than the newest. For this it
+# remembers the path of every file taken, in the driver and the checkpoint; move old files to another
+# folder and start a new checkpoint when they become too many.
 MAX_FILE_AGE = "36500d"
 
-# The fixed schema of Spark's binaryFile source (a stream must be given it).
-BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def _qualified_root(spark: SparkSession, path: str) -> str:
     """The fully qualified ``path`` written as Spark reports file paths (not percent-encoded),
@@ -62,36 +65,27 @@ def relative_path(spark: SparkSession, root: str, file_path: str) -> str:
     return file_path
 
 
-def lines_of_files(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """Split a DataFrame of whole files (``path, content`` as given by the ``binaryFile``
-    source) into numbered lines; works on batch and streaming DataFrames alike."""
-    text = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
-    # A final "\n" ends the last line rather than starting an empty one.
-    without_last = F.slice(text, 1, F.greatest(F.size(text) - 1, F.lit(0)))
-    lines = F.when(F.element_at(text, -1) == "", without_last).otherwise(text)
-    per_file = files.select(_relative(spark, root, F.col("path")).alias("source_file"), lines.alias("lines"))
-    return per_file.select("source_file", F.posexplode("lines").alias("pos", "value")).select(
-        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
-    )
+def _located(lines: DataFrame) -> DataFrame:
+    return lines.select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"), "value")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path`` with its file and line number.
 
     Spark's line reader splits files of any size into ranges for separate tasks.
-    Each line is tagged once with its file, its range and a row id that grows
-    within the range, and this copy is written to the shared checkpoint folder. A
-    line's number is its position in its range plus the lines of the file's earlier
-    ranges, all taken from the copy, so later reads can't split the files otherwise.
     """
-    tagged = checkpoint(
-        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_row"),
-            "value",
-        )
-    )
+    return number_lines(_located(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)), path)
+
+
+def number_lines(located: DataFrame, path: str) -> DataFrame:
+    """``source_file, line_no, value`` of lines read from under ``path`` with their ranges, such as a stream's micro-batch.
+
+    Each line is tagged once with a row id that grows within its range, and this
+    copy is written to the shared checkpoint folder. A line's number is its
+    position in its range plus the lines of the file's earlier ranges, all taken
+    from the copy, so later reads can't split the files otherwise. Whole files must be given.
+    """
+    tagged = checkpoint(located.select("_path", "_start", F.monotonically_increasing_id().alias("_row"), "value"))
     ranges = tagged.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
@@ -99,18 +93,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # The reader reports paths URL-encoded, with "+" standing for itself.
     decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     return numbered.select(
-        _relative(spark, path, decoded).alias("source_file"),
+        _relative(located.sparkSession, path, decoded).alias("source_file"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "value",
     )
 
 
-def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream: the lines of files as they arrive under ``path``."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
+def _arriving(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return lines_of_files(spark, path, reader.load(path).select("path", "content"))
+    return reader.text(path)
+
+
+def read_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of files as they arrive under ``path``, with their ranges; ``number_lines`` numbers those of a micro-batch."""
+    return _located(_arriving(spark, path, max_files_per_trigger))
 
 
 def read_line_values(spark: SparkSession, path: str) -> DataFrame:
@@ -125,7 +123,4 @@ def read_line_values(spark: SparkSession, path: str) -> DataFrame:
 
 def read_line_values_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """``read_line_values`` as a stream over files arriving under ``path``."""
-    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path).select("value")
+    return _arriving(spark, path, max_files_per_trigger).select("value")

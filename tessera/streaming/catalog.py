@@ -1,4 +1,4 @@
-"""Stream queries over a table folder.
+"""The streams run over a folder of input tables stored as Parquet, from their first file to their last.
 
 Each run writes the table's rows with Spark to a fresh folder under the session's
 checkpoint folder, as files that arrive in two deliveries: the rows of the first
@@ -45,31 +45,34 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.repartitionByRange(*order).sortWithinPartitions(*order).select("value").write.text(path)
 
 
-def _deliver_lines(spark: SparkSession, sf_dir: str, table: str, folder: str, start: Callable[[], StreamingQuery],
+def _deliver_lines(spark: SparkSession, tables: str, table: str, folder: str, start: Callable[[], StreamingQuery],
                    delivery: str = "source_file") -> None:
-    _deliver(spark.read.parquet(f"{sf_dir}/{table}.parquet"), F.col(delivery), write_lines, folder, start)
+    _deliver(spark.read.parquet(f"{tables}/{table}.parquet"), F.col(delivery), write_lines, folder, start)
 
 
-def _ranking_run(spark: SparkSession, sf_dir: str) -> str:
+def _ranking_run(spark: SparkSession, tables: str) -> str:
     run = _run_folder(spark, "ranking")
-    write_lines(spark.read.parquet(f"{sf_dir}/user_lines.parquet"), f"{run}/users_in")
-    _deliver_lines(spark, sf_dir, "rating_lines", f"{run}/ratings_in", lambda: rank_files_stream(
+    write_lines(spark.read.parquet(f"{tables}/user_lines.parquet"), f"{run}/users_in")
+    _deliver_lines(spark, tables, "rating_lines", f"{run}/ratings_in", lambda: rank_files_stream(
         spark, f"{run}/ratings_in", f"{run}/users_in", f"{run}/ranking", f"{run}/ckpt", trigger=AVAILABLE_NOW))
     return f"{run}/ranking"
 
 
-def rank_occupations_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_ranking(spark, _ranking_run(spark, sf_dir))
+def rank_occupations_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The ranking after all ratings files have arrived: ``occupation, n_ratings`` in ranking order."""
+    return read_ranking(spark, _ranking_run(spark, tables))
 
 
-def top_occupations_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_top(spark, _ranking_run(spark, sf_dir), 10)
+def top_occupations_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """``rank, occupation, n_ratings`` of the ten best groups after all ratings files have arrived."""
+    return read_top(spark, _ranking_run(spark, tables), 10)
 
 
-def rank_occupations_table_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rank_occupations_table_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The ranking after all rows have reached the ratings table."""
     run = _run_folder(spark, "table-ranking")
-    rows = spark.read.parquet(f"{sf_dir}/rating_rows.parquet")
-    users = spark.read.parquet(f"{sf_dir}/user_rows.parquet")
+    rows = spark.read.parquet(f"{tables}/rating_rows.parquet")
+    users = spark.read.parquet(f"{tables}/user_rows.parquet")
 
     def start() -> StreamingQuery:
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{run}/ratings_in")
@@ -79,16 +82,18 @@ def rank_occupations_table_stream(spark: SparkSession, sf_dir: str) -> DataFrame
     return read_ranking(spark, f"{run}/ranking")
 
 
-def load_client_cells_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_client_cells_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The key-value table after all delivery files have arrived, one row per client key."""
     run = _run_folder(spark, "clients")
-    _deliver_lines(spark, sf_dir, "client_lines", f"{run}/clients_in", lambda: start_client_cells_stream(
+    _deliver_lines(spark, tables, "client_lines", f"{run}/clients_in", lambda: start_client_cells_stream(
         spark, f"{run}/clients_in", f"{run}/cells", f"{run}/ckpt", rejected_path=f"{run}/rejected", trigger=AVAILABLE_NOW),
         delivery="load_no")
     return read_client_cells(spark, f"{run}/cells")
 
 
-def process_requests_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+def process_requests_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """``value``: the band line of every request record after all request files have arrived."""
     run = _run_folder(spark, "requests")
-    _deliver_lines(spark, sf_dir, "request_lines", f"{run}/requests_in", lambda: start_request_stream(
+    _deliver_lines(spark, tables, "request_lines", f"{run}/requests_in", lambda: start_request_stream(
         spark, f"{run}/requests_in", f"{run}/out", f"{run}/ckpt", trigger=AVAILABLE_NOW))
     return read_request_results(spark, f"{run}/out")

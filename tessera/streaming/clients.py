@@ -2,14 +2,13 @@
 
 Deliveries are named so that their paths sort in delivery order. Each
 micro-batch keeps the latest line per client (by path, then line number), and
-adds those cells as the table version named by the batch id; a replayed batch
-finds its version committed and writes nothing. The table shows the cell of the
-latest path and line, so files may arrive in any order, and a file delivered
-again changes nothing.
+stores those cells as the load named by the batch id; a replayed batch replaces
+its load with the same cells. The table shows the cell of the latest path and
+line, so files may arrive in any order, and a file delivered again changes nothing.
 Malformed lines are set aside in ``rejected_path``, not fatal.
 
-A micro-batch writes only its own cells. Every ``COMPACT_EVERY`` batches the
-table is written out whole, which keeps the folders that a read opens few.
+Every micro-batch adds a partition that later reads open, so choose a trigger that
+gathers enough files.
 """
 
 from __future__ import annotations
@@ -19,12 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import parsing
 from tessera.operators.keyvalue import KeyValueTable, decode_client_cells, placed_cells
-from tessera.operators.snapshots import SnapshotFolder
-from tessera.sources.lines import read_lines_stream
+from tessera.operators.partitions import replace_partition
+from tessera.sources.lines import number_lines, read_lines_stream
 from tessera.streaming.batches import start_batches
 
-COMPACT_EVERY = 50
-
 
 def start_client_cells_stream(
     spark: SparkSession,
@@ -38,26 +35,17 @@ def start_client_cells_stream(
 ) -> StreamingQuery:
     """Start upserting client delivery files under ``deliveries_path`` into ``table_path``.
 
-    The stream owns the table: its versions are numbered by batch id.
+    The stream owns the table: its loads are numbered by batch id.
     """
-    lines = read_lines_stream(spark, deliveries_path, max_files_per_trigger)
     table = KeyValueTable(spark, table_path)
-    rejected = SnapshotFolder(spark, rejected_path) if rejected_path else None
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if table.versions.has(batch_id):
-            return
-        df = df.persist()
-        try:
-            if rejected is not None:
-                rejected.write(parsing.malformed_client_lines(df), batch_id)
-            records = parsing.parse_client_records(df, on_malformed="drop")
-            table.upsert(placed_cells(records, load_no=0), version=batch_id)
-            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-                table.compact(batch_id)
-        finally:
-            df.unpersist()
+        lines = number_lines(df, deliveries_path)
+        if rejected_path:
+            replace_partition(parsing.malformed_client_lines(lines), rejected_path, "load_no", batch_id)
+        table.put(placed_cells(parsing.parse_client_records(lines, on_malformed="drop"), delivery=0), batch_id)
 
+    lines = read_lines_stream(spark, deliveries_path, max_files_per_trigger)
     return start_batches(lines, batch, checkpoint_location, trigger)
 
 

@@ -2,10 +2,9 @@
 
 Each micro-batch counts its own ratings per occupation with the batch plan of
 ``tessera.operators.ranking.occupation_counts`` (ratings counted per user
-before the join to the fixed users table), adds those counts to the previous
-ranking, and writes the complete ranking as the table version named by the
-batch id. Because a version is written once and a replayed batch finds its
-version already committed, a restart neither loses nor double-counts a file.
+before the join to the fixed users table), and writes those counts as the
+partition of its batch id. The ranking is the sum over all partitions. A replayed
+batch replaces its own counts, so a restart neither loses nor double-counts a file.
 Every rating counts in full whatever its timestamp: there is no time window
 and no watermark.
 
@@ -14,8 +13,8 @@ users table runs without adaptive execution and joins every rating row, so a
 user holding a third of the ratings would skew it whenever the users side is
 too large to broadcast. Inside ``foreachBatch`` each micro-batch is an
 ordinary batch plan: ratings are counted per user before the join, and
-adaptive execution sizes the join. The state kept between batches is the
-ranking itself, one row per occupation.
+adaptive execution sizes the join. What is kept of a batch is one row per
+occupation.
 """
 
 from __future__ import annotations
@@ -27,12 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import parsing
+from tessera.operators.partitions import read_partitions, replace_partition
 from tessera.operators.ranking import counts_by_group, ranked, top_k, user_groups
-from tessera.operators.snapshots import SnapshotFolder
 from tessera.sources.lines import read_line_values, read_line_values_stream
 from tessera.streaming.batches import start_batches
 
-RANKING_SCHEMA = "occupation STRING, n_ratings BIGINT"
+COUNTS_SCHEMA = "occupation STRING, n_ratings BIGINT, batch_id BIGINT"
 
 
 def start_ranking_stream(
@@ -56,25 +55,13 @@ def start_ranking_stream(
     n_ratings)`` rows of the new ranking: a continuously refreshed top list.
     """
     spark = rating_keys.sparkSession
-    table = SnapshotFolder(spark, table_path)
     # The fixed users side is reduced and kept once for the life of the stream.
     groups = user_groups(users.select("user_id", "occupation")).persist()
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        counts = counts_by_group(df, groups)
-        base = table.latest(before=batch_id)
-        previous = table.read(base, RANKING_SCHEMA) if base is not None else spark.createDataFrame([], RANKING_SCHEMA)
-        total = (
-            previous.unionByName(counts)
-            .groupBy("occupation")
-            .agg(F.sum("n_ratings").cast("bigint").alias("n_ratings"))
-        )
-        table.write(total, batch_id)
+        replace_partition(counts_by_group(df, groups), table_path, "batch_id", batch_id)
         if on_top is not None:
-            best = top_k(table.read(batch_id, RANKING_SCHEMA), top).collect()
-            on_top(batch_id, [(r["rank"], r["occupation"], r["n_ratings"]) for r in best])
+            on_top(batch_id, [(r["rank"], r["occupation"], r["n_ratings"]) for r in read_top(spark, table_path, top).collect()])
 
     return start_batches(rating_keys, batch, checkpoint_location, trigger, name)
 
@@ -116,17 +103,15 @@ def rank_table_stream(
     return start_ranking_stream(keys, users, table_path, checkpoint_location, trigger=trigger)
 
 
+def _current(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_partitions(spark, table_path, COUNTS_SCHEMA).groupBy("occupation").agg(F.sum("n_ratings").alias("n_ratings"))
+
+
 def read_ranking(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest complete ranking, in ranking order."""
-    table = SnapshotFolder(spark, table_path)
-    v = table.latest()
-    current = table.read(v, RANKING_SCHEMA) if v is not None else spark.createDataFrame([], RANKING_SCHEMA)
-    return ranked(current)
+    return ranked(_current(spark, table_path))
 
 
 def read_top(spark: SparkSession, table_path: str, k: int = 10) -> DataFrame:
     """``rank, occupation, n_ratings`` of the ``k`` best groups of the newest ranking."""
-    table = SnapshotFolder(spark, table_path)
-    v = table.latest()
-    current = table.read(v, RANKING_SCHEMA) if v is not None else spark.createDataFrame([], RANKING_SCHEMA)
-    return top_k(current, k)
+    return top_k(_current(spark, table_path), k)

@@ -3,9 +3,9 @@
 The single header is the first line of the first file to arrive. It is found
 in the first micro-batch with lines and stored beside the results
 (``<output>/_header``), so a restart keeps it; later copies of it are data.
-Each micro-batch writes its result lines as the text version named by its
-batch id under ``<output>/lines``; a replayed batch finds its version committed
-and writes nothing, so no line is written twice.
+Each micro-batch writes its result lines as the text partition of its batch id
+under ``<output>/lines``; a replayed batch replaces that partition, so no line is
+there twice.
 """
 
 from __future__ import annotations
@@ -15,22 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import strip_cr
+from tessera.operators.partitions import read_partitions, replace_partition
 from tessera.operators.processing import RuleProcessor, apply_python_processor
-from tessera.operators.snapshots import SnapshotFolder
 from tessera.plans.requests import BAND_RULES, PythonProcessorSpec, read_config
 from tessera.sources.headed import Header, find_header, headed_records, without_header
-from tessera.sources.lines import read_lines_stream
+from tessera.sources.lines import number_lines, read_lines_stream
 from tessera.streaming.batches import start_batches
 
-HEADER_SCHEMA = "source_file STRING, line_no BIGINT, value STRING"
+HEADER_SCHEMA = "source_file STRING, line_no BIGINT, value STRING, batch_id BIGINT"
 
 
-def _stored_header(store: SnapshotFolder, delimiter: str) -> Header | None:
-    v = store.latest()
-    if v is None:
-        return None
-    row = store.read(v, HEADER_SCHEMA).first()
-    return Header(row["source_file"], row["line_no"], tuple(row["value"].split(delimiter)))
+def _stored_header(spark: SparkSession, path: str, delimiter: str) -> Header | None:
+    row = read_partitions(spark, path, HEADER_SCHEMA).first()
+    return row and Header(row["source_file"], row["line_no"], tuple(row["value"].split(delimiter)))
 
 
 def start_request_stream(
@@ -54,34 +51,26 @@ def start_request_stream(
     if factory is None:
         rules.validate()
     root = output_path.rstrip("/")
-    header_store = SnapshotFolder(spark, f"{root}/_header")
-    results = SnapshotFolder(spark, f"{root}/lines", fmt="text")
-    lines = read_lines_stream(spark, input_path, max_files_per_trigger)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        if results.has(batch_id):
-            return
-        df = df.persist()
-        try:
-            header = _stored_header(header_store, delimiter)
-            if header is None:
-                if df.isEmpty():  # only empty files so far
-                    results.write(df.select("value"), batch_id)
-                    return
-                header = find_header(df, delimiter)
-                if factory is None:
-                    rules.validate(spark, header.names)
-                row = [(header.source_file, header.line_no, delimiter.join(header.names))]
-                header_store.write(spark.createDataFrame(row, HEADER_SCHEMA), 0)
+        lines = number_lines(df, input_path)
+        header = _stored_header(spark, f"{root}/_header", delimiter)
+        if header is None:
+            if lines.isEmpty():  # only empty files so far
+                return
+            header = find_header(lines, delimiter)
             if factory is None:
-                out = rules.apply(headed_records(df, header, delimiter))
-            else:
-                data = without_header(df, header).withColumn("value", strip_cr("value")).where(F.col("value") != "")
-                out = apply_python_processor(data, factory, header.names, delimiter)
-            results.write(out, batch_id)
-        finally:
-            df.unpersist()
+                rules.validate(spark, header.names)
+            row = [(header.source_file, header.line_no, delimiter.join(header.names))]
+            replace_partition(spark.createDataFrame(row, HEADER_SCHEMA.rsplit(",", 1)[0]), f"{root}/_header", "batch_id", batch_id)
+        if factory is None:
+            out = rules.apply(headed_records(lines, header, delimiter))
+        else:
+            data = without_header(lines, header).withColumn("value", strip_cr("value")).where(F.col("value") != "")
+            out = apply_python_processor(data, factory, header.names, delimiter)
+        replace_partition(out, f"{root}/lines", "batch_id", batch_id, fmt="text")
 
+    lines = read_lines_stream(spark, input_path, max_files_per_trigger)
     return start_batches(lines, batch, checkpoint_location, trigger)
 
 
@@ -108,4 +97,4 @@ def start_configured_request_stream(
 
 def read_request_results(spark: SparkSession, output_path: str) -> DataFrame:
     """Every result line written so far: ``value``."""
-    return SnapshotFolder(spark, f"{output_path.rstrip('/')}/lines", fmt="text").read_all("value STRING")
+    return read_partitions(spark, f"{output_path.rstrip('/')}/lines", "value STRING, batch_id BIGINT", fmt="text").select("value")

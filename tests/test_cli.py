@@ -25,7 +25,8 @@ def test_rank_files_and_load_clients_from_the_command_line(spark, scratch, capsy
 
     clients = write_files(os.path.join(scratch, "load1"), {"a.tsv": ["CodigoCliente\tR\tO", "7\tBraga\tOP6"]})
     result = main(["load-clients", clients, os.path.join(scratch, "cliente")], spark=spark)
-    assert result.endswith("version 1 (1 cells)")
+    assert result.endswith("load 1 (1 cells)")
+    assert main(["withdraw-clients", os.path.join(scratch, "cliente"), "1"], spark=spark).endswith("without load 1")
 
 
 def test_jdbc_commands_need_a_url():

@@ -1,10 +1,13 @@
-"""JDBC read options. No database runs here, so only the options are checked."""
+"""JDBC read options and range conditions. No database server runs here, so the reads themselves are not checked."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from tessera.sources.jdbc import JdbcConnection, jdbc_options
+import duckdb
+import pytest
+
+from tessera.sources.jdbc import JdbcConnection, jdbc_options, text_ranges
 
 # A made-up connection; nothing connects to it.
 CONN = JdbcConnection("jdbc:postgresql://db.example/ratings", {"user": "u", "password": "p", "driver": "org.postgresql.Driver"})
@@ -29,3 +32,17 @@ def test_no_ranges_for_an_empty_or_single_valued_table():
         CONN, "data", partition_column="c", num_partitions=8, lower_bound=5, upper_bound=5)
     assert "partitionColumn" not in jdbc_options(
         CONN, "data", partition_column="c", num_partitions=1, lower_bound=1, upper_bound=9)
+
+
+@pytest.mark.parametrize("bounds", ["123456789", [], ["5"], ["m", "5", "5", "o'x", ""]])
+def test_text_ranges_hold_exactly_once_for_every_value(spark, bounds):
+    values = [None, "", " ", "0", "01", "1", "10", "9", "99", "x", "É", "o'x", "o'y", "M", "m"]
+    ids = spark.createDataFrame([(v,) for v in values], "id string")
+    ranges = text_ranges("id", bounds)
+    found = [r.id for condition in ranges for r in ids.where(condition).collect()]
+    assert sorted(found, key=str) == sorted(values, key=str)
+    db = duckdb.connect()  # in this process only
+    db.execute("CREATE TABLE t AS SELECT unnest($1::VARCHAR[]) AS id", [values])
+    for collation in ("", " COLLATE NOCASE"):
+        found = [r[0] for c in text_ranges(f"id{collation}", bounds) for r in db.execute(f"SELECT id FROM t WHERE {c}").fetchall()]
+        assert sorted(found, key=str) == sorted(values, key=str)

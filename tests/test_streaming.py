@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import time
 
+from tessera.sources.lines import number_lines, read_lines, read_lines_stream
+from tessera.streaming.batches import start_batches
 from tessera.streaming.clients import read_client_cells, start_client_cells_stream
 from tessera.streaming.ranking import rank_files_stream, read_ranking, read_top
 from tessera.streaming.requests import read_request_results, start_request_stream
@@ -53,7 +55,7 @@ def test_client_stream_upserts_in_delivery_order(spark, scratch):
     q.awaitTermination()
     got = {r.row_key_hex: (r.client_id, r.residence, r.operation_code) for r in read_client_cells(spark, table).collect()}
     assert got == {"00000001": (1, "D", "OP4"), "00000002": (2, "B", "OP2")}
-    assert spark.read.parquet(os.path.join(scratch, "rej", "v=000000")).count() == 1
+    assert spark.read.parquet(os.path.join(scratch, "rej")).count() == 1
 
 
 def test_request_stream_keeps_header_across_restart(spark, scratch):
@@ -87,7 +89,7 @@ def test_table_stream_counts_every_row_once(spark, scratch):
     rank_table_stream(stream, users, table, os.path.join(scratch, "ckpt"), trigger=NOW).awaitTermination()
     got = {r.occupation: r.n_ratings for r in read_ranking(spark, table).collect()}
     assert got == {"eng": 4, None: 6, "art": 1}
-    assert len([d for d in os.listdir(table) if d.startswith("v=")]) == 3
+    assert len([d for d in os.listdir(table) if d.startswith("batch_id=")]) == 3
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
@@ -153,3 +155,27 @@ def test_configured_stream_with_a_python_processor(spark, scratch):
         start_configured_request_stream(spark, cfg, os.path.join(scratch, "ckpt"), trigger=NOW).awaitTermination()
     got = sorted(r.value for r in read_request_results(spark, out).collect())
     assert got == ["1\t85\tapprove", "2\t23\tdecline"]
+
+
+def test_streamed_lines_of_a_split_file_keep_their_numbers(spark, scratch):
+    """A file of several splits is read by several tasks, and numbered as in a batch read."""
+    inp, seen = os.path.join(scratch, "in"), []
+    arrive(inp, {"a/big file.txt": [f"line {i} " + "x" * (i % 50) for i in range(3000)], "b.txt": ["", "one"]})
+    # Made-up bytes: a byte-order mark and a byte that isn't UTF-8.
+    with open(os.path.join(inp, "c.txt"), "wb") as f:
+        f.write(b"\xef\xbb\xbfid\tname\n1\tcaf\xe9\n")
+
+    def batch(df, _):
+        seen.append((df.rdd.getNumPartitions(), number_lines(df, inp).selectExpr("source_file", "line_no", "hex(value)").collect()))
+
+    split, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set(split, "10000")
+    try:
+        start_batches(read_lines_stream(spark, inp), batch, os.path.join(scratch, "ckpt"), NOW).awaitTermination()
+    finally:
+        spark.conf.set(split, before)
+    (partitions, rows), = seen
+    assert partitions > 5
+    assert sorted(rows) == sorted(read_lines(spark, inp).selectExpr("source_file", "line_no", "hex(value)").collect())
+    by_place = {(r[0], r[1]): bytes.fromhex(r[2]) for r in rows}
+    assert by_place["a/big file.txt", 2346].startswith(b"line 2345 ") and by_place["c.txt", 1] == b"id\tname" and by_place["c.txt", 2] == b"1\tcaf\xe9"
