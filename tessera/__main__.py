@@ -4,10 +4,12 @@
     python -m tessera rank-tables OUT --url URL [--user U --password P --driver D]
                                       [--ratings-table data --users-table userinfo]
                                       [--partition-column C --partitions N] [--partitioned]
+    python -m tessera rank-genders OUT --url URL [...]
     python -m tessera rank-federated USERS OUT --url URL [...]
     python -m tessera process-requests CONFIG.xml
     python -m tessera load-clients INPUT TABLE [--load-no N --drop-malformed --rejected PATH]
     python -m tessera withdraw-clients TABLE LOAD_NO
+    python -m tessera load-ratings INPUT TABLE REJECTED
 
 The master and cluster settings come from the launcher. Each command prints
 where it wrote its result.
@@ -57,6 +59,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--users-partitions", type=int, help="number of parallel range reads of the users table")
     p.add_argument("--partitioned", action="store_true", help="write ordered part files")
 
+    p = sub.add_parser("rank-genders", help="rank occupations within each gender from the ratings and users tables")
+    p.add_argument("out")
+    _add_jdbc(p)
+    p.add_argument("--users-table", default="userinfo")
+
     p = sub.add_parser("rank-federated", help="rank occupations from the ratings table and users text")
     p.add_argument("users")
     p.add_argument("out")
@@ -77,6 +84,11 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("withdraw-clients", help="take one client delivery back out of the key-value table")
     p.add_argument("table")
     p.add_argument("load_no", type=int)
+
+    p = sub.add_parser("load-ratings", help="load ratings text into a ratings table")
+    p.add_argument("input")
+    p.add_argument("table")
+    p.add_argument("rejected", help="where malformed lines are kept")
     return top
 
 
@@ -98,6 +110,17 @@ def main(argv: list[str] | None = None, spark=None) -> str:
             partition_column=args.partition_column, num_partitions=args.partitions, partitioned=args.partitioned,
             users_partition_column=args.users_partition_column, users_num_partitions=args.users_partitions,
         ).path
+    elif args.command == "rank-genders":
+        from tessera.plans.ranking import rank_by_gender_from_database
+
+        result = rank_by_gender_from_database(
+            spark, _connection(args), args.out, ratings_table=args.ratings_table, users_table=args.users_table,
+            partition_column=args.partition_column, num_partitions=args.partitions)
+    elif args.command == "load-ratings":
+        from tessera.plans.rating_table import load_rating_table
+
+        load_rating_table(spark, args.input, args.table, args.rejected)
+        result = args.table
     elif args.command == "rank-federated":
         from tessera.plans.ranking import rank_federated_from_database
 

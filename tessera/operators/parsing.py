@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import SIGNED_DIGITS, parse_int32
-from tessera.functions.text import before_first, field, split_strict, strip_cr
+from tessera.functions.text import before_first, field, split_all, split_strict, strip_cr
 
 RATINGS_DELIMITER = "\t"
 USERS_DELIMITER = "|"
@@ -71,6 +71,33 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*_position_columns(lines), rating_key("value").alias("user_id"))
 
 
+def _typed_ratings(lines: DataFrame) -> DataFrame:
+    """``lines`` without carriage returns, with their fields and whether they are well-formed."""
+    fields = split_all("value", RATINGS_DELIMITER)
+    item, rating, seconds = (field(F.col("_fields"), i) for i in (1, 2, 3))
+    whole = item.rlike(r"^[0-9]+\z") & item.try_cast("bigint").isNotNull()
+    return lines.withColumn("value", clean_line("value")).withColumn("_fields", fields).withColumn(
+        "_ok", F.coalesce(whole & rating.rlike(r"^[1-5]?\z") & seconds.rlike(r"^[0-9]{1,10}\z"), F.lit(False)))
+
+
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """``source_file, line_no, user_id, item_id, rating, rated_at`` of every well-formed ratings line.
+
+    The first four tab-separated fields are the user, the item as digits within
+    BIGINT, a rating from 1 to 5 or nothing (null), and the epoch seconds. The
+    user is taken as written. Repeated lines each give a row.
+    """
+    user, item, rating, seconds = (field(F.col("_fields"), i) for i in range(4))
+    return _typed_ratings(lines).where("_ok").select(
+        *_position_columns(lines), user.alias("user_id"), item.try_cast("bigint").alias("item_id"), rating.try_cast("int").alias("rating"),
+        F.timestamp_seconds(seconds.try_cast("bigint")).alias("rated_at"))
+
+
+def malformed_rating_lines(lines: DataFrame) -> DataFrame:
+    """``source_file, line_no, value`` of every ratings line that ``parse_ratings`` leaves out, blank ones included."""
+    return _typed_ratings(lines).where("NOT _ok").select(*_position_columns(lines), "value")
+
+
 # --- users -----------------------------------------------------------------
 
 

@@ -17,8 +17,12 @@ def replace_partition(rows: DataFrame, path: str, column: str, number: int, fmt:
     if rows.isEmpty():  # a dynamic overwrite leaves a partition alone that gets no row
         rows.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{column}={number}")
         return
-    numbered = rows.withColumn(column, F.lit(number).cast("long"))
-    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).format(fmt).save(path)
+    replace_partitions(rows.withColumn(column, F.lit(number).cast("long")), path, column, fmt)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
+    """Write ``rows`` in place of what the table at ``path`` has for their values of ``column``; other partitions stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).format(fmt).save(path)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:

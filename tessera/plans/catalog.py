@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import keyvalue, parsing, quality
+from tessera.operators import items, keyvalue, parsing, quality, recommend
 from tessera.operators.ranking import count_by_key, ranked, top_k
+from tessera.operators.reconcile import users_that_differ
 from tessera.plans import ranking as ranking_plans
 from tessera.plans import requests as request_plans
 from tessera.sources import headed
@@ -65,6 +66,16 @@ def scan_rating_table(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, RATING_ROWS).select("user_id", "item_id", "rating", "rated_at", "loaded_at")
 
 
+def scan_user_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole users table with its own schema, every stored row kept."""
+    return table(spark, folder, USER_ROWS).select("user_id", "age", "gender", "occupation", "zip_code")
+
+
+def load_rating_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings text as typed rows: ``source_file, line_no, user_id, item_id, rating, rated_at``; malformed lines give none."""
+    return parsing.parse_ratings(table(spark, folder, RATING_LINES))
+
+
 # --- joined records --------------------------------------------------------
 
 
@@ -210,6 +221,29 @@ def occupation_ranking_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.occupation_variants(_tables_ranking(spark, folder))
 
 
+def reconcile_users_file_and_table(spark: SparkSession, folder: str) -> DataFrame:
+    """User records that the users text and the users table hold a different number of times, to explain why rankings differ."""
+    return users_that_differ(table(spark, folder, USER_LINES), table(spark, folder, USER_ROWS))
+
+
+# --- items -----------------------------------------------------------------------
+
+
+def rank_items_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """``item_id, n_users, mean_rating, score``: items by their users' latest ratings, those with few ratings damped."""
+    return items.items_by_rating(table(spark, folder, RATING_ROWS))
+
+
+def top_items_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """``occupation, rank, item_id, n_ratings``: the ten items that each occupation rates most often."""
+    return items.top_items_by_group(table(spark, folder, RATING_ROWS), table(spark, folder, USER_ROWS))
+
+
+def recommend_items_to_users(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_id, rank, item_id``: ten items for every user, learned from the ratings before July 2026; later ones judge them."""
+    return recommend.recommend_items(recommend.rated_items(table(spark, folder, RATING_ROWS), "2026-07-01T00:00:00Z"))
+
+
 # --- client deliveries -------------------------------------------------------
 
 
@@ -256,6 +290,11 @@ def client_cells_changed_by_load(spark: SparkSession, folder: str) -> DataFrame:
     return keyvalue.changes_by_load(parse_client_records(spark, folder))
 
 
+def withdraw_client_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What taking delivery 11 back out of the key-value table changes or removes: one row per such client."""
+    return keyvalue.changes_by_withdrawal(parse_client_records(spark, folder), load_no=11)
+
+
 # --- headed requests -----------------------------------------------------------
 
 

@@ -225,9 +225,9 @@ def rank_federated(
 def rank_by_gender(ratings: DataFrame, users: DataFrame, out: str) -> str:
     """Write the ranking within each gender as lines of ``gender, rank, occupation, n_ratings``, tab-separated and in order.
 
-    ``out`` must not exist yet. Nulls are written as empty fields.
+    ``out`` must not exist yet. Nulls are written as ``null``.
     """
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("gender", "rank", "occupation", "n_ratings")]
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in ("gender", "rank", "occupation", "n_ratings")]
     lines = ranking_by_gender(ratings, users).withColumn("value", F.concat_ws("\t", *fields))
     return write_ordered_parts(lines, [F.col("gender").asc_nulls_last(), F.col("rank").asc()], out)
 
@@ -282,3 +282,18 @@ def rank_federated_from_database(
         spark, conn, ratings_table, partition_column=partition_column, num_partitions=num_partitions
     )
     return rank_federated(spark, ratings, users_path, out, partitioned=partitioned, on_malformed=on_malformed, clock=clock, show=show)
+
+
+def rank_by_gender_from_database(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    out: str,
+    *,
+    ratings_table: str = "data",
+    users_table: str = "userinfo",
+    partition_column: str | None = None,
+    num_partitions: int | None = None,
+) -> str:
+    """``rank_by_gender`` over the ratings and users tables of a database."""
+    ratings = read_jdbc_table(spark, conn, ratings_table, partition_column=partition_column, num_partitions=num_partitions)
+    return rank_by_gender(ratings, read_jdbc_table(spark, conn, users_table), out)
