@@ -89,20 +89,22 @@ def apply_python_processor(
     factory: Callable[[], RecordProcessor],
     header: Sequence[str],
     delimiter: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Run a Python processor over the ``value`` column of ``lines``; one output line per input line.
 
     ``factory`` builds the processor inside each task (it is shipped with the
-    task's closure, so it must be picklable).
+    task's closure, so it must be picklable). The columns in ``keep`` stay beside the output.
     """
     ship_package(lines.sparkSession)
-    names = list(header)
+    names, keep = list(header), list(keep)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         processor = factory()
         processor.open(names, delimiter)
         for batch in batches:
             out = processor.process(batch["value"])
-            yield pd.DataFrame({"value": out.astype(object).where(out.notna(), "")})
+            yield batch[keep].assign(value=out.astype(object).where(out.notna(), ""))
 
-    return lines.select("value").mapInPandas(run, "value STRING")
+    given = lines.select(*keep, "value")
+    return given.mapInPandas(run, given.schema)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.operators import items, keyvalue, parsing, quality, recommend
 from tessera.operators.ranking import count_by_key, ranked, top_k
 from tessera.operators.reconcile import users_that_differ
+from tessera.operators.visits import split_into_visits
 from tessera.plans import ranking as ranking_plans
 from tessera.plans import requests as request_plans
 from tessera.sources import headed
@@ -244,6 +245,11 @@ def recommend_items_to_users(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.recommend_items(recommend.rated_items(table(spark, folder, RATING_ROWS), "2026-07-01T00:00:00Z"))
 
 
+def split_ratings_into_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """``user_id, started_at, ended_at, n_ratings, n_items``: each user's ratings in visits with pauses of at most 30 minutes."""
+    return split_into_visits(table(spark, folder, RATING_ROWS))
+
+
 # --- client deliveries -------------------------------------------------------
 
 
@@ -327,3 +333,13 @@ def process_requests_custom_processor(spark: SparkSession, folder: str) -> DataF
     model = request_plans.packaged_model("request_scorecard.json")
     spec = request_plans.PythonProcessorSpec(request_plans.SCORECARD_CLASS, model)
     return request_plans.processed_lines(table(spark, folder, REQUEST_LINES), python=spec)
+
+
+def compare_request_processors(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file, line_no, old_value, new_value``: requests whose band changes when ``high`` begins at 1000."""
+    return request_plans.compare_processors(table(spark, folder, REQUEST_LINES), request_plans.BAND_RULES, request_plans.band_rules(1000))
+
+
+def request_bands_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """``month, segment, n_requests, n_high``: the bands of all requests over time, to notice when the mix shifts."""
+    return request_plans.bands_by_month(table(spark, folder, REQUEST_LINES))

@@ -28,27 +28,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import strip_cr
+from tessera.functions.text import split_all, strip_cr
 from tessera.operators.processing import RuleProcessor, apply_python_processor, load_processor_class
 from tessera.sources.files import read_small_file
 from tessera.sources.headed import Header, find_header, find_header_in_folder, headed_records, without_header
 from tessera.sources.lines import read_lines
 
-# The lending decision rule: the request id, then 'high' when the amount, with
-# leading and trailing spaces removed, is a whole number of ASCII digits that
-# fits BIGINT and is at least 500; 'low' otherwise.
 BAND_THRESHOLD = 500
-BAND_RULES = RuleProcessor(
-    fields=(
-        ("id", "id"),
-        (
-            "band",
-            "CASE WHEN trim(BOTH ' ' FROM amount) RLIKE '^[+-]?[0-9]+\\\\z' "
-            f"AND try_cast(trim(BOTH ' ' FROM amount) AS BIGINT) >= {BAND_THRESHOLD} "
-            "THEN 'high' ELSE 'low' END",
-        ),
-    )
-)
+
+
+def band_rules(threshold: int) -> RuleProcessor:
+    """The lending decision rule: the request id, then ``high`` or ``low``.
+
+    ``high`` is for amounts that, with leading and trailing spaces removed, are whole
+    numbers of ASCII digits that fit BIGINT and are at least ``threshold``.
+    """
+    amount = "trim(BOTH ' ' FROM amount)"
+    whole = f"{amount} RLIKE '^[+-]?[0-9]+\\\\z' AND try_cast({amount} AS BIGINT)"
+    return RuleProcessor((("id", "id"), ("band", f"CASE WHEN {whole} >= {threshold} THEN 'high' ELSE 'low' END")))
+
+
+BAND_RULES = band_rules(BAND_THRESHOLD)
 
 
 # The scorecard processor shipped with the library, and its example model.
@@ -191,6 +191,52 @@ def processed_lines(lines: DataFrame, config_rules: RuleProcessor | None = None,
     return rules.apply(headed_records(lines, header, delimiter))
 
 
+def compare_processors(lines: DataFrame, old: RuleProcessor | PythonProcessorSpec, new: RuleProcessor | PythonProcessorSpec,
+                       delimiter: str = "\t", header: Header | None = None) -> DataFrame:
+    """``source_file, line_no, old_value, new_value`` of the data lines for which two processors give different result lines.
+
+    Both run over the same rows one after the other, so nothing is joined. Raises
+    ``EmptyInputError`` when there is no line at all.
+    """
+    header = header or find_header(lines, delimiter)
+    data = without_header(lines, header).select(F.col("source_file").alias("_file"), F.col("line_no").alias("_line"), strip_cr("value").alias("_text"))
+    data = data.where(F.col("_text") != "")
+    for processor, name in ((old, "_old"), (new, "_new")):
+        if isinstance(processor, PythonProcessorSpec):
+            done = apply_python_processor(data.withColumn("value", F.col("_text")), processor.factory(lines.sparkSession), header.names, delimiter, data.columns)
+            data = done.withColumnRenamed("value", name)
+        else:
+            fields = split_all("_text", delimiter)
+            named = data.select("*", *(F.get(fields, i).alias(column) for i, column in enumerate(header.names)))
+            data = named.select(*data.columns, processor.output().alias(name))
+    return data.where(F.col("_old") != F.col("_new")).toDF("source_file", "line_no", "_text", "old_value", "new_value").drop("_text")
+
+
+def compare_request_configs(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
+    """The requests whose result a new job configuration would change, over the input folder of the current one.
+
+    Both configurations are checked before any job starts, their rules against the header, too.
+    """
+    old, new = (read_config(path, spark, check_output=False) for path in (old_path, new_path))
+    header = find_header_in_folder(spark, old.input_path, old.delimiter)
+    for config in (old, new):
+        if config.rules is not None:
+            config.rules.validate(spark, header.names)
+    return compare_processors(read_lines(spark, old.input_path), old.rules or old.python, new.rules or new.python, old.delimiter, header)
+
+
+def bands_by_month(lines: DataFrame, delimiter: str = "\t") -> DataFrame:
+    """``month, segment, n_requests, n_high``: how many requests each UTC month and segment brought, and how many were ``high``.
+
+    The month is that of ``applied_at`` in epoch seconds, null if it isn't one to ten digits.
+    """
+    records = headed_records(lines, find_header(lines, delimiter), delimiter)
+    days = F.when(F.col("applied_at").rlike(r"^[0-9]{1,10}\z"), F.floor(F.col("applied_at").try_cast("bigint") / 86400).cast("int"))
+    month = F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM")
+    high = F.expr(dict(BAND_RULES.fields)["band"]) == "high"
+    return records.groupBy(month.alias("month"), "segment").agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(high).alias("n_high"))
+
+
 def process_requests(spark: SparkSession, config_path: str) -> str:
     """Run the job a configuration file describes; returns the output folder.
 

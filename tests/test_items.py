@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators.items import items_by_rating, top_items_by_group
 from tessera.operators.recommend import compare_hits, items_by_raters, most_rated, rated_items, recommend_items
 from tessera.operators.reconcile import users_that_differ
+from tessera.operators.visits import split_into_visits
 from tessera.plans.rating_table import load_rating_table, read_rating_table, read_rejected_lines
 
 from helpers import data_dir, write_files
@@ -102,3 +103,11 @@ def test_loading_ratings_twice_adds_nothing(spark, scratch):
         assert sorted(r.line_no for r in read_rejected_lines(spark, rejected).collect()) == [1, 2, 5, 6, 7]
     load_rating_table(spark, write_files(os.path.join(scratch, "more"), {"f2.tsv": ["3\t1\t1\t1"]}), table, rejected)
     assert read_rating_table(spark, table).count() == 5
+
+
+def test_visits_go_on_over_midnight_and_end_after_long_pauses(spark):
+    times = ["2024-01-01 23:40:00", "2024-01-02 00:10:00", "2024-01-02 00:10:00", "2024-01-02 00:40:00.000001", "2024-01-04 00:00:00", "2024-01-03 23:59:59"]
+    rows = ratings(spark, *(("1", i % 2, None, t, t) for i, t in enumerate(times)), (None, 1, 1, times[0], times[0]), ("2", 1, 1, times[0], times[0]))
+    got = [(r.user_id, str(r.started_at)[8:19], str(r.ended_at)[8:19], r.n_ratings, r.n_items) for r in split_into_visits(rows).orderBy("user_id", "started_at").collect()]
+    assert got == [("1", "01 23:40:00", "02 00:10:00", 3, 2), ("1", "02 00:40:00", "02 00:40:00", 1, 1), ("1", "03 23:59:59", "04 00:00:00", 2, 2),
+                   ("2", "01 23:40:00", "01 23:40:00", 1, 1)]

@@ -169,3 +169,28 @@ def test_scorecard_scores_a_file_of_short_lines_only(spark):
         processor = ScorecardProcessor(f.read())
     processor.open(["id", "amount", "term_months", "segment", "channel", "applied_at", "note"], "\t")
     assert processor.process(pd.Series(["2\t500"])).iloc[0].startswith("2\t")
+
+
+def test_processors_of_both_kinds_are_compared_line_by_line(spark, scratch):
+    from tessera.plans.requests import SCORECARD_CLASS, PythonProcessorSpec, band_rules, compare_processors, compare_request_configs, packaged_model
+
+    # Made-up requests.
+    header = "id\tamount\tterm_months\tsegment\tchannel"
+    folder = write_files(os.path.join(scratch, "in"), {"a.tsv": [header, "1\t700\t12\tretail\tweb", "", header, "2\t100\t12\tretail\tweb\r", "1\t700"]})
+    from tessera.sources.lines import read_lines
+
+    lines, card = read_lines(spark, folder), PythonProcessorSpec(SCORECARD_CLASS, packaged_model("request_scorecard.json"))
+    rules, strict = band_rules(500), band_rules(1000)
+    assert {tuple(r) for r in compare_processors(lines, rules, strict).collect()} == {("a.tsv", n, "1\thigh", "1\tlow") for n in (2, 6)}
+    assert compare_processors(lines, rules, rules).count() == compare_processors(lines, card, card).count() == 0
+    there = {(r.line_no, r.old_value, r.new_value) for r in compare_processors(lines, rules, card).collect()}
+    back = {(r.line_no, r.new_value, r.old_value) for r in compare_processors(lines, card, rules).collect()}
+    assert there == back and len(there) == 4
+
+    configs = []
+    for i, threshold in enumerate((500, 1000)):
+        fields = "".join(f"<field name='{n}'>{e.replace('<', '&lt;').replace('>', '&gt;')}</field>" for n, e in band_rules(threshold).fields)
+        configs.append(os.path.join(scratch, f"{i}.xml"))
+        with open(configs[-1], "w", encoding="utf-8") as f:
+            f.write(f"<processor><input>{folder}</input><output>{scratch}/out</output><rules>{fields}</rules></processor>")
+    assert compare_request_configs(spark, *configs).count() == 2
