@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint
+
+#: Draws of which each source takes the one that comes nearest to its target.
+DRAWS = 64
 #: Most times that a document may appear in the mix.
 MOST_REPEATS = 3
 
@@ -41,19 +45,33 @@ def cycle_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Dat
     return sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
 
 
+def _copies(rate: Column, draw: Column | int, seed: int) -> Column:
+    """Copies of a document in one draw: the whole part of the rate, and one more with the rest as its probability."""
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(draw) if isinstance(draw, int) else draw), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
     """``docs`` with each row's part in the mix: ``size, source_size, target, copies``.
 
     A source's repetition rate is its target over its size in words. Each of its
     documents appears floor(rate) times, and once more with the remaining
     fraction as the probability, decided by a hash of ``doc_id`` and ``seed``, so
-    reruns agree. Documents of null source form a source of their own; a null
-    text has size 0. ``docs`` needs ``doc_id, text, source``; its other columns
-    stay, apart from any named like the added ones.
+    reruns agree. A few long documents could take a small source far off its target,
+    so ``DRAWS`` such hashes are tried, and each source uses the one that takes
+    it nearest. Documents of null source form a source of their own; a null
+    text has size 0; rows of equal ``doc_id`` and source are repeated alike. ``docs``
+    needs ``doc_id, text, source``; its other columns stay, apart from any named like the
+    added ones.
     """
-    docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count())
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("size"))
-    rates = source_rates(cycle_weights(sizes, weights), most_repeats).withColumnRenamed("source", "_source")
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    copies = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int")
-    return docs.join(rates, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", copies.cast("int")).drop("_source", "rate")
+    docs = docs.drop("size", "source_size", "target", "copies")
+    sizes = checkpoint(docs.select("doc_id", "source", word_count().alias("size")))
+    rates = source_rates(cycle_weights(sizes.groupBy("source").agg(F.sum("size").alias("size")), weights), most_repeats)
+    rates = checkpoint(rates.select(F.struct("source", "source_size", "target", "rate").alias("_mix")))
+    same = F.col("source").eqNullSafe(F.col("_mix.source"))
+    taken = [F.sum(F.col("size") * _copies(F.col("_mix.rate"), draw, seed)) for draw in range(DRAWS)]
+    off = [F.struct(F.abs(t - F.first("_mix.target")).alias("off"), F.lit(draw).alias("draw")) for draw, t in enumerate(taken)]
+    drawn = sizes.join(rates, same).groupBy("_mix").agg(F.array_min(F.array(*off))["draw"].alias("_draw"))
+    return docs.join(drawn, same).select(
+        *(docs[c] for c in docs.columns), word_count(docs["text"]).alias("size"), F.col("_mix.source_size").alias("source_size"),
+        F.col("_mix.target").alias("target"), _copies(F.col("_mix.rate"), F.col("_draw"), seed).alias("copies"))
