@@ -4,11 +4,16 @@ Blocks of text give points for their length and commas to the elements around
 them; an element's points are discounted by the share of its text that is in links.
 The best element, or the article that it is part of, holds the main text, and
 what stands beside it belongs to it, unless it is mostly links.
+
+Names of classes only raise a doubt: what they mark is left out unless its text
+speaks for it, by being most of the page's or running text within an article.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,33 +26,45 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _DROPPED = frozenset("script style noscript template head title nav footer aside button select textarea iframe svg canvas dialog".split())
 _BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6
     header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-#: Words of class and id names: the first always mark what isn't the article, the second unless a word of the third stands by them.
-_NEVER = frozenset("""ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter promo replies reply respond
-    sponsor sponsored""".split())
-_RARELY = frozenset("""alert banner breadcrumb breadcrumbs footer header masthead menu modal nav navbar navigation notice pager pagination popup
-    related share sharing sidebar social subscribe toolbar widget""".split())
+#: Words of class and id names that mark what isn't the article: by their text, and by their links or place.
+_NEVER = frozenset("""ad ads advert advertisement adverts alert banner comment comments consent cookie cookies disqus modal newsletter notice popup
+    promo replies reply respond sponsor sponsored subscribe""".split())
+_RARELY = frozenset("""breadcrumb breadcrumbs footer header masthead menu nav navbar navigation pager pagination related share sharing sidebar social
+    toolbar widget""".split())
 _MAYBE = frozenset("article body content main".split())
+#: Names that say how a page is set up and not what an element holds, such as has-comments or comments-open.
+_STATE = re.compile(r"(has|no|with|without)[-_].*|.*[-_](open|closed|enabled|disabled|on|off)", re.IGNORECASE)
+#: Shares of the page's running text from which an element stays, whatever its names.
+_MOST_NEVER, _MOST_RARELY = 0.9, 0.5
+_TEXT_TAGS = frozenset("p li td th dt dd blockquote pre h1 h2 h3 h4 h5 h6".split())
 #: Open elements that the start of another ends, as their own end tags may be left out; none of ``_LISTS`` may stand between.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "caption"),
              "thead": ("caption",), "tbody": ("thead", "tbody", "caption"), "tfoot": ("thead", "tbody", "caption")}
 _LISTS = frozenset("ul ol table dl".split())
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _ENDS_PARAGRAPH = _BLOCKS | {"aside", "dialog", "footer", "nav"}
+#: Share of the best element's points from which the one around it is taken instead.
+_AROUND = 0.7
 #: Characters of running text from which a form is part of the page and not a means to send something.
 _FORM_TEXT = 500
 
 
 class _Element:
-    __slots__ = ("children", "links", "parent", "points", "size", "tag")
+    __slots__ = ("children", "has_article", "in_article", "links", "parent", "points", "running", "size", "tag")
 
     def __init__(self, tag: str, parent: _Element | None):
         self.tag, self.parent = tag, parent
+        self.in_article = parent is not None and (parent.in_article or parent.tag == "article")
+        self.has_article = tag in ("article", "main")
         self.children: list[_Element | str] = []
-        self.points, self.size, self.links = 0.0, 0, 0
+        self.points, self.size, self.links, self.running = 0.0, 0, 0, 0
 
     def score(self) -> float:
         return self.points * (1 - self.links / self.size) if self.size else 0.0
 
+    def leave_out(self) -> None:
+        self.tag, self.children = "hr", []
+
 
 class _Tree(HTMLParser):
     """Builds the elements that may hold main text.
@@ -59,7 +76,9 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("html", None)
-        self.forms: list[_Element] = []
+        self.elements = [self.root]
+        self.open: Counter[str] = Counter()
+        self.doubtful: list[tuple[_Element, float]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.at.tag == "head" and tag not in _IN_HEAD:
@@ -74,10 +93,12 @@ class _Tree(HTMLParser):
         if tag in _VOID:
             self.at.children.append(element)
             return
-        self.at.children.append(_Element("hr", self.at) if tag in _DROPPED or self._beside(tag, attrs) else element)
+        self.at.children.append(_Element("hr", self.at) if tag in _DROPPED or self._beside(tag) else element)
         self.at = element
-        if tag == "form":
-            self.forms.append(element)
+        self.elements.append(element)
+        self.open[tag] += 1
+        if most := _doubt(attrs):
+            self.doubtful.append((element, most))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -94,36 +115,71 @@ class _Tree(HTMLParser):
         self.at.children.append(data)
 
     def close(self) -> None:
-        """Finish the tree and empty the forms that hold little running text, by itself and against the page's."""
+        """Finish the tree and empty the elements that don't hold main text by their names, and forms with little running text."""
         super().close()
-        if self.forms:
-            least = min(_FORM_TEXT, _running_text(self.root) / 2)
-            for form in self.forms:
-                if _running_text(form) < max(least, 1):
-                    form.children = []
+        self.measure()
+        page, doubtful = self.root.running, dict(self.doubtful)
+
+        def at_article(element: _Element) -> bool:
+            return element.has_article or element.in_article or not self.root.has_article
+
+        for element in self.elements:
+            most = doubtful.get(element)
+            if element.tag == "form" and element.running < max(min(_FORM_TEXT, page / 2), 1):
+                element.leave_out()
+            elif most and not (page and element.running >= most * page and at_article(element)):
+                text = (element.in_article or element.tag in _TEXT_TAGS) and 2 * element.running > element.size
+                if most == _MOST_NEVER or not text:
+                    element.leave_out()
+
+    def measure(self) -> None:
+        """Give every element its points, and its text's length, in all, in links and in running text."""
+        for element in self.elements:
+            element.points, element.size, element.links, element.running = 0.0, 0, 0, 0
+        for holder, text, linked in _blocks(self.root):
+            element = holder.parent if holder.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6") and holder.parent else holder
+            element.points += (len(text) >= 25) + text.count(",") + min(len(text) / 100, 3)
+            holder.size += len(text)
+            holder.links += linked
+            # Running text is longer than labels and not mostly links.
+            holder.running += len(text) if len(text) >= 25 and 2 * linked < len(text) else 0
+        for element in reversed(self.elements[1:]):  # those inside come after those around them
+            around = element.parent
+            around.points += element.points / 2
+            around.size += element.size
+            around.links += element.links
+            around.running += element.running
+            around.has_article |= element.has_article
 
     def _close(self, tags: tuple[str, ...], borders: frozenset[str]) -> None:
         """Leave the nearest open element of these names, unless one of ``borders`` is nearer."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.at
         while element.parent and element.tag not in tags:
             if element.tag in borders:
                 return
             element = element.parent
         if element.parent:
-            self.at = element.parent
-
-    def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag == "header":
-            element = self.at
-            while element.parent and element.tag not in ("article", "main"):
-                element = element.parent
-            if not element.parent:
-                return True
-        named = {k: v for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        if not named:
-            return False
-        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(v or "" for v in named.values())).lower()))
-        return "hidden" in named or bool(words & _NEVER) or bool(words & _RARELY) and not words & _MAYBE
+            while self.at is not element.parent:
+                self.open[self.at.tag] -= 1
+                self.at = self.at.parent
+
+    def _beside(self, tag: str) -> bool:
+        """Whether this is the header of the page and not of an article."""
+        return tag == "header" and not (self.open["article"] or self.open["main"])
+
+
+def _doubt(attrs: list[tuple[str, str | None]]) -> float:
+    """The share of the page's running text that an element of these names must hold to stay; 0 if they raise no doubt."""
+    named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
+    if "hidden" in named:
+        return math.inf
+    names = " ".join(name for name in " ".join(named.values()).split() if not _STATE.fullmatch(name))
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+    if words & _NEVER:
+        return _MOST_NEVER
+    return _MOST_RARELY if words & _RARELY and not words & _MAYBE else 0
 
 
 def _blocks(element: _Element) -> Iterator[tuple[_Element, str, int]]:
@@ -153,11 +209,6 @@ def _blocks(element: _Element) -> Iterator[tuple[_Element, str, int]]:
         yield holder, joined, min(linked, len(joined))
 
 
-def _running_text(element: _Element) -> int:
-    """Characters in blocks that are longer than labels and not mostly links."""
-    return sum(len(text) for _, text, linked in _blocks(element) if len(text) >= 25 and 2 * linked < len(text))
-
-
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by line breaks; empty if there is none."""
     if not html:
@@ -165,25 +216,17 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    scored: dict[int, _Element] = {}
-    for holder, text, linked in _blocks(tree.root):
-        points, share = (len(text) >= 25) + text.count(",") + min(len(text) / 100, 3), 1.0
-        element = holder.parent if holder.tag in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6") and holder.parent else holder
-        while element:
-            element.points += points * share
-            element.size += len(text)
-            element.links += linked
-            scored[id(element)] = element
-            element, share = element.parent, share / 2
-    if not scored:
-        return ""
-    best = max(scored.values(), key=_Element.score)
-    element = best
-    while element.parent:
+    tree.measure()
+    best = max(tree.elements, key=_Element.score)
+    outer, element = {}, best
+    while element:
+        outer.setdefault(element.tag, element)
         element = element.parent
-        if element.tag in ("article", "main"):
-            best = element
-            break
+    whole = outer.get("article") or outer.get("main")
+    # Text that is divided over a few inner elements gives each of them about the points of the one around them.
+    while not whole and best.parent and best.parent.score() >= _AROUND * best.score():
+        best = best.parent
+    best = whole or best
     if not best.parent or best.tag in ("article", "main"):
         return "\n".join(text for _, text, _ in _blocks(best))
     around = best.parent
