@@ -100,3 +100,33 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     joined = tagged.join(F.broadcast(offsets), part == F.col("_part"))
     position = (F.col("_offset") + index + 1).cast("int").alias(name)
     return joined.select(position, *[F.col(c) for c in df.columns])
+
+
+def ranks_without_one_user(rating_keys: DataFrame, users: DataFrame, key: str = "user_id", group: str = "occupation") -> DataFrame:
+    """``group, n_ratings, rank, best_rank, worst_rank``: how far each group's rank hangs on a single user.
+
+    The best and worst rank are taken over the full ranking and those that leave one
+    user out. A group left without ratings stays, with 0. Of the users with one
+    group, only the one with the most ratings in it can set an extreme, so no more than
+    one per group is tried, besides those listed with several groups.
+    """
+    per_key = count_by_key(rating_keys.where(F.col(key).isNotNull()), key, "_n")
+    shares = user_groups(users, key, group).join(per_key, key).select(key, group, (F.col("_n") * F.col("_m")).alias("_share"))
+    counts = shares.groupBy(group).agg(F.sum("_share").cast("bigint").alias("n_ratings"))
+    ranking = with_position(counts, rank_order(group), "rank")
+
+    names = ranking.select("rank", F.col(group).alias("_group"))
+    placed = shares.join(names, F.col(group).eqNullSafe(F.col("_group"))).select(key, "rank", "_share")
+    lost = placed.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("rank", "_share"))).alias("_lost"))
+    alone = lost.where(F.size("_lost") == 1).select(key, F.explode("_lost").alias("rank", "_share"))
+    largest = alone.groupBy("rank").agg(F.max(F.struct("_share", key)).alias("_top"))
+    tried = lost.where(F.size("_lost") > 1).union(largest.select(f"_top.{key}", F.create_map("rank", "_top._share")))
+
+    # Groups before the user's first one keep their rank.
+    first = F.array_min(F.map_keys("_lost"))
+    left = tried.select(key, "_lost", first.alias("_first"), F.explode(F.sequence(first, F.lit(ranking.count()).cast("int"))).alias("rank")).join(ranking, "rank")
+    left = left.withColumn("_left", F.col("n_ratings") - F.coalesce(F.col("_lost")[F.col("rank")], F.lit(0)))
+    again = F.col("_first") - 1 + F.row_number().over(Window.partitionBy(key).orderBy(*rank_order(group, "_left")))
+    extremes = left.select("rank", again.alias("_again")).groupBy("rank").agg(F.min("_again").alias("_best"), F.max("_again").alias("_worst"))
+    return ranking.join(extremes, "rank", "left").select(
+        group, "n_ratings", "rank", F.least("rank", "_best").alias("best_rank"), F.greatest("rank", "_worst").alias("worst_rank"))

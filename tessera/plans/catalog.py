@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import items, keyvalue, parsing, quality, recommend
-from tessera.operators.ranking import count_by_key, ranked, top_k
+from tessera.operators.ranking import count_by_key, ranked, ranks_without_one_user, top_k
 from tessera.operators.reconcile import users_that_differ
+from tessera.operators.similar import similar_items
 from tessera.operators.visits import split_into_visits
 from tessera.plans import ranking as ranking_plans
 from tessera.plans import requests as request_plans
@@ -222,6 +223,11 @@ def occupation_ranking_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.occupation_variants(_tables_ranking(spark, folder))
 
 
+def occupation_ranks_without_one_user(spark: SparkSession, folder: str) -> DataFrame:
+    """``occupation, n_ratings, rank, best_rank, worst_rank``: the table ranking, and how far leaving out any one user moves it."""
+    return ranks_without_one_user(table(spark, folder, RATING_ROWS).select("user_id"), table(spark, folder, USER_ROWS))
+
+
 def reconcile_users_file_and_table(spark: SparkSession, folder: str) -> DataFrame:
     """User records that the users text and the users table hold a different number of times, to explain why rankings differ."""
     return users_that_differ(table(spark, folder, USER_LINES), table(spark, folder, USER_ROWS))
@@ -240,6 +246,11 @@ def top_items_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
     return items.top_items_by_group(table(spark, folder, RATING_ROWS), table(spark, folder, USER_ROWS))
 
 
+def find_similar_items(spark: SparkSession, folder: str) -> DataFrame:
+    """``item_id, rank, similar_item_id, n_common, similarity``: for every item the ten that most share its raters."""
+    return similar_items(recommend.rated_items(table(spark, folder, RATING_ROWS)))
+
+
 def recommend_items_to_users(spark: SparkSession, folder: str) -> DataFrame:
     """``user_id, rank, item_id``: ten items for every user, learned from the ratings before July 2026; later ones judge them."""
     return recommend.recommend_items(recommend.rated_items(table(spark, folder, RATING_ROWS), "2026-07-01T00:00:00Z"))

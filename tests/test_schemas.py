@@ -41,6 +41,8 @@ SCHEMAS = {
     "late_ratings_by_delay": [("delay_days", "int"), ("n_ratings", "bigint")],
     "occupation_ranking_variants": [("occupation_key", "string"), ("occupation", "string"), ("n_ratings", "bigint"),
                                     ("n_spellings", "bigint"), ("key_ratings", "bigint")],
+    "find_similar_items": [("item_id", "bigint"), ("rank", "int"), ("similar_item_id", "bigint"), ("n_common", "bigint"), ("similarity", "double")],
+    "occupation_ranks_without_one_user": RANKING + [("rank", "int"), ("best_rank", "int"), ("worst_rank", "int")],
     "parse_client_records": [("load_no", "int")] + LINE + RECORD,
     "malformed_client_lines": [("load_no", "int")] + LINE + [("value", "string")],
     "malformed_client_lines_by_reason": [("load_no", "int"), ("reason", "string"), ("n_lines", "bigint")],
