@@ -35,17 +35,20 @@ def similar_items(rated: DataFrame, k: int = 10, damping: int = DAMPING, busiest
     # Items with one rater share no two.
     items = marked.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bit"), F.lit(0)).cast("int").alias("bits")).where("n > 1")
 
-    others = marked.where("bit IS NULL").join(items, "item_id").select("user_id", F.struct("item_id", "n", "bits").alias("a"))
-    pairs = others.join(others.withColumnRenamed("a", "b"), "user_id").where("a.item_id < b.item_id")
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_others"))
-    counted = counted.withColumn("n_common", F.col("n_others") + F.expr("bit_count(a.bits & b.bits)")).where("n_common > 1")
-    both = counted.select("n_common", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
+    others = marked.where("bit IS NULL").join(items, "item_id").select("user_id", *[F.col(c).alias(f"a_{c}") for c in items.columns])
+    # The join makes many rows of few, so its tasks shouldn't be merged for their small input.
+    others = others.repartition(int(rated.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    pairs = others.join(others.select("user_id", *[F.col(f"a_{c}").alias(f"b_{c}") for c in items.columns]), "user_id").where("a_item_id < b_item_id")
+    # Plain columns, not structs, keep this largest aggregation in generated code.
+    counted = pairs.groupBy(*[f"{side}_{c}" for side in "ab" for c in items.columns]).agg(F.count(F.lit(1)).alias("n_others"))
+    a, b = (F.struct(*[F.col(f"{side}_{c}").alias(c) for c in items.columns]) for side in "ab")
+    counted = counted.withColumn("n_common", F.col("n_others") + F.expr("bit_count(a_bits & b_bits)")).where("n_common > 1")
+    both = counted.select("n_common", F.explode(F.array(F.struct(a.alias("a"), b.alias("b")), F.struct(b.alias("a"), a.alias("b")))).alias("p"))
     found = both.select("p.a", "p.b", "n_common").union(_by_bits(items, k, busiest))
 
-    n_either = F.col("a.n") + F.col("b.n") - F.col("n_common")
-    pairs = found.groupBy("a", "b").agg(F.max("n_common").alias("n_common")).select(
-        F.col("a.item_id").alias("item_id"), F.col("b.item_id").alias("similar_item_id"), "n_common",
-        (F.col("n_common") / (n_either + damping)).alias("similarity"))
+    pairs = found.groupBy(F.col("a.item_id").alias("item_id"), F.col("b.item_id").alias("similar_item_id"), (F.col("a.n") + F.col("b.n")).alias("n_both")).agg(
+        F.max("n_common").alias("n_common"))
+    pairs = pairs.withColumn("similarity", F.col("n_common") / (F.col("n_both") - F.col("n_common") + damping))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_item_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("item_id", "rank", "similar_item_id", "n_common", "similarity")
 
