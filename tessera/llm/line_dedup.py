@@ -43,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     begin = F.col("first") - _same(F.col("before"), F.col("kept.before"))
     end = F.col("first") + F.col("n") - 1 + _same(F.col("after"), F.col("kept.after"))
     removed = repeats.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence(begin, end)))).alias("_removed"))
-    out = docs.join(removed, "doc_id", "left")
+    # With the same filter as above, Spark moves the texts to their ids once for both joins.
+    out = docs.where("doc_id is not null").join(removed, "doc_id", "left").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     rest = _with(_lines(), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed"), lambda i: F.get(lines, i)), "\n"))
     return out.withColumns({
