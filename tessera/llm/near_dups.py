@@ -9,17 +9,18 @@ documents part quickly and similar ones meet in at least one tree. Trees have a
 bounded depth, at which nodes of any size are compared, and there are as many as a
 pair at the threshold needs to meet with the wanted probability. Candidate
 pairs are then confirmed on their full shingle sets. In a dense group most pairs are
-redundant, so each node first compares its members with one of them, then each
-member of a large node with the one that looks closest, and only documents that
-this hasn't connected are compared pair by pair.
+redundant, so each large node first compares its members with one of them, then each
+member with the one that looks closest, and only documents that this hasn't connected
+are compared pair by pair.
 
 Copies with equal shingle sets are folded into one document before the trees.
 Nodes too large for one task branch again in Spark. If they are still too large, there
-are two cases. Members of a node that hardly shrinks are near copies of each other: they
-are dealt into parts, and each part also gets the node's most central members, which
-tie the parts together. Other nodes hold texts on one template, most of them less similar
-than asked for: their documents get deeper trees, and more of them, as a pair at
-the threshold then meets in fewer.
+are two cases. Members of a node that hardly shrinks are mostly near copies of each other.
+They are dealt into parts, first with the node's most central members in each, which tie
+most of them together. Then every member that isn't in the node's largest group yet meets
+all others in some part, so no pair is left out for the node's size. Other nodes hold texts
+on one template, most of them less similar than asked for: their documents get deeper
+trees, and more of them, as a pair at the threshold then meets in fewer.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -49,8 +50,8 @@ CENTRES = 4
 BLOCK = 256
 #: Pairs whose values are compared at a time.
 PAIRS_AT_ONCE = 1 << 16
-#: Candidate pairs that one task-side group confirms together.
-GROUP_PAIRS = 2000
+#: Documents on either side of the candidate pairs that are confirmed together.
+GROUP_TEXTS = 1000
 #: Ways in which the pairs of one group spread when they look up its size.
 SALTS = 64
 
@@ -158,7 +159,7 @@ def _paths(batches: Iterator[pa.RecordBatch], trees: int, depth: int) -> Iterato
 
 
 def _members(sets: DataFrame, min_percent: int, recall: float) -> DataFrame:
-    """``rep, node, part``: the documents of every node that one task can split."""
+    """``rep, node, size``: the documents of every node, most of which one task can split."""
     placed, depth = [], SPARK_DEPTH
     while True:
         levels, trees = ", ".join(f"n{i} long" for i in range(depth)), _trees(min_percent, recall, depth)
@@ -166,15 +167,14 @@ def _members(sets: DataFrame, min_percent: int, recall: float) -> DataFrame:
         for level in range(depth):
             sizes = checkpoint(rows.groupBy(F.col(f"n{level}").alias("node")).count().where("count > 1"))
             members = rows.withColumn("node", F.col(f"n{level}")).join(sizes, "node")
-            placed.append(members.where(F.col("count") <= TASK_NODE_SIZE).select("rep", "node", F.lit(0).alias("part")))
+            placed.append(members.where(F.col("count") <= TASK_NODE_SIZE).select("rep", "node", F.col("count").alias("size")))
             if sizes.where(F.col("count") > TASK_NODE_SIZE).isEmpty():
                 return _together(placed)
             first = F.col("count") if level == 0 else F.col("first")
             rows = checkpoint(members.where(F.col("count") > TASK_NODE_SIZE).withColumn("first", first).withColumn("last", F.col("count")).drop("node", "count"))
         # Of a node of near copies, each branching keeps at least the share that is asked of similar documents.
         hardly_shrinks = F.col("last") >= F.col("first") * (min_percent / 100) ** (depth - 1)
-        copies = rows.where(hardly_shrinks).select("rep", F.col(f"n{depth - 1}").alias("node"), F.col("last").alias("count"))
-        placed.append(_parts(copies, sets))
+        placed.append(rows.where(hardly_shrinks).select("rep", F.col(f"n{depth - 1}").alias("node"), F.col("last").alias("size")))
         sets = checkpoint(sets.join(rows.where(~hardly_shrinks).select("rep").distinct(), "rep", "left_semi"))
         if sets.isEmpty():
             return _together(placed)
@@ -190,16 +190,20 @@ def _together(placed: list[DataFrame]) -> DataFrame:
 def _pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, agree: tuple[int, int], which: str) -> DataFrame:
     """Distinct pairs ``a < b`` that meet in a node, look similar enough and are not in one group yet.
 
-    ``which`` are those of a node's ``central`` member with the others, those of each
-    member of a large node with the ``closest`` other one, or ``all``.
+    ``which`` are those of a large node's ``central`` member with the others, those of each
+    of its members with the ``closest`` other one, or ``all`` of every node.
     """
-    grouped = members.join(sets.select("rep", "minwise").join(groups, "rep"), "rep").repartition("node", "part").sortWithinPartitions("node", "part")
+    if which != "all":  # all pairs of small nodes are compared anyway
+        members = members.where(F.col("size") > LEAF_SIZE)
+    dealt = _around_centres(members, sets) if which == "central" else _meeting(members.join(groups, "rep"))
+    grouped = dealt.join(sets.select("rep", "minwise").join(groups, "rep"), "rep").repartition("node", "part").sortWithinPartitions("node", "part")
     return checkpoint(grouped.mapInArrow(lambda batches: _compare(batches, agree, which), "a long, b long").distinct())
 
 
-def _parts(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Deal nodes that don't split into parts, with the node's central members in every part."""
-    members = members.withColumn("parts", F.ceil(F.col("count") / TASK_NODE_SIZE).cast("int"))
+def _around_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``rep, node, part``: large nodes are dealt into parts, with the node's central members in every part."""
+    whole = members.where(F.col("size") <= TASK_NODE_SIZE).select("rep", "node", F.lit(0).alias("part"))
+    members = members.where(F.col("size") > TASK_NODE_SIZE).withColumn("parts", F.ceil(F.col("size") / TASK_NODE_SIZE).cast("int"))
     dealt = members.select("rep", "node", F.pmod(F.xxhash64("rep", "node"), F.col("parts")).cast("int").alias("part"))
     with_values = members.select("rep", "node", "parts").join(sets.select("rep", "minwise"), "rep")
     first = F.conv(F.hex(F.substring("minwise", 1, 4)), 16, 10)
@@ -208,7 +212,28 @@ def _parts(members: DataFrame, sets: DataFrame) -> DataFrame:
     centres = usual.groupBy("node").agg(F.max_by(F.array(*(f"c{i}" for i in range(CENTRES))), "n").alias("c"))
     centres = centres.select("node", F.explode("c").alias("c")).select(
         F.col("c.rep").alias("rep"), "node", F.explode(F.sequence(F.lit(0), F.col("c.parts") - 1)).alias("part"))
-    return dealt.union(centres).distinct()
+    return whole.union(dealt.union(centres).distinct())
+
+
+def _meeting(members: DataFrame) -> DataFrame:
+    """``rep, node, part``: any two members of a node that are in different groups share a part.
+
+    Nodes in one group are left out. In a large node, those outside its largest group
+    are dealt into rows and all members into columns, and a part is where a row crosses a column.
+    """
+    counts = members.groupBy("node", "group").count().groupBy("node").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.sum("count").alias("n"), F.max("count").alias("most")).where("most < n")
+
+    def parts(n: str) -> Column:
+        return F.when(F.col("n") > TASK_NODE_SIZE, F.ceil(2 * F.expr(n) / TASK_NODE_SIZE)).otherwise(1).cast("int")
+
+    counts = counts.select("node", "largest", parts("n - most").alias("rows"), parts("n").alias("columns"))
+    at = F.xxhash64("rep", "node")
+    row, column = F.pmod(at, F.col("rows")).cast("int"), F.pmod(at, F.col("columns")).cast("int")
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: r * F.col("columns") + column)
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: row * F.col("columns") + c)
+    both = F.when(F.col("group") == F.col("largest"), down).otherwise(F.array_union(down, across))
+    return members.join(counts, "node").select("rep", "node", F.explode(both).alias("part"))
 
 
 def _trees(min_percent: int, recall: float, depth: int) -> int:
@@ -314,20 +339,20 @@ def _confirm(docs: DataFrame, pairs: DataFrame, k: int, min_percent: int) -> Dat
 
     Pairs are grouped around common neighbours, so that a text travels once to
     each group that needs it and not once per pair. A large group is dealt out by
-    the less connected document of each pair, so that the many partners of one
-    document spread over the parts.
+    both documents of each pair, the less connected one first, so that the many partners
+    of one document spread over the parts and many pairs of few documents stay together.
     """
     both = pairs.union(pairs.select("b", "a"))
     nearest = checkpoint(both.groupBy("a").agg(F.least("a", F.min("b")).alias("near"), F.count("*").alias("n")))
     of_b = nearest.select(F.col("a").alias("b"), F.col("near").alias("near_b"), F.col("n").alias("n_b"))
     grouped = checkpoint(pairs.join(nearest, "a").join(of_b, "b").select(
-        "a", "b", F.least("near", "near_b").alias("near"), F.expr("if(n <= n_b, a, b)").alias("leaf")))
+        "a", "b", F.least("near", "near_b").alias("near"), F.expr("if(n <= n_b, a, b)").alias("leaf"), F.expr("if(n <= n_b, b, a)").alias("hub")))
     # Only large groups need dealing. Their pairs meet the group's size under many salts, so that no task gets them all.
-    large = grouped.groupBy("near").count().where(F.col("count") > GROUP_PAIRS).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    large = grouped.groupBy("near").agg(*(F.ceil(F.approx_count_distinct(side) / GROUP_TEXTS).alias(f"{side}_parts") for side in ("leaf", "hub")))
+    large = large.where("leaf_parts > 1 or hub_parts > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = grouped.withColumn("salt", F.pmod(F.xxhash64("a", "b"), F.lit(SALTS)).cast("int"))
-    parted = salted.join(checkpoint(large), ["near", "salt"], "left").withColumn(
-        "part", F.coalesce(F.pmod(F.xxhash64("leaf"), F.ceil(F.col("count") / GROUP_PAIRS)), F.lit(0)).cast("int"))
+    part = F.pmod(F.xxhash64("leaf"), F.col("leaf_parts")) * F.col("hub_parts") + F.pmod(F.xxhash64("hub"), F.col("hub_parts"))
+    parted = salted.join(checkpoint(large), ["near", "salt"], "left").withColumn("part", F.coalesce(part, F.lit(0)).cast("int"))
     ends = parted.select("near", "part", F.explode(F.array(
         F.struct(F.col("a").alias("doc_id"), F.col("b").alias("partner")),
         F.struct(F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("partner")))).alias("e"))

@@ -67,6 +67,16 @@ def test_partners_are_found_in_nodes_too_large_for_a_task(documents, monkeypatch
     assert {got[i] for i in range(1000, 1400)} == {1000}
 
 
+def test_partners_are_found_in_large_nodes_that_hardly_shrink(documents, monkeypatch):
+    monkeypatch.setattr(near_dups, "TASK_NODE_SIZE", 100)
+    template = " ".join(f"t{i}" for i in range(88))
+    # 92 of 108 words in common with its partner, 88 of 112 with all others
+    texts = [" ".join([template, *(f"p{i // 2}x{j}" for j in range(4)), *(f"d{i}x{j}" for j in range(8))]) for i in range(1000)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(*texts), shingle_words=1).collect()}
+    assert all(c in (i, i - i % 2) for i, c in got.items())
+    assert sum(got[i] == i - 1 for i in range(1, 1000, 2)) >= 0.99 * 500
+
+
 def test_groups_equal_comparing_all_documents(documents):
     rnd = random.Random(12)
     texts = []
