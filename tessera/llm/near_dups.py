@@ -40,7 +40,7 @@ from tessera.session import checkpoint, ship_package
 #: Minwise values that nodes branch by, and single bytes of others that tell more exactly how similar two documents are.
 COORDINATES, DETAILS = 64, 256
 #: Share of the pairs at the threshold that meet in a tree.
-RECALL = 0.985
+RECALL = 0.999
 #: Largest node that is compared before the last branching, and that one task splits by itself.
 LEAF_SIZE, TASK_NODE_SIZE = 24, 4096
 #: Branchings in Spark before a node counts as one that doesn't split, and those inside a task.

@@ -77,6 +77,12 @@ def test_partners_are_found_in_large_nodes_that_hardly_shrink(documents, monkeyp
     assert sum(got[i] == i - 1 for i in range(1, 1000, 2)) >= 0.99 * 500
 
 
+@pytest.mark.parametrize("depth", [3, 6, 9])
+def test_hardly_a_pair_at_the_threshold_misses_all_trees(depth):
+    meets = 0.8 ** (depth + near_dups.TASK_DEPTH)
+    assert (1 - meets) ** near_dups._trees(80, near_dups.RECALL, depth) <= 0.001
+
+
 def test_groups_equal_comparing_all_documents(documents):
     rnd = random.Random(12)
     texts = []
