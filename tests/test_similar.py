@@ -6,9 +6,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.ranking import ranks_without_one_user
-from tessera.operators.similar import similar_items
+from tessera.operators.similar import _by_blocks, similar_items
 
 
 def by_comparing_all_pairs(rated: set[tuple[str, int]], k: int) -> set[tuple]:
@@ -35,6 +36,13 @@ def test_similar_items_equal_a_comparison_of_all_pairs(spark, busiest):
     assert {tuple(r) for r in got} == by_comparing_all_pairs(rated, 3)
 
 
+def test_only_the_most_similar_items_of_each_block_are_passed_on(spark):
+    rated = spark.range(4).crossJoin(spark.range(60).withColumnRenamed("id", "item_id")).selectExpr("cast(id as string) user_id", "item_id")
+    items = rated.groupBy("item_id").agg(F.count("*").alias("n"), F.lit(0).alias("bits"))
+    got = _by_blocks(rated, items, k=2, damping=10, blocks=3).collect()  # of 60 * 59 pairs
+    assert len(got) == 60 * 3 * 2 and {(r.n_both, r.n_common) for r in got} == {(8, 4)}
+
+
 def test_no_ratings_have_no_similar_items(spark):
     assert similar_items(spark.createDataFrame([], "user_id string, item_id long")).count() == 0
 
