@@ -17,6 +17,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+#: Whether Spark removes the shuffle files of a query as soon as it ends.
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folder of the packed package by application; Spark serves the file from there until the process ends.
 _shipped: dict[str, tempfile.TemporaryDirectory] = {}
 
@@ -75,10 +77,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
+    Nothing reads the shuffle files behind it again, so Spark removes them at once. It would
+    otherwise keep them until the driver's next garbage collection, which may be long after the job.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(CLEANUP_KEY, "false")
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a query takes the setting that holds when it is made
+    finally:
+        spark.conf.set(CLEANUP_KEY, before)
 
 
 def ship_package(spark: SparkSession) -> None:
