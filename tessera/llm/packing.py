@@ -80,15 +80,19 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
 def _fill(pool: dict[int, list[tuple]], window: int, sequence: int, pooled: int, keep: int) -> tuple[list[tuple], int, int]:
     """Fill windows from the pool until about ``keep`` ids are left in it."""
     rows = []
+    counts = {n: len(pool[n]) for n in sorted(pool, reverse=True)}
     while pooled > keep:
-        longest = max(pool)
-        counts = {n: len(pieces) - (n == longest) for n, pieces in pool.items()}
+        longest = next(iter(counts))
+        counts[longest] -= 1
         offset = 0
-        for n in [longest, *closest_sum(counts, window - longest)]:
+        chosen = closest_sum(counts, window - longest)
+        for n in chosen:
+            counts[n] -= 1
+        for n in [longest, *chosen]:
             rows.append((*pool[n].pop(), sequence, offset))
             offset += n
             if not pool[n]:
-                del pool[n]
+                del pool[n], counts[n]
         sequence, pooled = sequence + 1, pooled - offset
     return rows, sequence, pooled
 
@@ -98,11 +102,15 @@ def closest_sum(counts: dict[int, int], space: int) -> list[int]:
 
     Bit s of ``reached`` says that some multiset sums to s. Copies of a length
     are added in bundles of 1, 2, 4, ... and every step is remembered, so that
-    the best sum can be traced back.
+    the best sum can be traced back. Nothing is added once the space can be filled.
     """
     within = (1 << (space + 1)) - 1
     reached, steps = 1, []
-    for n in sorted((n for n, count in counts.items() if count and n <= space), reverse=True):
+    for n in sorted(counts, reverse=True):
+        if reached >> space & 1:
+            break
+        if n > space:
+            continue
         left, bundle = min(counts[n], space // n), 1
         while left and not reached >> space & 1:
             bundle = min(bundle, left)

@@ -140,7 +140,7 @@ class PieceEncoder:
         cuts = _cuts(texts, self.at_spaces, self.at_stops)
         offsets = np.append(cuts, len(texts.data))
         pieces = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(texts.data)).dictionary_encode()
-        names, known = pieces.dictionary.to_pylist(), self.known
+        names, known = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known  # several times as fast as to_pylist()
         self._learn([p for p in names if p not in known])
         at = np.fromiter(map(known.__getitem__, names), np.int64, len(names))[pieces.indices.to_numpy()]
         first = self.first.room

@@ -199,6 +199,17 @@ def test_closest_sum_equals_trying_every_subset():
         assert all(found.count(n) <= lengths.count(n) for n in found)
 
 
+def test_closest_sum_reads_no_more_lengths_once_the_space_is_full():
+    class Counts(dict):
+        def __getitem__(self, n: int) -> int:
+            read.append(n)
+            return super().__getitem__(n)
+
+    read: list[int] = []
+    assert closest_sum(Counts.fromkeys(range(1, 1001), 1), 1000) == [1000]
+    assert set(read) == {1000}
+
+
 def test_id_coder_round_trip_and_damage():
     rnd = np.random.default_rng(6)
     for ids in (rnd.zipf(1.3, 20_000) % 50_000, np.zeros(5000, int), np.arange(3), np.zeros(0, int)):
