@@ -44,28 +44,28 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
 
 
 def _pack(batches: Iterator[pa.RecordBatch], model: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(model).encode
     sequence = TaskContext.get().partitionId() << 32
     pool: dict[int, list[tuple]] = defaultdict(list)
     pooled = 0
-    for batch in batches:
-        for texts in text_slices(batch.column("text")):
-            tokens = encode(texts)
-            doc_ids = batch.column("doc_id").slice(texts.first, len(texts)).to_pylist()
-            rows = []
-            for i, doc in enumerate(doc_ids):
-                ids = np.append(tokens.ids[tokens.first[i]:tokens.first[i + 1]], np.uint32(end_id)).astype("<u4").tobytes()
-                n = len(ids) // 4
-                for start in range(0, n - window + 1, window):
-                    rows.append((doc, start, window, ids[4 * start:4 * (start + window)], n, sequence, 0))
-                    sequence += 1
-                if rest := n % window:
-                    pool[rest].append((doc, n - rest, rest, ids[4 * (n - rest):], n))
-                    pooled += rest
-            yield _rows(rows)
-            if pooled >= POOL_IDS:
-                rows, sequence, pooled = _fill(pool, window, sequence, pooled, pooled // 16)
+    with encoder(model) as pieces:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                tokens = pieces.encode(texts)
+                doc_ids = batch.column("doc_id").slice(texts.first, len(texts)).to_pylist()
+                rows = []
+                for i, doc in enumerate(doc_ids):
+                    ids = np.append(tokens.ids[tokens.first[i]:tokens.first[i + 1]], np.uint32(end_id)).astype("<u4").tobytes()
+                    n = len(ids) // 4
+                    for start in range(0, n - window + 1, window):
+                        rows.append((doc, start, window, ids[4 * start:4 * (start + window)], n, sequence, 0))
+                        sequence += 1
+                    if rest := n % window:
+                        pool[rest].append((doc, n - rest, rest, ids[4 * (n - rest):], n))
+                        pooled += rest
                 yield _rows(rows)
+                if pooled >= POOL_IDS:
+                    rows, sequence, pooled = _fill(pool, window, sequence, pooled, pooled // 16)
+                    yield _rows(rows)
     rows, *_ = _fill(pool, window, sequence, pooled, 0)
     yield _rows(rows)
 

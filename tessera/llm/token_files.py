@@ -66,7 +66,6 @@ def with_starts(documents: DataFrame, path: str) -> DataFrame:
 
 
 def _write(batches: Iterator[pa.RecordBatch], model: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode = encoder(model).encode
     shard, frame = TaskContext.get().partitionId(), 0
     doc_ids, parts, lengths, held = [], [], [], 0
 
@@ -77,17 +76,18 @@ def _write(batches: Iterator[pa.RecordBatch], model: str, end_id: int) -> Iterat
         row = [shard, frame, doc_ids, lengths, symbols.astype("<u4").tobytes(), shares.astype("<u4").tobytes(), blocks, checksums]
         return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _FRAMES, strict=True)], schema=_FRAMES)
 
-    for batch in batches:
-        for texts in text_slices(batch.column("text")):
-            tokens = encode(texts)
-            parts.append(np.insert(tokens.ids, tokens.first[1:], end_id))
-            doc_ids += batch.column("doc_id").slice(texts.first, len(texts)).to_pylist()
-            lengths += (np.diff(tokens.first) + 1).tolist()
-            held += len(parts[-1])
-            if held >= FRAME_IDS:
-                yield packed()
-                frame += 1
-                doc_ids, parts, lengths, held = [], [], [], 0
+    with encoder(model) as pieces:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                tokens = pieces.encode(texts)
+                parts.append(np.insert(tokens.ids, tokens.first[1:], end_id))
+                doc_ids += batch.column("doc_id").slice(texts.first, len(texts)).to_pylist()
+                lengths += (np.diff(tokens.first) + 1).tolist()
+                held += len(parts[-1])
+                if held >= FRAME_IDS:
+                    yield packed()
+                    frame += 1
+                    doc_ids, parts, lengths, held = [], [], [], 0
     if held:
         yield packed()
 

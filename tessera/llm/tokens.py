@@ -3,14 +3,16 @@
 A text is cut before spaces, and before some punctuation, where the tokenizer never
 joins characters across the cut, so the pieces' ids in a row are the text's ids.
 Whether it does is tried out when it is loaded; one that joins words gets whole
-texts. Most pieces repeat, and each Python worker keeps the ids of those it has
-met, up to a limit in bytes.
+texts. Most pieces repeat, and each task keeps the ids of those it has met, up to a
+limit in bytes. The tokenizer itself stays in the Python worker for its next tasks.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 from typing import TYPE_CHECKING
@@ -23,7 +25,7 @@ from tessera.llm.words import Texts
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-#: What a worker remembers of pieces and their ids before it starts afresh.
+#: What a task remembers of pieces and their ids before it starts afresh.
 REMEMBERED_BYTES = 128 << 20
 #: The library takes more time a character for longer texts, so pieces are joined up to this length.
 _JOINED_CHARS = 1000
@@ -49,12 +51,19 @@ def read_model(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def encoder(model: str, spans: bool = False) -> PieceEncoder:
-    """This worker's encoder for a tokenizer file's content."""
+@contextmanager
+def encoder(model: str, spans: bool = False) -> Iterator[PieceEncoder]:
+    """This worker's encoder for a tokenizer file's content. It forgets the pieces it has met at the end.
+
+    Workers live on for other jobs, which need the memory.
+    """
     key = zlib.crc32(model.encode()), spans
     if key not in _encoders:
         _encoders[key] = PieceEncoder(model, spans)
-    return _encoders[key]
+    try:
+        yield _encoders[key]
+    finally:
+        _encoders[key].forget()
 
 
 class _Column:
@@ -88,9 +97,9 @@ class PieceEncoder:
             t.lstrip or t.rstrip or t.single_word or t.normalized)), default=(None, -1))
         self.at_spaces = splits_before(self.tokenizer, " ")
         self.at_stops = self.at_spaces and splits_before(self.tokenizer, _STOPS)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.first, self.size, self.places = _Column(np.uint32), _Column(np.int64), _Column(np.int64), _Column(np.int64, 2)
         self.first.add(np.zeros(1, np.int64))
@@ -136,7 +145,7 @@ class PieceEncoder:
     def encode(self, texts: Texts) -> Tokens:
         """Ids of every whole text, without special tokens."""
         if self.held > REMEMBERED_BYTES:
-            self._forget()
+            self.forget()
         cuts = _cuts(texts, self.at_spaces, self.at_stops)
         offsets = np.append(cuts, len(texts.data))
         pieces = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(texts.data)).dictionary_encode()

@@ -67,3 +67,13 @@ def test_memory_does_not_grow_with_texts_without_spaces(monkeypatch):
         assert out.ids[:out.first[1]].tolist() == library.encode(texts[0]).ids
         most = max(most, encoder.ids.n)
     assert most < 500_000
+
+
+def test_pieces_are_forgotten_when_their_task_ends():
+    model = small_tokenizer(pre_tokenizers.Split(" ", "merged_with_next")).to_str()
+    with tokens.encoder(model) as encoder:
+        (some,) = text_slices(pa.array(["a b b"]))
+        assert encoder.encode(some).ids.tolist() == [0, 4, 4] and encoder.known
+    assert not encoder.known and not encoder.held and not encoder.ids.n
+    with tokens.encoder(model) as again:
+        assert again is encoder and again.encode(some).ids.tolist() == [0, 4, 4]
