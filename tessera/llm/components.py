@@ -17,7 +17,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     written to the shared checkpoint folder.
     """
     edges = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u != v")
-    edges = checkpoint(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    edges = _sized_anew(checkpoint(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()))
     state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -27,10 +27,20 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         edges = edges.join(least, "u").select(
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
         ).select("e.u", "e.v").where("u != v").distinct()
-        edges = checkpoint(edges)
+        edges = _sized_anew(checkpoint(edges))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break
         state = now
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots).distinct()
+
+
+def _sized_anew(links: DataFrame) -> DataFrame:
+    """The same rows without Spark's estimate of their size.
+
+    A checkpoint keeps the estimate, and a join multiplies those of its sides. After some steps
+    the estimate alone would be a number of millions of digits.
+    """
+    spark = links.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(links._jdf.toJavaRDD(), links._jdf.schema()), spark)

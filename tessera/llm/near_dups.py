@@ -21,12 +21,18 @@ most of them together. Then every member that isn't in the node's largest group
 all others in some part, so no pair is left out for the node's size. Other nodes hold texts
 on one template, most of them less similar than asked for: their documents get deeper
 trees, and more of them, as a pair at the threshold then meets in fewer.
+
+Where more pairs look similar than a node has members, the pairs are not listed: the node
+only says which members belong to one crowd. A crowd's texts then meet as a whole and are
+compared in place, so what is moved grows with the crowd's size and not with its square.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -82,10 +88,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     alone = sets.select("rep", F.col("rep").alias("group"))
     groups, tried, links = alone, None, None
     for which in ("central", "closest", "all"):
-        pairs = _pairs(members, sets, groups, agree, which)
+        near = _pairs(members, sets, groups, agree, which)
+        pairs, crowded = near.where("not crowded").select("a", "b"), near.where("crowded")
         if tried:
             pairs = checkpoint(pairs.join(tried, ["a", "b"], "left_anti"))
-        found = checkpoint(_confirm(docs, pairs, shingle_words, min_percent))
+        if which != "all" or crowded.isEmpty():
+            found = checkpoint(_confirm(docs, pairs, shingle_words, min_percent))
+        else:
+            crowds = checkpoint(connected_components(crowded).select(F.col("node").alias("rep"), F.col("component").alias("node")))
+            within = checkpoint(_confirm_crowds(docs, crowds, sets, groups, agree, shingle_words, min_percent))
+            found = checkpoint(_confirm(docs, checkpoint(_outside(pairs, crowds)), shingle_words, min_percent)).union(within)
         tried, links = (tried.union(pairs), links.union(found)) if tried else (pairs, found)
         roots = connected_components(links).withColumnRenamed("node", "rep")
         groups = alone.drop("group").join(roots, "rep", "left").select("rep", F.coalesce("component", "rep").alias("group"))
@@ -190,14 +202,15 @@ def _together(placed: list[DataFrame]) -> DataFrame:
 def _pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, agree: tuple[int, int], which: str) -> DataFrame:
     """Distinct pairs ``a < b`` that meet in a node, look similar enough and are not in one group yet.
 
+    ``crowded`` ones stand for many: they tie all members of a node together that such pairs connect.
     ``which`` are those of a large node's ``central`` member with the others, those of each
     of its members with the ``closest`` other one, or ``all`` of every node.
     """
     if which != "all":  # all pairs of small nodes are compared anyway
         members = members.where(F.col("size") > LEAF_SIZE)
-    dealt = _around_centres(members, sets) if which == "central" else _meeting(members.join(groups, "rep"))
+    dealt = _around_centres(members, sets) if which == "central" else _meeting(members.join(groups, "rep"), TASK_NODE_SIZE)
     grouped = dealt.join(sets.select("rep", "minwise").join(groups, "rep"), "rep").repartition("node", "part").sortWithinPartitions("node", "part")
-    return checkpoint(grouped.mapInArrow(lambda batches: _compare(batches, agree, which), "a long, b long").distinct())
+    return checkpoint(grouped.mapInArrow(lambda batches: _compare(batches, agree, which), "a long, b long, crowded boolean").distinct())
 
 
 def _around_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -215,17 +228,17 @@ def _around_centres(members: DataFrame, sets: DataFrame) -> DataFrame:
     return whole.union(dealt.union(centres).distinct())
 
 
-def _meeting(members: DataFrame) -> DataFrame:
+def _meeting(members: DataFrame, part_size: int) -> DataFrame:
     """``rep, node, part``: any two members of a node that are in different groups share a part.
 
-    Nodes in one group are left out. In a large node, those outside its largest group
+    Nodes in one group are left out. In a node larger than ``part_size``, those outside its largest group
     are dealt into rows and all members into columns, and a part is where a row crosses a column.
     """
     counts = members.groupBy("node", "group").count().groupBy("node").agg(
         F.max_by("group", F.struct("count", "group")).alias("largest"), F.sum("count").alias("n"), F.max("count").alias("most")).where("most < n")
 
     def parts(n: str) -> Column:
-        return F.when(F.col("n") > TASK_NODE_SIZE, F.ceil(2 * F.expr(n) / TASK_NODE_SIZE)).otherwise(1).cast("int")
+        return F.when(F.col("n") > part_size, F.ceil(2 * F.expr(n) / part_size)).otherwise(1).cast("int")
 
     counts = counts.select("node", "largest", parts("n - most").alias("rows"), parts("n").alias("columns"))
     at = F.xxhash64("rep", "node")
@@ -272,13 +285,8 @@ def _split(table: pa.Table, agree: tuple[int, int], which: str) -> Iterator[pa.R
     reps, groups, (minwise, details) = table["rep"].to_numpy(), table["group"].to_numpy(), _minwise(table["minwise"])
 
     def similar(i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
-        apart = groups[i] != groups[j]
-        i, j = i[apart], j[apart]
-        for values, least in zip((minwise, details), agree, strict=True):
-            near = [(values[i[at:at + PAIRS_AT_ONCE]] == values[j[at:at + PAIRS_AT_ONCE]]).sum(axis=1) >= least for at in range(0, len(i), PAIRS_AT_ONCE)]
-            i, j = (x[np.concatenate(near)] if near else x for x in (i, j))
-        a, b = reps[i], reps[j]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        i, j = _similar(i, j, groups, (minwise, details), agree)
+        return _pair_rows(reps[i], reps[j])
 
     for depth in range(TASK_DEPTH + 1):
         order = np.argsort(nodes, kind="stable")
@@ -298,14 +306,50 @@ def _split(table: pa.Table, agree: tuple[int, int], which: str) -> Iterator[pa.R
                 yield similar(at, at + lag)
             if depth == TASK_DEPTH:
                 for i in np.flatnonzero(size > LEAF_SIZE):
-                    for a, b in _apart(groups[start[i]:start[i] + size[i]], minwise[start[i]:start[i] + size[i]], agree[0], which == "closest"):
-                        yield similar(start[i] + a, start[i] + b)
+                    own = slice(start[i], start[i] + size[i])
+                    yield from _pairs_or_crowds(reps[own], groups[own], (minwise[own], details[own]), agree, which == "closest")
         nodes, reps, groups, minwise, details = nodes[~small], reps[~small], groups[~small], minwise[~small], details[~small]
         if not len(nodes) or depth == TASK_DEPTH:
             return
         nodes = _branch(nodes, minwise)
 
 
+def _similar(i: np.ndarray, j: np.ndarray, groups: np.ndarray, values: tuple[np.ndarray, np.ndarray], agree: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs ``i, j``, those in different groups whose minwise values agree enough."""
+    apart = groups[i] != groups[j]
+    i, j = i[apart], j[apart]
+    for own, least in zip(values, agree, strict=True):
+        near = [(own[i[at:at + PAIRS_AT_ONCE]] == own[j[at:at + PAIRS_AT_ONCE]]).sum(axis=1) >= least for at in range(0, len(i), PAIRS_AT_ONCE)]
+        i, j = (x[np.concatenate(near)] if near else x for x in (i, j))
+    return i, j
+
+
+def _pair_rows(a: np.ndarray, b: np.ndarray, crowded: bool = False) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.full(len(a), crowded))], ["a", "b", "crowded"])
+
+
+def _pairs_or_crowds(reps: np.ndarray, groups: np.ndarray, values: tuple[np.ndarray, np.ndarray], agree: tuple[int, int], closest: bool) -> Iterator[pa.RecordBatch]:
+    """A large node's similar pairs or, if they outnumber its members, a pair of each member with the first one that they connect it to."""
+    found, n, root = [], 0, np.arange(len(reps))
+    for a, b in _apart(groups, values[0], agree[0], closest):
+        a, b = _similar(a, b, groups, values, agree)
+        n += len(a)
+        if n <= len(reps):
+            found.append((a, b))
+        while (apart := root[a] != root[b]).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+    if n <= len(reps):
+        yield from (_pair_rows(reps[a], reps[b]) for a, b in found)
+        return
+    first = reps.copy()
+    np.minimum.at(first, root, reps)
+    tied = first[root] != reps
+    yield _pair_rows(first[root][tied], reps[tied], crowded=True)
+
+
 def _apart(groups: np.ndarray, minwise: np.ndarray, agree: int, closest: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of a node's members that are in different groups and agree enough, a block at a time: all, or each member's best."""
     _, of, n = np.unique(groups, return_inverse=True, return_counts=True)
@@ -357,33 +401,59 @@ def _confirm(docs: DataFrame, pairs: DataFrame, k: int, min_percent: int) -> Dat
         F.struct(F.col("a").alias("doc_id"), F.col("b").alias("partner")),
         F.struct(F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("partner")))).alias("e"))
     wanted = ends.groupBy("near", "part", "e.doc_id").agg(F.collect_list("e.partner").alias("partners"))
-    texts = wanted.join(docs, "doc_id").repartition("near", "part").sortWithinPartitions("near", "part")
+    texts = wanted.join(docs, "doc_id").select("near", "part", "doc_id", "partners", "text").repartition("near", "part").sortWithinPartitions("near", "part")
     return texts.mapInArrow(lambda batches: _verify(batches, k, min_percent), "a long, b long")
 
 
-def _verify(batches: Iterator[pa.RecordBatch], k: int, min_percent: int) -> Iterator[pa.RecordBatch]:
-    group, sets, partners = None, {}, {}
+def _outside(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The pairs that are not in one crowd."""
+    of_a, of_b = (crowds.select(F.col("rep").alias(side), F.col("node").alias(f"of_{side}")) for side in ("a", "b"))
+    return pairs.join(of_a, "a", "left").join(of_b, "b", "left").where("of_a is null or of_b is null or of_a != of_b").select("a", "b")
+
 
-    def links() -> pa.RecordBatch:
-        found = [(a, b) for a, others in partners.items() for b in others if b in sets and _reaches(sets[a], sets[b], min_percent)]
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+def _confirm_crowds(docs: DataFrame, crowds: DataFrame, sets: DataFrame, groups: DataFrame, agree: tuple[int, int], k: int, min_percent: int) -> DataFrame:
+    """Links that join the groups of each crowd (``rep, node``), as far as its members' full shingle sets are similar enough."""
+    dealt = _meeting(crowds.join(groups, "rep"), 2 * GROUP_TEXTS)
+    texts = dealt.join(sets.select("rep", "minwise").join(groups, "rep"), "rep").join(docs.withColumnRenamed("doc_id", "rep"), "rep")
+    texts = texts.select("node", "part", "rep", "group", "minwise", "text").repartition("node", "part").sortWithinPartitions("node", "part")
+    return texts.mapInArrow(lambda batches: _verify_crowds(batches, agree, k, min_percent), "a long, b long")
 
+
+def _with_sets(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
+    """Every row with its distinct shingles in place of its text, which is the last column."""
     for batch in batches:
-        keys = list(zip(batch.column("near").to_pylist(), batch.column("part").to_pylist(), strict=True))
-        ids, others = batch.column("doc_id").to_pylist(), batch.column("partners").to_pylist()
+        columns = [c.to_pylist() for c in batch.columns[:-1]]
         for texts in text_slices(batch.column("text")):
             runs, bounds = _shingle_hashes(texts, k)
             for i in range(len(texts)):
-                row = texts.first + i
-                if keys[row] != group:
-                    if partners:
-                        yield links()
-                    group, sets, partners = keys[row], {}, {}
-                sets[ids[row]] = np.unique(runs[bounds[i]:bounds[i + 1]])
-                if others[row]:
-                    partners[ids[row]] = others[row]
-    if partners:
-        yield links()
+                yield *(c[texts.first + i] for c in columns), np.unique(runs[bounds[i]:bounds[i + 1]])
+
+
+def _link_rows(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _verify(batches: Iterator[pa.RecordBatch], k: int, min_percent: int) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(_with_sets(batches, k), itemgetter(0, 1)):
+        sets, partners = {}, {}
+        for _, _, doc, others, found in rows:
+            sets[doc] = found
+            if others:
+                partners[doc] = others
+        yield _link_rows([(a, b) for a, others in partners.items() for b in others if b in sets and _reaches(sets[a], sets[b], min_percent)])
+
+
+def _verify_crowds(batches: Iterator[pa.RecordBatch], agree: tuple[int, int], k: int, min_percent: int) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(_with_sets(batches, k), itemgetter(0, 1)):
+        members = {row[2]: row[3:] for row in rows}
+        reps, (of, minwise, sets) = list(members), zip(*members.values(), strict=True)
+        groups, values, links = np.array(of), _minwise(pa.array(minwise, pa.binary())), []
+        for a, b in _apart(groups, values[0], agree[0], closest=False):
+            for i, j in zip(*(x.tolist() for x in _similar(a, b, groups, values, agree)), strict=True):
+                if groups[i] != groups[j] and _reaches(sets[i], sets[j], min_percent):
+                    groups[groups == groups[j]] = groups[i]  # one link is enough to join two groups
+                    links.append((reps[i], reps[j]))
+        yield _link_rows(links)
 
 
 def _reaches(a: np.ndarray, b: np.ndarray, min_percent: int) -> bool:

@@ -77,6 +77,20 @@ def test_partners_are_found_in_large_nodes_that_hardly_shrink(documents, monkeyp
     assert sum(got[i] == i - 1 for i in range(1, 1000, 2)) >= 0.99 * 500
 
 
+def test_pairs_of_a_crowd_are_not_listed_and_its_links_are_found(documents, monkeypatch):
+    listed, compared = [], []
+    pairs, within = near_dups._pairs, near_dups._confirm_crowds
+    monkeypatch.setattr(near_dups, "_pairs", lambda *a: listed.append(pairs(*a)) or listed[-1])
+    monkeypatch.setattr(near_dups, "_confirm_crowds", lambda *a: compared.append(within(*a)) or compared[-1])
+    monkeypatch.setattr(near_dups, "GROUP_TEXTS", 50)
+    template = " ".join(f"t{i}" for i in range(174))
+    # 180 of 220 words in common with its partner, 174 of 226 with all others, which looks similar enough
+    texts = [" ".join([template, *(f"p{i // 2}x{j}" for j in range(6)), *(f"d{i}x{j}" for j in range(20))]) for i in range(600)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(*texts), shingle_words=1).collect()}
+    assert all(c == i - i % 2 for i, c in got.items())
+    assert compared and listed[-1].count() < 25 * len(texts)
+
+
 @pytest.mark.parametrize("depth", [3, 6, 9])
 def test_hardly_a_pair_at_the_threshold_misses_all_trees(depth):
     meets = 0.8 ** (depth + near_dups.TASK_DEPTH)
