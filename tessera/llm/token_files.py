@@ -2,7 +2,8 @@
 
 The folder is Parquet and is written by Spark, so any store that Spark reaches
 will do and a lost task leaves no half-written file. Each row is one frame of whole
-documents, of about ``FRAME_IDS`` ids, with these columns:
+documents, of about ``FRAME_IDS`` ids, with these columns (a small rest joins the last
+frame, as few blocks take almost as long to code as many):
 
 * ``shard, frame``: the frame's place in the order;
 * ``doc_ids, lengths``: its documents, and the number of ids of each;
@@ -68,8 +69,9 @@ def with_starts(documents: DataFrame, path: str) -> DataFrame:
 def _write(batches: Iterator[pa.RecordBatch], model: str, end_id: int) -> Iterator[pa.RecordBatch]:
     shard, frame = TaskContext.get().partitionId(), 0
     doc_ids, parts, lengths, held = [], [], [], 0
+    full = None  # the last frame that is full, until it is known whether a small rest joins it
 
-    def packed() -> pa.RecordBatch:
+    def packed(doc_ids: list[int], parts: list[np.ndarray], lengths: list[int]) -> pa.RecordBatch:
         ids = np.concatenate(parts)
         symbols, shares = order0_table(ids)
         blocks, checksums = encode_blocks(ids, symbols, shares)
@@ -85,11 +87,18 @@ def _write(batches: Iterator[pa.RecordBatch], model: str, end_id: int) -> Iterat
                 lengths += (np.diff(tokens.first) + 1).tolist()
                 held += len(parts[-1])
                 if held >= FRAME_IDS:
-                    yield packed()
-                    frame += 1
+                    if full:
+                        yield packed(*full)
+                        frame += 1
+                    full = doc_ids, parts, lengths
                     doc_ids, parts, lengths, held = [], [], [], 0
-    if held:
-        yield packed()
+    if full and held < FRAME_IDS // 2:
+        doc_ids, parts, lengths = (x + y for x, y in zip(full, (doc_ids, parts, lengths), strict=True))
+    elif full:
+        yield packed(*full)
+        frame += 1
+    if parts:
+        yield packed(doc_ids, parts, lengths)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -236,6 +236,11 @@ def test_id_coder_round_trip_and_damage():
         decode_blocks([b"x" + blocks[0][1:]], sums, 9, *order0_table(np.arange(9, dtype=np.uint32)))
 
 
+def test_code_of_ids_stays_readable():
+    ids = (np.arange(9000) ** 2 % 701 % 50).astype(np.uint32)
+    assert encode_blocks(ids, *order0_table(ids))[1] == [3383863917, 1673343496, 237818598]
+
+
 def test_vector_search_equals_comparing_with_all():
     rnd = np.random.default_rng(7)
     vectors, ids = rnd.integers(-9, 9, (700, 6)), np.arange(700) * 3

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tessera.llm import tokens
+from tessera.llm import token_files, tokens
 from tessera.llm.tokens import PieceEncoder, read_model
 from tessera.llm.words import text_slices
 
@@ -77,3 +78,14 @@ def test_pieces_are_forgotten_when_their_task_ends():
     assert not encoder.known and not encoder.held and not encoder.ids.n
     with tokens.encoder(model) as again:
         assert again is encoder and again.encode(some).ids.tolist() == [0, 4, 4]
+
+
+@pytest.mark.parametrize("n, frames", [(0, []), (2, [2]), (5, [5]), (12, [5, 7]), (13, [5, 5, 3])])
+def test_a_small_rest_joins_the_last_frame(monkeypatch, n, frames):
+    monkeypatch.setattr(token_files, "FRAME_IDS", 10)
+    monkeypatch.setattr(token_files, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 3)))
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": ["a"]}) for i in range(n)]
+    rows = [b.to_pylist()[0] for b in token_files._write(iter(batches), small_tokenizer(None).to_str(), end_id=7)]
+    assert [len(r["doc_ids"]) for r in rows] == frames and [r["frame"] for r in rows] == list(range(len(frames)))
+    read = [d for b in token_files._read(iter([pa.RecordBatch.from_pylist([r], schema=token_files._FRAMES) for r in rows])) for d in b.to_pylist()]
+    assert [(d["doc_id"], d["n_tokens"], d["ids"]) for d in read] == [(i, 2, bytes([0, 0, 0, 0, 7, 0, 0, 0])) for i in range(n)]
