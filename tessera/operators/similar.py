@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import ship_package
+from tessera.session import checkpoint, ship_package
 
 #: Users with the most items that get a bit; the lists have at most 2 ** BUSIEST * BUSIEST * (k + 1) rows.
 BUSIEST = 8
@@ -42,21 +42,27 @@ def similar_items(rated: DataFrame, k: int = 10, damping: int = DAMPING, busiest
     rated either item and ``damping`` more; ties go to the lower item id. Items
     without a related one give no row.
     """
+    # The joins would leave out null items anyway. Here, it lets all of them share one shuffle of the ratings.
+    rated = rated.where("item_id IS NOT NULL")
     most = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).orderBy(F.desc("_n"), "user_id").limit(busiest)
     place = F.row_number().over(Window.orderBy(F.desc("_n"), "user_id")) - 1
     bits = F.broadcast(most.withColumn("_place", place).select("user_id", F.expr("shiftleft(1, _place)").alias("bit")))
     marked = rated.join(bits, "user_id", "left")
     # Items with one rater share no two.
     items = marked.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bit"), F.lit(0)).cast("int").alias("bits")).where("n > 1")
+    items = checkpoint(items)
+    n_ratings = items.agg(F.sum("n")).first()[0] or 0
 
     others = marked.where("bit IS NULL").select("user_id", "item_id")
     by_bits = _by_bits(items, k, busiest).select(
         F.col("a.item_id").alias("item_id"), F.col("b.item_id").alias("similar_item_id"), (F.col("a.n") + F.col("b.n")).alias("n_both"), "n_common")
-    found = _by_blocks(others, items, k, damping, max(BLOCKS, math.ceil(rated.count() / BLOCK_RATINGS))).union(by_bits)
+    found = _by_blocks(others, items, k, damping, max(BLOCKS, math.ceil(n_ratings / BLOCK_RATINGS))).union(by_bits)
 
-    pairs = found.groupBy("item_id", "similar_item_id", "n_both").agg(F.max("n_common").alias("n_common"))
-    pairs = pairs.withColumn("similarity", F.col("n_common") / (F.col("n_both") - F.col("n_common") + damping))
+    pairs = found.withColumn("similarity", F.col("n_common") / (F.col("n_both") - F.col("n_common") + damping))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_item_id"))
+    # A pair is found twice at most: with all users that it shares, and with the busiest ones only.
+    pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= 2 * k).groupBy("item_id", "similar_item_id").agg(
+        F.max("n_common").alias("n_common"), F.max("similarity").alias("similarity"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("item_id", "rank", "similar_item_id", "n_common", "similarity")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 
@@ -43,6 +44,16 @@ def test_only_the_most_similar_items_of_each_block_are_passed_on(spark):
     assert len(got) == 60 * 3 * 2 and {(r.n_both, r.n_common) for r in got} == {(8, 4)}
 
 
+def test_similar_items_leave_out_a_null_item_and_shuffle_the_ratings_once(spark, scratch):
+    rated = {(f"u{u}", i) for u in range(30) for i in range(25) if u * i % 7 < 3}
+    path = os.path.join(scratch, "rated")
+    spark.createDataFrame([*sorted(rated), *((f"u{u}", None) for u in range(30))], "user_id string, item_id long").write.parquet(path)
+    found = similar_items(spark.read.parquet(path).distinct(), k=3, busiest=2)
+    assert {tuple(r) for r in found.collect()} == by_comparing_all_pairs(rated, 3)
+    final = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+
+
 def test_no_ratings_have_no_similar_items(spark):
     assert similar_items(spark.createDataFrame([], "user_id string, item_id long")).count() == 0
 
