op1_near_duplicates: shuffle only the texts that are compared

Symptom: Finding near duplicates shuffled about seven times as much as it read.
Evidence: On 51,282 documents (0.10 GB) it wrote 731 MB of shuffle data and read 736 MB. 452 MB of it were the texts of all documents, moved four times for joins that need between 54 and 3,465 of them.
Fix: Before such a join, every needed document sets one of 67 million bits, and texts without their bit are left out where they are read. The bits take at most 8 MB however many documents there are; as more of them are set, more texts pass, but none that is needed is lost.
Effect: at 0.6 GB of input CPU 1009 -> 873 s, shuffle 5.84 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 205 -> 139 MB; at 6 GB of input CPU 6254 -> 4220 s, shuffle 65.80 -> 38.94 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.22 GB, longest task 70 -> 62 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 1464 -> 981 s, shuffle 4.28 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 145 -> 144 MB.

@@ -60,6 +60,8 @@ PAIRS_AT_ONCE = 1 << 16
 GROUP_TEXTS = 1000
 #: Ways in which the pairs of one group spread when they look up its size.
 SALTS = 64
+#: Bits that tell which texts are needed; they take at most 8 MB, however many documents there are.
+MARKS = 1 << 26
 
 _ODD = mix(np.arange(1, COORDINATES + DETAILS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -401,10 +403,26 @@ def _confirm(docs: DataFrame, pairs: DataFrame, k: int, min_percent: int) -> Dat
         F.struct(F.col("a").alias("doc_id"), F.col("b").alias("partner")),
         F.struct(F.col("b").alias("doc_id"), F.lit(None).cast("long").alias("partner")))).alias("e"))
     wanted = ends.groupBy("near", "part", "e.doc_id").agg(F.collect_list("e.partner").alias("partners"))
-    texts = wanted.join(docs, "doc_id").select("near", "part", "doc_id", "partners", "text").repartition("near", "part").sortWithinPartitions("near", "part")
+    texts = wanted.join(_marked(docs, nearest.select("a")), "doc_id").select("near", "part", "doc_id", "partners", "text").repartition("near", "part").sortWithinPartitions("near", "part")
     return texts.mapInArrow(lambda batches: _verify(batches, k, min_percent), "a long, b long")
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with one of the ``ids``, and few others, so that a join with them needn't shuffle all texts.
+
+    Every id sets one bit, and each task gets the bits. Ids that share a bit let some more documents through.
+    """
+    def mark(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(MARKS))
+
+    marks = ids.select(mark(ids.columns[0]).alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    place = F.bitmap_bit_position(mark("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (place % 8).cast("int")) == 1
+    return docs.join(F.broadcast(marks), (F.bitmap_bucket_number(mark("doc_id")) == F.col("bucket")) & is_set, "left_semi")
+
+
 def _outside(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     """The pairs that are not in one crowd."""
     of_a, of_b = (crowds.select(F.col("rep").alias(side), F.col("node").alias(f"of_{side}")) for side in ("a", "b"))
@@ -414,7 +432,8 @@ def _outside(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
 def _confirm_crowds(docs: DataFrame, crowds: DataFrame, sets: DataFrame, groups: DataFrame, agree: tuple[int, int], k: int, min_percent: int) -> DataFrame:
     """Links that join the groups of each crowd (``rep, node``), as far as its members' full shingle sets are similar enough."""
     dealt = _meeting(crowds.join(groups, "rep"), 2 * GROUP_TEXTS)
-    texts = dealt.join(sets.select("rep", "minwise").join(groups, "rep"), "rep").join(docs.withColumnRenamed("doc_id", "rep"), "rep")
+    needed = _marked(docs, crowds.select("rep")).withColumnRenamed("doc_id", "rep")
+    texts = dealt.join(sets.select("rep", "minwise").join(groups, "rep"), "rep").join(needed, "rep")
     texts = texts.select("node", "part", "rep", "group", "minwise", "text").repartition("node", "part").sortWithinPartitions("node", "part")
     return texts.mapInArrow(lambda batches: _verify_crowds(batches, agree, k, min_percent), "a long, b long")
 

@@ -91,6 +91,20 @@ def test_pairs_of_a_crowd_are_not_listed_and_its_links_are_found(documents, monk
     assert compared and listed[-1].count() < 25 * len(texts)
 
 
+def test_only_texts_of_candidate_pairs_are_shuffled(spark, documents):
+    docs = documents(*(prose(i // 2, 40) for i in range(400)), None).select("doc_id", "text")
+    found = near_dups._confirm(docs, spark.createDataFrame([(6, 7), (7, 8)], "a long, b long"), 5, 80)
+    assert [tuple(r) for r in found.collect()] == [(6, 7)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+    # Ids of another type that come twice or are negative.
+    many = spark.range(-20_000, 20_000).selectExpr("cast(id as int) doc_id", "'x' text")
+    wanted = set(range(-20_000, 20_000, 7))
+    got = [r.doc_id for r in near_dups._marked(many.union(many), spark.range(-20_000, 20_000, 7)).collect()]
+    assert wanted <= set(got) and len(got) == 2 * len(set(got)) and len(set(got)) < len(wanted) + 50
+    assert near_dups._marked(many, spark.range(0)).count() == 0
+
+
 @pytest.mark.parametrize("depth", [3, 6, 9])
 def test_hardly_a_pair_at_the_threshold_misses_all_trees(depth):
     meets = 0.8 ** (depth + near_dups.TASK_DEPTH)
